@@ -9,6 +9,7 @@ from ..session import configure
 from ..sources import documents
 from ..tables import read_table
 from . import defaults as d
+from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, is_object, num, text, whole, int32, ts
 from .history_reports import RANGE_SQL, _obs, archived_part
 
 
@@ -148,3 +149,71 @@ def observation_validate(spark: SparkSession, root: str) -> DataFrame:
 def observation_nest(spark: SparkSession, root: str) -> DataFrame:
     """Stored observations rebuilt as current-weather documents."""
     return observations.observation_nest(_obs(spark, root))
+
+
+WEATHER_DOCS_FLAT_SQL = f"WITH {FLAT_CTE} SELECT doc_id, id, dt, created_at, location_name, latitude, longitude, " \
+    "condition, temperature, temperature_minimum, temperature_maximum, pressure, humidity, visibility, rain, snow, " \
+    "wind_speed, wind_direction, country, sunrise, sunset, timezone, server FROM flat"
+OBSERVATION_FLATTEN_SQL = WEATHER_DOCS_FLAT_SQL
+
+OBSERVATION_VALIDATE_SQL = f"""
+WITH {FLAT_CTE}
+SELECT doc_id, len({REASONS}) = 0 AS valid, {REASONS} AS reasons,
+       CASE WHEN visibility >= 0 THEN visibility END AS visibility, CASE WHEN rain >= 0 THEN rain END AS rain,
+       CASE WHEN snow >= 0 THEN snow END AS snow
+FROM flat
+UNION ALL
+SELECT doc_id, false, ['payload'], NULL, NULL, NULL FROM weather_docs WHERE NOT {is_object()}
+"""
+
+CONDITIONS_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT doc_id, payload FROM weather_docs WHERE {is_object()}),
+v AS (SELECT doc_id, {num('$.main.temp')} AS t, {num('$.main.feels_like')} AS fl, {num('$.main.temp_min')} AS tmin,
+             {num('$.main.temp_max')} AS tmax, {text('$.weather[0].main')} AS condition,
+             {text('$.weather[0].description')} AS description, {ts(whole('$.dt'))} AS dt, {int32('$.timezone')} AS tz,
+             {text('$.name')} AS name, {text('$.sys.country')} AS country, {num('$.coord.lat')} AS lat,
+             {num('$.coord.lon')} AS lon
+      FROM d)
+SELECT doc_id, t * 1.8 - 459.67 AS temp_f, fl * 1.8 - 459.67 AS feels_like_f, tmin * 1.8 - 459.67 AS temp_min_f,
+       tmax * 1.8 - 459.67 AS temp_max_f, condition, description,
+       (dt AT TIME ZONE 'UTC') + to_seconds(tz) AS local_time,
+       name || CASE WHEN country IS NOT NULL AND country <> '' THEN ' ' || country ELSE '' END || ' '
+         || printf('%.5f', lat) || 'N ' || printf('%.5f', lon) || 'E' AS label
+FROM v
+"""
+
+FORECAST_ENTRIES_SQL = f"""
+WITH {ENTRIES_CTE}
+SELECT doc_id, request, position, dt, temp, feels_like, temp_min, temp_max, pressure, humidity, icons, rain_3h,
+       snow_3h, timezone, sunrise, sunset
+FROM entries
+"""
+
+_FORECAST_POINTS = "doc_id, request, dt AS datetime, timezone AS utc_offset, " \
+    "(dt AT TIME ZONE 'UTC') + to_seconds(timezone) AS local_datetime"
+
+FORECAST_TEMPERATURE_SERIES_SQL = f"WITH {ENTRIES_CTE} SELECT {_FORECAST_POINTS}, temp * 1.8 - 459.67 AS value FROM entries"
+FORECAST_PRECIP_SERIES_SQL = (
+    f"WITH {ENTRIES_CTE} SELECT {_FORECAST_POINTS}, (coalesce(rain_3h, 0) + coalesce(snow_3h, 0)) / 25.4 AS value "
+    "FROM entries"
+)
+FORECAST_PLOTS_SQL = f"""
+WITH {ENTRIES_CTE}
+SELECT 'temperature' AS series, {_FORECAST_POINTS}, temp * 1.8 - 459.67 AS value FROM entries
+UNION ALL
+SELECT 'precipitation', {_FORECAST_POINTS}, (coalesce(rain_3h, 0) + coalesce(snow_3h, 0)) / 25.4 FROM entries
+"""
+
+FORECAST_DAILY_SQL = f"""
+WITH {ENTRIES_CTE},
+days AS (
+  SELECT doc_id, request, ((dt AT TIME ZONE 'UTC') + to_seconds(timezone))::DATE AS date, max(temp_max) AS hi,
+         min(temp_min) AS lo, sum(coalesce(rain_3h, 0)) AS rain, sum(coalesce(snow_3h, 0)) AS snow,
+         list_sort(list_distinct(flatten(list(icons)))) AS icons
+  FROM entries GROUP BY ALL)
+SELECT doc_id, request, date, strftime(date, '%a') AS weekday, hi * 1.8 - 459.67 AS high_f, lo * 1.8 - 459.67 AS low_f,
+       rain / 25.4 AS rain_in, snow / 25.4 AS snow_in,
+       CASE WHEN rain > 0 THEN 'R ' || printf('%.1f', rain / 25.4) || '"' ELSE '' END AS rain_label,
+       CASE WHEN snow > 0 THEN 'S ' || printf('%.1f', snow / 25.4) || '"' ELSE '' END AS snow_label, icons
+FROM days
+"""

@@ -13,6 +13,8 @@ from ..session import configure, run_folder
 from ..sources.archive import archive_scan
 from ..streaming import record, throttle
 from ..tables import table_path
+from .document_sql import WINNERS_CTE, is_object, text, throttle_sql, whole
+from .history_reports import OBS_SELECT
 
 
 def _landing(root: str, name: str) -> str:
@@ -52,3 +54,21 @@ def stream_forecast_throttle(spark: SparkSession, root: str, work: str | None =
     return out.select("doc_id", "request", F.col("event_time").alias("first_dt"), "landed_at")
 
 
+
+
+STREAM_RECORD_SQL = f"WITH {WINNERS_CTE} SELECT {OBS_SELECT} FROM winners"
+
+STREAM_THROTTLE_SQL = throttle_sql(
+    f"SELECT doc_id, landed_at, coalesce(request, {text('$.name')}) AS location, {whole('$.dt')} AS event_time "
+    f"FROM weather_docs WHERE {is_object()} AND {whole('$.dt')} IS NOT NULL "
+    f"AND coalesce(request, {text('$.name')}) IS NOT NULL",
+    "location",
+    "dt",
+)
+
+STREAM_FORECAST_THROTTLE_SQL = throttle_sql(
+    f"SELECT doc_id, landed_at, request, {whole('$.list[0].dt')} AS event_time FROM forecast_docs "
+    f"WHERE {is_object()} AND {whole('$.list[0].dt')} IS NOT NULL",
+    "request",
+    "first_dt",
+)
