@@ -146,3 +146,76 @@ def location_cache_fill(spark: SparkSession, root: str, as_of=d.CACHE_FILL_AS_OF
         _t(spark, root, "location_requests"), _t(spark, root, "location_cache"),
         _t(spark, root, "geocoder_responses"), as_of,
     )
+
+
+# Each request's lookup: the matched cache id per request of kind zip, city or coord.
+_HITS_CTE = f"""
+o AS ({LOCATION_REQUESTS_FROM_OPTIONS_SQL}),
+zc AS (SELECT * FROM (SELECT *, {_NEWEST.format(key='zipcode')} FROM location_cache WHERE zipcode IS NOT NULL)
+       WHERE rn = 1),
+zcc AS (SELECT * FROM (SELECT *, {_NEWEST.format(key='zipcode, country_code')} FROM location_cache
+                       WHERE zipcode IS NOT NULL AND country_code IS NOT NULL) WHERE rn = 1),
+yc AS (SELECT * FROM (SELECT *, {_NEWEST.format(key='city_name')} FROM location_cache WHERE city_name IS NOT NULL)
+       WHERE rn = 1),
+nc AS (SELECT * FROM (SELECT *, {_NEWEST.format(key='location_name')} FROM location_cache) WHERE rn = 1),
+pc AS (SELECT request_id, id FROM (
+         SELECT o.request_id, c.id, row_number() OVER (PARTITION BY o.request_id
+                  ORDER BY (o.lat - c.latitude) ^ 2 + (o.lon - c.longitude) ^ 2, c.created_at DESC, c.id) AS rn
+         FROM o JOIN location_cache c ON abs(o.lat - c.latitude) < 0.007 AND abs(o.lon - c.longitude) < 0.008
+         WHERE o.kind = 'coord') WHERE rn = 1),
+hits AS (
+  SELECT o.request_id, CASE WHEN o.country_code IS NULL THEN a.id ELSE b.id END AS cid FROM o
+  LEFT JOIN zc a ON a.zipcode = o.zip LEFT JOIN zcc b ON b.zipcode = o.zip AND b.country_code = o.country_code
+  WHERE o.kind = 'zip'
+  UNION ALL
+  SELECT o.request_id, coalesce(y.id, n.id) FROM o LEFT JOIN yc y ON y.city_name = o.q
+  LEFT JOIN nc n ON n.location_name = o.q WHERE o.kind = 'city'
+  UNION ALL
+  SELECT o.request_id, pc.id FROM o LEFT JOIN pc USING (request_id) WHERE o.kind = 'coord'),
+rep AS (SELECT request_id, any_value(forward) AS forward, any_value(results) AS results
+        FROM geocoder_responses GROUP BY request_id)
+"""
+
+LOCATION_RESOLVE_SQL = f"""
+WITH {_HITS_CTE},
+j AS (SELECT o.*, c.id AS cache_id, c.latitude AS c_lat, c.longitude AS c_lon, rep.forward, rep.results,
+             coalesce(len(rep.results) > 0, false) AS has_results
+      FROM o LEFT JOIN hits h USING (request_id) LEFT JOIN location_cache c ON c.id = h.cid
+      LEFT JOIN rep USING (request_id))
+SELECT request_id, kind,
+       CASE WHEN cache_id IS NOT NULL THEN c_lat WHEN kind = 'coord' THEN lat
+            WHEN kind = 'zip' AND has_results THEN results[1].lat
+            WHEN kind = 'city' AND has_results AND forward IS NOT NULL THEN forward.lat END AS latitude,
+       CASE WHEN cache_id IS NOT NULL THEN c_lon WHEN kind = 'coord' THEN lon
+            WHEN kind = 'zip' AND has_results THEN results[1].lon
+            WHEN kind = 'city' AND has_results AND forward IS NOT NULL THEN forward.lon END AS longitude,
+       CASE WHEN cache_id IS NOT NULL THEN 'cache' WHEN kind = 'coord' THEN 'request'
+            WHEN (kind = 'zip' AND has_results) OR (kind = 'city' AND has_results AND forward IS NOT NULL)
+              THEN 'geocoder' ELSE 'none' END AS resolved_by,
+       cache_id
+FROM j
+"""
+
+LOCATION_CACHE_MISSES_SQL = f"""
+WITH {_HITS_CTE}
+SELECT kind, zip, country_code, q, lat, lon, count(*) AS requests, min(request_id) AS first_request_id
+FROM o LEFT JOIN hits h USING (request_id)
+WHERE o.kind <> 'error' AND h.cid IS NULL
+GROUP BY kind, zip, country_code, q, lat, lon
+"""
+
+# Without the generated id, which is open.
+LOCATION_CACHE_FILL_SQL = f"""
+WITH {_HITS_CTE},
+m AS (SELECT o.*, rep.forward, rep.results[1] AS r0 FROM o LEFT JOIN hits h USING (request_id)
+      JOIN rep USING (request_id)
+      WHERE o.kind <> 'error' AND h.cid IS NULL AND len(rep.results) > 0
+        AND (o.kind <> 'city' OR rep.forward IS NOT NULL)),
+f AS (SELECT *, row_number() OVER (PARTITION BY kind, zip, country_code, q, lat, lon ORDER BY request_id) AS rn FROM m)
+SELECT r0.name AS location_name,
+       CASE WHEN kind = 'zip' THEN r0.lat WHEN kind = 'city' THEN forward.lat ELSE lat END AS latitude,
+       CASE WHEN kind = 'zip' THEN r0.lon WHEN kind = 'city' THEN forward.lon ELSE lon END AS longitude,
+       CASE WHEN kind = 'zip' AND zip <= 2147483647 THEN zip::INT END AS zipcode, r0.country AS country_code,
+       CASE WHEN kind = 'city' THEN q END AS city_name, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS created_at
+FROM f WHERE rn = 1
+"""

@@ -217,3 +217,17 @@ SELECT doc_id, request, date, strftime(date, '%a') AS weekday, hi * 1.8 - 459.67
        CASE WHEN snow > 0 THEN 'S ' || printf('%.1f', snow / 25.4) || '"' ELSE '' END AS snow_label, icons
 FROM days
 """
+
+OBSERVATION_NEST_SQL = """
+SELECT id, {'lon': longitude, 'lat': latitude} AS coord,
+       [{'id': 0::BIGINT, 'main': condition, 'description': '', 'icon': ''}] AS weather, '' AS base,
+       {'temp': temperature, 'feels_like': temperature, 'temp_min': temperature_minimum,
+        'temp_max': temperature_maximum, 'pressure': pressure * 10, 'humidity': humidity::BIGINT} AS main,
+       visibility, {'speed': wind_speed, 'deg': wind_direction} AS wind,
+       CASE WHEN rain IS NOT NULL THEN {'1h': rain, '3h': NULL::DOUBLE} END AS rain,
+       CASE WHEN snow IS NOT NULL THEN {'1h': snow, '3h': NULL::DOUBLE} END AS snow,
+       epoch(created_at)::BIGINT AS dt,
+       {'country': country, 'sunrise': epoch(sunrise)::BIGINT, 'sunset': epoch(sunset)::BIGINT} AS sys,
+       timezone, location_name AS name
+FROM weather_obs
+"""
