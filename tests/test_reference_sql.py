@@ -1,0 +1,39 @@
+"""Every job with reference SQL beside it returns the rows the SQL states, over the shipped tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from wxspark.plans import archive_jobs, history_reports, location_jobs, series_reports, stream_jobs, sync_jobs
+
+from .helpers import assert_same_rows, duck_over, duck_rows, spark_rows
+
+MODULES = [archive_jobs, history_reports, location_jobs, series_reports, stream_jobs, sync_jobs]
+
+
+def _pairs():
+    for module in MODULES:
+        for attr in dir(module):
+            if not attr.endswith("_SQL") or attr.startswith("_"):
+                continue
+            job = getattr(module, attr[: -len("_SQL")].lower(), None)
+            if callable(job):
+                yield pytest.param(job, getattr(module, attr), id=attr[: -len("_SQL")].lower())
+
+
+@pytest.mark.parametrize("job,sql", list(_pairs()))
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_job_matches_sql(spark, data_root, scale, job, sql):
+    folder = f"{data_root}/{scale}"
+    df = job(spark, folder)
+    cols, expected = duck_rows(duck_over(folder), sql)
+    assert df.columns == cols
+    assert_same_rows(spark_rows(df), expected)
+
+
+def test_cache_fill_matches_sql_apart_from_new_ids(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    df = location_jobs.location_cache_fill(spark, folder)
+    cols, expected = duck_rows(duck_over(folder), location_jobs.LOCATION_CACHE_FILL_WITHOUT_IDS_SQL)
+    assert df.select("id").distinct().count() == df.count()
+    assert_same_rows(spark_rows(df.drop("id")), expected)

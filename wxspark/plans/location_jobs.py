@@ -205,7 +205,7 @@ GROUP BY kind, zip, country_code, q, lat, lon
 """
 
 # Without the generated id, which is open.
-LOCATION_CACHE_FILL_SQL = f"""
+LOCATION_CACHE_FILL_WITHOUT_IDS_SQL = f"""
 WITH {_HITS_CTE},
 m AS (SELECT o.*, rep.forward, rep.results[1] AS r0 FROM o LEFT JOIN hits h USING (request_id)
       JOIN rep USING (request_id)
