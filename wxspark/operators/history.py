@@ -159,17 +159,26 @@ def key_conflicts(obs: DataFrame) -> DataFrame:
     )
 
 
-def history_insert(target: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
+def history_insert(target: DataFrame, batch: DataFrame, order: list[str], keep: str | None = None) -> DataFrame:
     """Batch rows whose (dt, location_name) no target row has, one per key.
 
-    ``order`` ranks batch rows sharing a key; the first wins. The target side
-    is cut to the batch's ``dt`` range first (exact, since a match needs an
-    equal ``dt``), which Parquet statistics turn into skipped row groups.
+    ``order`` ranks batch rows sharing a key; the first wins. With ``keep``, a
+    key whose winner has ``keep`` false inserts nothing (rank rejected rows last
+    to insert the first accepted one). The winners are checkpointed, so the
+    batch is read once; the target side is then cut to the winners' ``dt``
+    range (exact, since a match needs an equal ``dt``), which Parquet
+    statistics turn into skipped row groups.
     """
-    bounds = batch.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
-    if bounds["lo"] is None:
-        return batch.limit(0)
+    from ..session import checkpoint_root
+
     winners = first_per_key(batch, ["dt", "location_name"], order)
+    if keep is not None:
+        winners = winners.where(F.col(keep)).drop(keep)
+    checkpoint_root(batch.sparkSession)
+    winners = winners.checkpoint(eager=True)
+    bounds = winners.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    if bounds["lo"] is None:
+        return winners
     existing = target.where(F.col("dt").between(bounds["lo"], bounds["hi"])).select("dt", "location_name")
     return winners.join(existing, ["dt", "location_name"], "left_anti")
 

@@ -249,8 +249,8 @@ def location_nearest(requests: DataFrame, cache: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resolution
 
 
-def _cache_hits(options: DataFrame, cache: DataFrame) -> DataFrame:
-    """``request_id, kind, cache_id, latitude, longitude`` for zip, city and coord requests."""
+def cache_hits(options: DataFrame, cache: DataFrame) -> DataFrame:
+    """``request_id, cache_id, latitude, longitude`` for zip, city and coord requests (nulls on a miss)."""
     zips = location_by_zip(options.where(F.col("kind") == "zip"), cache)
     cities = location_by_city(options.where(F.col("kind") == "city"), cache).drop("matched_on")
     coords = location_nearest(options.where(F.col("kind") == "coord"), cache)
@@ -263,7 +263,8 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(["request_id"])
 
 
-def location_resolve(requests: DataFrame, cache: DataFrame, replies: DataFrame) -> DataFrame:
+def location_resolve(requests: DataFrame, cache: DataFrame, replies: DataFrame,
+                     hits: DataFrame | None = None) -> DataFrame:
     """Coordinates per request from the cache, else the geocoder reply, with ``resolved_by``.
 
     'cache' on a hit; a coordinate miss keeps its own point ('request'); a zip
@@ -271,7 +272,7 @@ def location_resolve(requests: DataFrame, cache: DataFrame, replies: DataFrame)
     ('geocoder'); otherwise null coordinates and 'none'.
     """
     options = location_requests_from_options(requests)
-    hits = _cache_hits(options, cache)
+    hits = hits if hits is not None else cache_hits(options, cache)
     rep = distinct_replies(replies).select(
         "request_id", F.col("forward").alias("_fwd"), F.get(F.col("results"), 0).alias("_r0"),
         (F.size("results") > 0).alias("_has_results"),
@@ -300,10 +301,10 @@ def location_resolve(requests: DataFrame, cache: DataFrame, replies: DataFrame)
                     "cache_id")
 
 
-def _misses(requests: DataFrame, cache: DataFrame) -> DataFrame:
+def _misses(requests: DataFrame, cache: DataFrame, hits: DataFrame | None = None) -> DataFrame:
     options = location_requests_from_options(requests).where(F.col("kind") != "error")
-    hits = _cache_hits(options, cache).where(F.col("cache_id").isNotNull()).select("request_id")
-    return options.join(hits, "request_id", "left_anti")
+    hits = hits if hits is not None else cache_hits(options, cache)
+    return options.join(hits.where(F.col("cache_id").isNotNull()).select("request_id"), "request_id", "left_anti")
 
 
 def location_cache_misses(requests: DataFrame, cache: DataFrame) -> DataFrame:
@@ -313,7 +314,8 @@ def location_cache_misses(requests: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
-def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFrame, as_of) -> DataFrame:
+def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFrame, as_of,
+                        hits: DataFrame | None = None) -> DataFrame:
     """New cache rows for missed locations from the first result of their geocoder reply.
 
     One row per missed (kind, value), from its smallest request id with a usable
@@ -322,7 +324,7 @@ def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFram
     rep = distinct_replies(replies).where(F.size("results") > 0).select(
         "request_id", F.col("forward").alias("_fwd"), F.get(F.col("results"), 0).alias("_r0")
     )
-    m = _misses(requests, cache).join(rep, "request_id")
+    m = _misses(requests, cache, hits).join(rep, "request_id")
     kind = F.col("kind")
     usable = (kind != "city") | F.col("_fwd").isNotNull()
     m = m.where(usable)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import locations as loc
-from ..session import configure, run_folder
+from ..session import checkpoint_root, configure, run_folder
 from ..tables import read_table
 from . import defaults as d
 
@@ -129,10 +129,13 @@ def location_resolve(spark: SparkSession, root: str, cache_path: str | None = No
     are appended to ``cache_path`` (a new folder by default)."""
     req, cache = _t(spark, root, "location_requests"), _t(spark, root, "location_cache")
     replies = _t(spark, root, "geocoder_responses")
-    loc.location_cache_fill(req, cache, replies, as_of).write.mode("append").parquet(
+    checkpoint_root(spark)
+    # The lookups run once; both the new cache rows and the resolution reuse them.
+    hits = loc.cache_hits(loc.location_requests_from_options(req), cache).checkpoint(eager=True)
+    loc.location_cache_fill(req, cache, replies, as_of, hits).write.mode("append").parquet(
         cache_path or run_folder(spark, "location-cache")
     )
-    return loc.location_resolve(req, cache, replies)
+    return loc.location_resolve(req, cache, replies, hits)
 
 
 def location_cache_misses(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.partitioning import spread
 from ..functions.times import from_epoch
 
 
@@ -31,7 +32,7 @@ def weather_documents(docs: DataFrame) -> DataFrame:
     """One typed nested row per landed current-weather payload, repeats included."""
     parsed = is_json_object(F.col("payload"))
     j = F.from_json(F.col("payload"), schemas.WEATHER_PAYLOAD)
-    staged = docs.select("doc_id", "landed_at", "request", "server", parsed.alias("parsed"), j.alias("_j"))
+    staged = spread(docs).select("doc_id", "landed_at", "request", "server", parsed.alias("parsed"), j.alias("_j"))
 
     def field(name: str) -> Column:
         value = F.col("_j")[name]
@@ -59,7 +60,7 @@ def forecast_entries(forecasts: DataFrame) -> DataFrame:
     Unparsable payloads and empty lists give no rows.
     """
     j = F.from_json(F.col("payload"), schemas.FORECAST_PAYLOAD)
-    docs = distinct_documents(forecasts).where(is_json_object(F.col("payload")))
+    docs = distinct_documents(spread(forecasts)).where(is_json_object(F.col("payload")))
     exploded = docs.select(
         "doc_id", "request", j["city"].alias("_city"), F.posexplode(j["list"]).alias("position", "_e")
     )
