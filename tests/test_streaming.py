@@ -41,7 +41,7 @@ def _record(spark, land, work, per_trigger):
 
 def test_record_is_independent_of_batches(spark, tmp_path):
     land = _land(spark, _docs(), str(tmp_path / "land"))
-    one = _record(spark, land, str(tmp_path / "one"), None)
+    one = _record(spark, land, str(tmp_path / "one"), 1000)
     many = _record(spark, land, str(tmp_path / "many"), 2)
     assert one == many
     keys = [(r[1], r[3]) for r in one]
@@ -59,7 +59,7 @@ def test_record_survives_a_restart(spark, tmp_path):
     for i, row in enumerate(rows[6:], start=6):
         docs_df(spark, [row]).coalesce(1).write.parquet(f"{land}/batch-{i:03d}")
     restarted = _record(spark, f"{land}/batch-*", work, 2)
-    fresh = _record(spark, f"{land}/batch-*", str(tmp_path / "fresh"), None)
+    fresh = _record(spark, f"{land}/batch-*", str(tmp_path / "fresh"), 1000)
     assert restarted == fresh
 
 
@@ -68,7 +68,7 @@ def test_throttle_admits_after_an_hour_of_event_time(spark, tmp_path):
     rows = [(i, f"2024-01-15 00:0{i}:00", "k", "east", payload(dt=t)) for i, t in enumerate(dts)]
     rows.append((9, "2024-01-15 00:09:00", "other", "east", payload(dt=1300)))
     land = _land(spark, rows, str(tmp_path / "land"))
-    for per_trigger, name in [(None, "one"), (2, "many")]:
+    for per_trigger, name in [(1000, "one"), (2, "many")]:
         q = throttle.stream_throttle(spark, land, str(tmp_path / name / "out"), str(tmp_path / name / "ck"),
                                      max_files_per_trigger=per_trigger)
         q.awaitTermination()

@@ -28,9 +28,11 @@ def _order_columns(order: Sequence[str | Column]) -> list[Column]:
 def with_global_position(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Add the 0-based position of each row in the ascending order ``order``.
 
-    Rows equal in every ordering column get consecutive positions in some order.
-    The sorted data is checkpointed to the session's checkpoint folder, so the
-    positions are computed from one materialised sort and survive executor loss.
+    Rows equal in every ordering column get consecutive positions in some order;
+    a row id is added as the last sort key so that a run of equal keys (copies of
+    one row, say) is still split across range partitions. The sorted data is
+    checkpointed to the session's checkpoint folder, so the positions come from
+    one materialised sort and survive executor loss.
     """
     spark = df.sparkSession
     cols = _order_columns(order)
@@ -38,7 +40,9 @@ def with_global_position(df: DataFrame, order: Sequence[str | Column], name: str
 
     checkpoint_root(spark)
     ranked = (
-        df.orderBy(*cols)
+        df.withColumn("_wx_tie", F.monotonically_increasing_id())
+        .orderBy(*cols, F.col("_wx_tie"))
+        .drop("_wx_tie")
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -53,43 +53,6 @@ HISTORY_RECENT_SQL = (
 )
 
 
-def archived_part(obs: DataFrame, as_of) -> DataFrame:
-    """The rows of the history that the archive holds at ``as_of``: those before its month."""
-    return obs.where(F.col("created_at") < F.lit(history.archive_cutoff(as_of)))
-
-
-def history_tiered(spark: SparkSession, root: str, as_of=d.AS_OF, name=None, server=None,
-                   start_date=d.TIER_START, end_date=d.TIER_END) -> DataFrame:
-    """A history request answered from the archive or the hot table, never both."""
-    obs = _obs(spark, root)
-    return history.history_tiered(obs, archived_part(obs, as_of), as_of, name, server, start_date, end_date)
-
-
-_TIER_RANGE = (
-    "created_at >= TIMESTAMPTZ '2024-02-20 00:00:00+00' AND created_at <= TIMESTAMPTZ '2024-03-10 00:00:00+00'"
-)
-HISTORY_TIERED_SQL = (
-    f"SELECT {OBS_SELECT}, 'archive' AS tier FROM weather_obs "
-    f"WHERE created_at < TIMESTAMPTZ '2024-03-01 00:00:00+00' AND {_TIER_RANGE}"
-)
-
-
-def history_tiered_union(spark: SparkSession, root: str, as_of=d.AS_OF, name=None, server=None,
-                         start_date=d.TIER_START, end_date=d.TIER_END) -> DataFrame:
-    """Archive rows plus hot rows whose key is not archived yet."""
-    obs = _obs(spark, root)
-    return history.history_tiered_union(obs, archived_part(obs, as_of), as_of, name, server, start_date, end_date)
-
-
-HISTORY_TIERED_UNION_SQL = f"""
-WITH archive AS (SELECT * FROM weather_obs WHERE created_at < TIMESTAMPTZ '2024-03-01 00:00:00+00')
-SELECT {OBS_SELECT}, 'archive' AS tier FROM archive WHERE {_TIER_RANGE}
-UNION ALL
-SELECT {OBS_SELECT}, 'hot' AS tier FROM weather_obs h
-WHERE {_TIER_RANGE}
-  AND NOT EXISTS (SELECT 1 FROM archive a WHERE a.dt = h.dt AND a.location_name = h.location_name)
-"""
-
 PAGE_OFFSET, PAGE_LIMIT = 20, 10
 
 

@@ -10,7 +10,7 @@ from ..sources import documents
 from ..tables import read_table
 from . import defaults as d
 from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, is_object, num, text, whole, int32, ts
-from .history_reports import RANGE_SQL, _obs, archived_part
+from .history_reports import RANGE_SQL, _obs
 
 
 def _window(spark: SparkSession, root: str, name, server, start_date, end_date) -> DataFrame:
@@ -50,30 +50,6 @@ FROM f JOIN o USING (location_name)
 """
 
 
-def history_plots(spark: SparkSession, root: str, as_of=d.AS_OF, name=None, server=None,
-                  start_date=d.TIER_START, end_date=d.TIER_END) -> DataFrame:
-    """Both history series for every location, read from the tier the range selects."""
-    obs = _obs(spark, root)
-    rows = history.history_tiered(obs, archived_part(obs, as_of), as_of, name, server, start_date, end_date)
-    return series.history_plots(rows)
-
-
-HISTORY_PLOTS_SQL = """
-WITH f AS (SELECT * FROM weather_obs WHERE created_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'
-           AND created_at >= TIMESTAMPTZ '2024-02-20 00:00:00+00'
-           AND created_at <= TIMESTAMPTZ '2024-03-10 00:00:00+00'),
-o AS (SELECT location_name, arg_max(timezone, (created_at, id)) AS utc_offset FROM f GROUP BY location_name),
-p AS (SELECT f.*, o.utc_offset FROM f JOIN o USING (location_name))
-SELECT 'temperature' AS series, location_name, created_at AS datetime, utc_offset,
-       (created_at AT TIME ZONE 'UTC') + to_seconds(utc_offset) AS local_datetime, temperature * 1.8 - 459.67 AS value
-FROM p
-UNION ALL
-SELECT 'precipitation', location_name, created_at, utc_offset,
-       (created_at AT TIME ZONE 'UTC') + to_seconds(utc_offset), (coalesce(rain, 0) + coalesce(snow, 0)) / 25.4
-FROM p
-"""
-
-
 def series_headers(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
                    end_date=d.END_DATE) -> DataFrame:
     """Temperature and precipitation chart titles per location."""

@@ -24,7 +24,12 @@ from ..sources.archive import month_filter, path_exists, read_archive, write_mon
 from ..sources.documents import weather_documents
 
 
-def landing_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch by default: bounds a batch (and so any key group in it) as the landing folder grows.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def landing_stream(spark: SparkSession, path: str, schema: str,
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """A stream of landed Parquet files under ``path`` (a folder or a glob), with a fixed schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -66,7 +71,7 @@ def stream_record(
     history_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start recording the landing folder into ``history_path`` (month-partitioned Parquet)."""

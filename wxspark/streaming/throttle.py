@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
 from ..sources.documents import is_json_object
-from .record import landing_stream
+from .record import DEFAULT_FILES_PER_TRIGGER, landing_stream
 
 MIN_GAP_SECONDS = 3600
 _STATE = "last_admitted long"
@@ -90,14 +90,15 @@ def _start(events: DataFrame, key: str, out_ddl: str, output_path: str, checkpoi
 
 
 def stream_throttle(spark: SparkSession, landing_path: str, output_path: str, checkpoint_path: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                    available_now: bool = True) -> StreamingQuery:
     """Thin the current-weather feed per location to one document per hour of event time."""
     docs = landing_stream(spark, landing_path, schemas.WEATHER_DOCS, max_files_per_trigger)
     return _start(weather_events(docs), "location", _WEATHER_OUT, output_path, checkpoint_path, available_now)
 
 
 def stream_forecast_throttle(spark: SparkSession, landing_path: str, output_path: str, checkpoint_path: str,
-                             max_files_per_trigger: int | None = None,
+                             max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
                              available_now: bool = True) -> StreamingQuery:
     """Thin the forecast feed per request label to one forecast per hour of forecast time."""
     docs = landing_stream(spark, landing_path, schemas.FORECAST_DOCS, max_files_per_trigger)
