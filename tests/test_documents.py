@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from wxspark import schemas
 from wxspark.operators import observations, reports, series

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from wxspark import schemas
 from wxspark.sources.archive import archive_scan
@@ -67,13 +66,16 @@ def test_throttle_admits_after_an_hour_of_event_time(spark, tmp_path):
     dts = [1000, 1300, 4599, 4600, 4700]
     rows = [(i, f"2024-01-15 00:0{i}:00", "k", "east", payload(dt=t)) for i, t in enumerate(dts)]
     rows.append((9, "2024-01-15 00:09:00", "other", "east", payload(dt=1300)))
+    rows.append((10, "2024-01-15 00:10:00", None, "east", payload(dt=2000, name=...)))
+    rows.append((11, "2024-01-15 00:11:00", None, "east", payload(dt=2100, name=...)))
     land = _land(spark, rows, str(tmp_path / "land"))
     for per_trigger, name in [(1000, "one"), (2, "many")]:
         q = throttle.stream_throttle(spark, land, str(tmp_path / name / "out"), str(tmp_path / name / "ck"),
                                      max_files_per_trigger=per_trigger)
         q.awaitTermination()
         got = throttle.read_admitted(spark, str(tmp_path / name / "out"), "location").collect()
-        assert sorted((r.location, r.event_time) for r in got) == [("k", 1000), ("k", 4600), ("other", 1300)]
+        assert sorted((r.location or "", r.event_time) for r in got) == [("", 2000), ("k", 1000), ("k", 4600),
+                                                                           ("other", 1300)]
 
 
 def test_forecast_throttle_uses_first_entry_time(spark, tmp_path):

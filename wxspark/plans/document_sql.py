@@ -154,6 +154,7 @@ walk AS (
   UNION ALL
   SELECT w.{key}, e.rn, CASE WHEN e.event_time >= w.last + 3600 THEN e.event_time ELSE w.last END,
          e.event_time >= w.last + 3600
-  FROM walk w JOIN ev e ON e.{key} = w.{key} AND e.rn = w.rn + 1)
-SELECT ev.doc_id, ev.{key}, ev.event_time AS {out}, ev.landed_at FROM walk JOIN ev USING ({key}, rn) WHERE admitted
+  FROM walk w JOIN ev e ON e.{key} IS NOT DISTINCT FROM w.{key} AND e.rn = w.rn + 1)
+SELECT ev.doc_id, ev.{key}, ev.event_time AS {out}, ev.landed_at FROM walk JOIN ev
+  ON ev.{key} IS NOT DISTINCT FROM walk.{key} AND ev.rn = walk.rn WHERE admitted
 """

@@ -60,8 +60,7 @@ STREAM_RECORD_SQL = f"WITH {WINNERS_CTE} SELECT {OBS_SELECT} FROM winners"
 
 STREAM_THROTTLE_SQL = throttle_sql(
     f"SELECT doc_id, landed_at, coalesce(request, {text('$.name')}) AS location, {whole('$.dt')} AS event_time "
-    f"FROM weather_docs WHERE {is_object()} AND {whole('$.dt')} IS NOT NULL "
-    f"AND coalesce(request, {text('$.name')}) IS NOT NULL",
+    f"FROM weather_docs WHERE {is_object()} AND {whole('$.dt')} IS NOT NULL",
     "location",
     "dt",
 )

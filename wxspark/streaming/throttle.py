@@ -56,11 +56,12 @@ def throttle(events: DataFrame, key: str, output_ddl: str, min_gap_seconds: int
 
 def weather_events(docs: DataFrame) -> DataFrame:
     """Throttle input from current-weather documents: location is the request label, else the
-    payload name; rows whose payload does not parse or has no dt are dropped."""
+    payload name (a missing one is a key of its own); rows whose payload does not parse or has
+    no dt are dropped."""
     j = F.from_json("payload", "dt bigint, name string")
     return docs.where(is_json_object(F.col("payload"))).select(
         "doc_id", "landed_at", F.coalesce("request", j["name"]).alias("location"), j["dt"].alias("event_time")
-    ).where(F.col("event_time").isNotNull() & F.col("location").isNotNull())
+    ).where(F.col("event_time").isNotNull())
 
 
 def forecast_events(docs: DataFrame) -> DataFrame:
