@@ -134,3 +134,20 @@ def test_approximate_total_is_within_five_percent(spark):
     obs = spark.range(20000).select(F.concat(F.lit("loc-"), (F.col("id") % 5000).cast("string")).alias("location_name"))
     est = aggregates.location_total_approx(obs).first().total
     assert abs(est - 5000) <= 0.05 * 5000
+
+
+def test_history_daily_groups_by_local_day(spark):
+    # 03:00 UTC at UTC-5 is the previous local day.
+    obs = obs_df(spark, [
+        obs_row(at="2024-01-15 03:00:00", id="a", temperature_maximum=280.0, temperature_minimum=270.0, rain=12.7),
+        obs_row(at="2024-01-15 12:00:00", id="b", temperature_maximum=290.0, temperature_minimum=275.0,
+                condition="Rain light rain "),
+        obs_row(at="2024-01-15 18:00:00", id="c", temperature_maximum=285.0, temperature_minimum=265.0, snow=12.7),
+    ])
+    days = {r.date.isoformat(): r for r in aggregates.history_daily(obs).collect()}
+    assert set(days) == {"2024-01-14", "2024-01-15"}
+    d = days["2024-01-15"]
+    assert d.observations == 2 and abs(d.precip_in - 0.5) < 1e-9
+    assert abs(d.high_f - (290.0 * 1.8 - 459.67)) < 1e-9 and abs(d.low_f - (265.0 * 1.8 - 459.67)) < 1e-9
+    assert d.conditions == ["Clear clear sky ", "Rain light rain "]
+    assert abs(days["2024-01-14"].precip_in - 0.5) < 1e-9

@@ -152,3 +152,16 @@ def test_current_view_ties_to_smallest_id(spark):
                              ("c", "n", 3.0, 3.0, None, None, None, ts("2023-01-01 00:00:00"))])
     r = loc.location_cache_current(cache).collect()
     assert [(x.id, x.latitude) for x in r] == [("a", 2.0)]
+
+
+def test_resolve_text_items(spark):
+    t = ts("2024-01-01 00:00:00")
+    cache = cache_df(spark, [("a", "Lyon", 45.76, 4.84, 69001, "FR", "Lyon", t),
+                             ("b", "near", 1.5001, 2.5001, None, None, None, t)])
+    reqs = req_df(spark, [(1, None, None, None, None, None, "Lyon;69001,fr;1.5,2.5;3.0,4.0;Paris;99999999999")])
+    got = {r.position: (r.kind, r.resolved_by, r.cache_id, r.latitude) for r in
+           loc.location_resolve_text(spark, reqs, cache).collect()}
+    assert got == {
+        0: ("city", "cache", "a", 45.76), 1: ("zip", "cache", "a", 45.76), 2: ("coord", "cache", "b", 1.5001),
+        3: ("coord", "request", None, 3.0), 4: ("city", "none", None, None), 5: ("error", "none", None, None),
+    }

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import ordering
-from ..functions.units import kelvin_to_fahrenheit
+from ..functions.times import wall_time
+from ..functions.units import kelvin_to_fahrenheit, precip_inches
 
 DEFAULT_FREQUENT_THRESHOLD = 100
 
@@ -89,3 +90,20 @@ def location_page(obs: DataFrame, offset: int = 0, limit: int = 10) -> DataFrame
         F.lit(int(limit)).cast("bigint").alias("limit"),
         F.lit(int(total)).cast("bigint").alias("total"),
     )
+
+
+def history_daily(obs: DataFrame) -> DataFrame:
+    """Per location and local day (each row's own UTC offset): high and low in Fahrenheit,
+    one-hour precipitation in inches, the number of observations and the distinct conditions.
+
+    A partial aggregate per (location, day); the condition set per day is
+    bounded by the distinct conditions seen that day.
+    """
+    local_date = F.to_date(wall_time(F.col("created_at"), F.col("timezone")))
+    return obs.groupBy("location_name", local_date.alias("date")).agg(
+        kelvin_to_fahrenheit(F.max("temperature_maximum")).alias("high_f"),
+        kelvin_to_fahrenheit(F.min("temperature_minimum")).alias("low_f"),
+        F.sum(precip_inches(F.col("rain"), F.col("snow"))).alias("precip_in"),
+        F.count(F.lit(1)).alias("observations"),
+        F.array_sort(F.collect_set("condition")).alias("conditions"),
+    )

@@ -83,16 +83,23 @@ def history_tiered(
 def history_tiered_union(
     hot: DataFrame, archive: DataFrame, as_of, name=None, server=None, start_date=None, end_date=None
 ) -> DataFrame:
-    """Archive rows plus the hot rows whose (dt, location_name) is not archived, then filtered."""
+    """Archive rows plus the hot rows whose (dt, location_name) is not archived, then filtered.
+
+    The archived keys are cut to the ``dt`` range of the candidate hot rows
+    before the anti-join (exact, since a match needs an equal ``dt``), so the
+    archive side reads only row groups whose statistics overlap that range.
+    """
     filters = dict(name=name, server=server, start_date=start_date, end_date=end_date)
     archived = history_filter(archive, **filters).select(*schemas.OBS_COLUMNS).withColumn("tier", F.lit("archive"))
-    archived_keys = archive.select("dt", "location_name")
+    candidates = history_filter(hot, **filters).select(*schemas.OBS_COLUMNS)
+    bounds = candidates.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+    if bounds["lo"] is None:
+        return archived
+    archived_keys = archive.where(F.col("dt").between(bounds["lo"], bounds["hi"])).select("dt", "location_name")
     if name is not None:
         archived_keys = archived_keys.where(F.col("location_name") == F.lit(name))
     fresh = (
-        history_filter(hot, **filters)
-        .select(*schemas.OBS_COLUMNS)
-        .join(archived_keys.distinct(), ["dt", "location_name"], "left_anti")
+        candidates.join(archived_keys.distinct(), ["dt", "location_name"], "left_anti")
         .select(*schemas.OBS_COLUMNS)
         .withColumn("tier", F.lit("hot"))
     )

@@ -23,6 +23,8 @@ GRID_CELL = 0.01
 INT_MAX = 2**31 - 1
 LOOKUP_COLUMNS = ["cache_id", *schemas.LOCATION_CACHE_COLUMNS[1:]]
 OPTION_COLUMNS = ["kind", "zip", "country_code", "q", "lat", "lon"]
+# Columns identifying one request (or one item of a request) in the lookups.
+KEYS = tuple[str, ...] | list[str]
 
 
 # ---------------------------------------------------------------- requests
@@ -156,20 +158,20 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
-def location_by_name(requests: DataFrame, cache: DataFrame, text: str = "q") -> DataFrame:
+def location_by_name(requests: DataFrame, cache: DataFrame, text: str = "q", keys: KEYS = ("request_id",)) -> DataFrame:
     """Per request: the newest cache row whose ``location_name`` equals the request text."""
     current = _prefixed(location_cache_current(cache), "c_")
-    joined = requests.select("request_id", text).join(current, F.col(text) == F.col("c_location_name"), "left")
-    return joined.select("request_id", *_as_lookup(joined, "c_"))
+    joined = requests.select(*keys, text).join(current, F.col(text) == F.col("c_location_name"), "left")
+    return joined.select(*keys, *_as_lookup(joined, "c_"))
 
 
-def location_by_city(requests: DataFrame, cache: DataFrame, text: str = "q") -> DataFrame:
+def location_by_city(requests: DataFrame, cache: DataFrame, text: str = "q", keys: KEYS = ("request_id",)) -> DataFrame:
     """Per request: the newest row with that ``city_name``, else the newest with that
     ``location_name``; the winning row is returned whole, with ``matched_on``."""
     by_city = _prefixed(newest_per(cache.where(F.col("city_name").isNotNull()), ["city_name"]), "y_")
     by_name = _prefixed(location_cache_current(cache), "n_")
     joined = (
-        requests.select("request_id", text)
+        requests.select(*keys, text)
         .join(by_city, F.col(text) == F.col("y_city_name"), "left")
         .join(by_name, F.col(text) == F.col("n_location_name"), "left")
     )
@@ -179,10 +181,10 @@ def location_by_city(requests: DataFrame, cache: DataFrame, text: str = "q") ->
         out = "cache_id" if c == "id" else c
         cols.append(F.when(city_hit, F.col(f"y_{c}")).otherwise(F.col(f"n_{c}")).alias(out))
     matched = F.when(city_hit, "city").when(F.col("n_id").isNotNull(), "name")
-    return joined.select("request_id", *cols, matched.alias("matched_on"))
+    return joined.select(*keys, *cols, matched.alias("matched_on"))
 
 
-def location_by_zip(requests: DataFrame, cache: DataFrame) -> DataFrame:
+def location_by_zip(requests: DataFrame, cache: DataFrame, keys: KEYS = ("request_id",)) -> DataFrame:
     """Per request: the newest row with its zip, matching the country only when the request gives one.
 
     Country codes compare exactly ('us' does not match 'US').
@@ -190,7 +192,7 @@ def location_by_zip(requests: DataFrame, cache: DataFrame) -> DataFrame:
     zipped = cache.where(F.col("zipcode").isNotNull())
     any_country = _prefixed(newest_per(zipped, ["zipcode"]), "c_")
     per_country = _prefixed(newest_per(zipped.where(F.col("country_code").isNotNull()), ["zipcode", "country_code"]), "c_")
-    req = requests.select("request_id", "zip", "country_code")
+    req = requests.select(*keys, "zip", "country_code")
     without_cc = req.where(F.col("country_code").isNull()).join(
         any_country, F.col("zip") == F.col("c_zipcode").cast("bigint"), "left"
     )
@@ -199,8 +201,8 @@ def location_by_zip(requests: DataFrame, cache: DataFrame) -> DataFrame:
         (F.col("zip") == F.col("c_zipcode").cast("bigint")) & (F.col("country_code") == F.col("c_country_code")),
         "left",
     )
-    return without_cc.select("request_id", *_as_lookup(without_cc, "c_")).unionByName(
-        with_cc.select("request_id", *_as_lookup(with_cc, "c_"))
+    return without_cc.select(*keys, *_as_lookup(without_cc, "c_")).unionByName(
+        with_cc.select(*keys, *_as_lookup(with_cc, "c_"))
     )
 
 
@@ -208,7 +210,7 @@ def _cell(x: Column) -> Column:
     return F.floor(x / GRID_CELL).cast("bigint")
 
 
-def location_nearest(requests: DataFrame, cache: DataFrame) -> DataFrame:
+def location_nearest(requests: DataFrame, cache: DataFrame, keys: KEYS = ("request_id",)) -> DataFrame:
     """Per coordinate request: the nearest cache row with ``|dlat| < 0.007`` and ``|dlon| < 0.008``.
 
     Ties go to the newest row, then the smallest id. The range condition runs as
@@ -216,7 +218,7 @@ def location_nearest(requests: DataFrame, cache: DataFrame) -> DataFrame:
     to its 3x3 neighbouring cells, cache rows to their own cell, and the exact
     box is applied to the pairs that share a cell.
     """
-    req = requests.select("request_id", "lat", "lon")
+    req = requests.select(*keys, "lat", "lon")
     points = req.select("lat", "lon").distinct()
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     probes = points.select("lat", "lon", F.explode(offsets).alias("_d")).select(
@@ -243,18 +245,18 @@ def location_nearest(requests: DataFrame, cache: DataFrame) -> DataFrame:
         "lat", "lon", *[F.col("_w")[f"c_{c}"].alias(f"c_{c}") for c in schemas.LOCATION_CACHE_COLUMNS]
     )
     joined = req.join(best, ["lat", "lon"], "left")
-    return joined.select("request_id", *_as_lookup(joined, "c_"))
+    return joined.select(*keys, *_as_lookup(joined, "c_"))
 
 
 # ---------------------------------------------------------------- resolution
 
 
-def cache_hits(options: DataFrame, cache: DataFrame) -> DataFrame:
-    """``request_id, cache_id, latitude, longitude`` for zip, city and coord requests (nulls on a miss)."""
-    zips = location_by_zip(options.where(F.col("kind") == "zip"), cache)
-    cities = location_by_city(options.where(F.col("kind") == "city"), cache).drop("matched_on")
-    coords = location_nearest(options.where(F.col("kind") == "coord"), cache)
-    keep = ["request_id", "cache_id", "latitude", "longitude"]
+def cache_hits(options: DataFrame, cache: DataFrame, keys: KEYS = ("request_id",)) -> DataFrame:
+    """``<keys>, cache_id, latitude, longitude`` for zip, city and coord requests (nulls on a miss)."""
+    zips = location_by_zip(options.where(F.col("kind") == "zip"), cache, keys=keys)
+    cities = location_by_city(options.where(F.col("kind") == "city"), cache, keys=keys).drop("matched_on")
+    coords = location_nearest(options.where(F.col("kind") == "coord"), cache, keys=keys)
+    keep = [*keys, "cache_id", "latitude", "longitude"]
     return zips.select(*keep).unionByName(cities.select(*keep)).unionByName(coords.select(*keep))
 
 
@@ -342,3 +344,30 @@ def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFram
         F.when(kind == "city", F.col("q")).alias("city_name"),
         created.alias("created_at"),
     )
+
+
+def location_resolve_text(spark: SparkSession, requests: DataFrame, cache: DataFrame) -> DataFrame:
+    """Resolve every item of the requests' search texts through the cache.
+
+    One row per (request_id, position) of ``location_requests_from_text``: a hit
+    gives the cache row's coordinates ('cache'); a coordinate item that misses
+    keeps its own point ('request'); other misses and 'error' items give null
+    coordinates ('none').
+    """
+    items = location_requests_from_text(spark, requests).select(
+        "request_id", "position", "kind", F.col("zipcode").cast("bigint").alias("zip"), "country_code",
+        F.col("city_name").alias("q"), "lat", "lon",
+    )
+    keys = ["request_id", "position"]
+    hits = cache_hits(items, cache, keys=keys)
+    j = items.join(hits, keys, "left")
+    hit = F.col("cache_id").isNotNull()
+    coord = F.col("kind") == "coord"
+    return j.select(
+        *keys,
+        "kind",
+        F.when(hit, F.col("latitude")).when(coord, F.col("lat")).alias("latitude"),
+        F.when(hit, F.col("longitude")).when(coord, F.col("lon")).alias("longitude"),
+        F.when(hit, "cache").when(coord, "request").otherwise("none").alias("resolved_by"),
+        "cache_id",
+    )

@@ -219,3 +219,17 @@ WITH k AS (
 SELECT {OBS_SELECT} FROM weather_obs o
 WHERE EXISTS (SELECT 1 FROM k WHERE k.dt = o.dt AND k.name = o.location_name)
 """
+
+
+def history_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily high, low, precipitation and conditions of every location's recorded history."""
+    return aggregates.history_daily(_obs(spark, root))
+
+
+HISTORY_DAILY_SQL = """
+SELECT location_name, ((created_at AT TIME ZONE 'UTC') + to_seconds(timezone))::DATE AS date,
+       max(temperature_maximum) * 1.8 - 459.67 AS high_f, min(temperature_minimum) * 1.8 - 459.67 AS low_f,
+       sum((coalesce(rain, 0) + coalesce(snow, 0)) / 25.4) AS precip_in, count(*) AS observations,
+       list_sort(list_distinct(list(condition))) AS conditions
+FROM weather_obs GROUP BY 1, 2
+"""

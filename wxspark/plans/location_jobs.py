@@ -222,3 +222,8 @@ SELECT r0.name AS location_name,
        CASE WHEN kind = 'city' THEN q END AS city_name, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS created_at
 FROM f WHERE rn = 1
 """
+
+
+def location_resolve_text(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of every item of every request's search text, found through the cache."""
+    return loc.location_resolve_text(spark, _t(spark, root, "location_requests"), _t(spark, root, "location_cache"))
