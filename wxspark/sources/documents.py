@@ -59,10 +59,14 @@ def forecast_entries(forecasts: DataFrame) -> DataFrame:
 
     Unparsable payloads and empty lists give no rows.
     """
-    j = F.from_json(F.col("payload"), schemas.FORECAST_PAYLOAD)
-    docs = distinct_documents(spread(forecasts)).where(is_json_object(F.col("payload")))
-    exploded = docs.select(
-        "doc_id", "request", j["city"].alias("_city"), F.posexplode(j["list"]).alias("position", "_e")
+    # An unparsable payload parses to a null list and so gives no entries. The one-element
+    # explode keeps the parse a single expression, so the list and the city are read from
+    # one parse instead of one parse each.
+    parsed = distinct_documents(spread(forecasts)).select(
+        "doc_id", "request", F.explode(F.array(F.from_json(F.col("payload"), schemas.FORECAST_PAYLOAD))).alias("_j")
+    )
+    exploded = parsed.select(
+        "doc_id", "request", F.col("_j")["city"].alias("_city"), F.posexplode(F.col("_j")["list"]).alias("position", "_e")
     )
     e = F.col("_e")
     rain, snow = _precip(e["rain"]), _precip(e["snow"])

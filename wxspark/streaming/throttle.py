@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
-from ..sources.documents import is_json_object
 from .record import DEFAULT_FILES_PER_TRIGGER, landing_stream
 
 MIN_GAP_SECONDS = 3600
@@ -58,8 +57,9 @@ def weather_events(docs: DataFrame) -> DataFrame:
     """Throttle input from current-weather documents: location is the request label, else the
     payload name (a missing one is a key of its own); rows whose payload does not parse or has
     no dt are dropped."""
+    # A payload that is not a JSON object parses to a null dt and is dropped below.
     j = F.from_json("payload", "dt bigint, name string")
-    return docs.where(is_json_object(F.col("payload"))).select(
+    return docs.select(
         "doc_id", "landed_at", F.coalesce("request", j["name"]).alias("location"), j["dt"].alias("event_time")
     ).where(F.col("event_time").isNotNull())
 
@@ -68,7 +68,7 @@ def forecast_events(docs: DataFrame) -> DataFrame:
     """Throttle input from forecasts: the time is the dt of the first list entry; empty lists skip."""
     j = F.from_json("payload", "list array<struct<dt:bigint>>")
     first_dt = F.get(j["list"], 0)["dt"]
-    return docs.where(is_json_object(F.col("payload"))).select(
+    return docs.select(
         "doc_id", "landed_at", "request", first_dt.alias("event_time")
     ).where(F.col("event_time").isNotNull())
 
