@@ -126,39 +126,58 @@ def _month_in(months: list[tuple[int, int]]):
     return month_key(F.col("year"), F.col("month")).isin(keys)
 
 
+def stored_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
+    """Months that have a ``year=Y/month=M`` folder in the archive (file-system listing only)."""
+    if not path_exists(spark, path):
+        return set()
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    months = set()
+    for ydir in fs.listStatus(root):
+        yname = ydir.getPath().getName()
+        if not (ydir.isDirectory() and yname.startswith("year=")):
+            continue
+        for mdir in fs.listStatus(ydir.getPath()):
+            mname = mdir.getPath().getName()
+            if mdir.isDirectory() and mname.startswith("month="):
+                months.add((int(yname[5:]), int(mname[6:])))
+    return months
+
+
 def merge_into_archive(
     spark: SparkSession, archive_path: str, rows: DataFrame, staging_path: str
 ) -> DataFrame:
     """Merge observation rows into the archive, month by month.
 
     A touched month becomes the union of its stored rows and the new ones, rows
-    equal in all 22 columns kept once (nulls equal). A month whose merged count
-    equals its stored count is left untouched. Returns one row per month now in
-    the archive: ``year, month, row_count, bytes, rewritten``.
+    equal in all 22 columns kept once (nulls equal). A month the archive does
+    not hold yet is written straight in; a stored month is merged into a
+    staging folder first, and copied over the archive only when its merged
+    count differs from its stored count. Returns one row per month now in the
+    archive: ``year, month, row_count, bytes, rewritten``.
     """
     new = with_month(rows.select(*schemas.OBS_COLUMNS))
     months = _months_of(new)
-    exists = path_exists(spark, archive_path)
-    if months:
-        if exists:
-            stored = read_archive(spark, archive_path).where(_month_in(months))
-            stored = stored.select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
-            stored_counts = {(r["year"], r["month"]): r["count"] for r in stored.groupBy(*MONTH_COLUMNS).count().collect()}
-            merged = stored.unionByName(new).distinct()
-        else:
-            stored_counts = {}
-            merged = new.distinct()
+    stored = stored_months(spark, archive_path)
+    fresh = [m for m in months if m not in stored]
+    touched = [m for m in months if m in stored]
+    changed = list(fresh)
+    if fresh:
+        write_months(new.where(_month_in(fresh)).distinct(), archive_path, mode="overwrite", dynamic=True)
+    if touched:
+        old = read_archive(spark, archive_path).where(_month_in(touched))
+        old = old.select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
+        stored_counts = {(r["year"], r["month"]): r["count"] for r in old.groupBy(*MONTH_COLUMNS).count().collect()}
+        merged = old.unionByName(new.where(_month_in(touched))).distinct()
         write_months(merged, staging_path, mode="errorifexists")
         staged = read_archive(spark, staging_path)
         merged_counts = {(r["year"], r["month"]): r["count"] for r in staged.groupBy(*MONTH_COLUMNS).count().collect()}
-        changed = [k for k, n in merged_counts.items() if stored_counts.get(k) != n]
-        if changed:
-            write_months(
-                staged.where(_month_in(changed)), archive_path, mode="overwrite", dynamic=True
-            )
-    else:
-        changed = []
-    if not exists and not months:
+        grown = [k for k, n in merged_counts.items() if stored_counts.get(k) != n]
+        if grown:
+            write_months(staged.where(_month_in(grown)), archive_path, mode="overwrite", dynamic=True)
+        changed += grown
+    if not stored and not months:
         return spark.createDataFrame([], "year int, month int, row_count bigint, bytes bigint, rewritten boolean")
     counts = read_archive(spark, archive_path).groupBy(*MONTH_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
     all_months = sorted((r["year"], r["month"], r["row_count"]) for r in counts.collect())
