@@ -150,3 +150,33 @@ def test_import_fails_whole_files_and_applies_files_in_order(spark):
     rows = {r.id: r for r in inserted.collect()}
     assert set(rows) == {"y", "w", "v"} and rows["v"].rain is None
     assert rows["y"].created_at.isoformat() == "2024-01-15T12:00:00"
+
+
+def test_second_refresh_changes_no_file(spark, work):
+    rows = [obs_row(at=f"2024-0{m}-10 00:00:00", id=f"r{m}") for m in (1, 2, 3)]
+    first = arch.merge_into_archive(spark, f"{work}/a", obs_df(spark, rows + rows), f"{work}/s1")
+    listing = {}
+    for root, _, files in os.walk(f"{work}/a"):
+        for f in files:
+            listing[os.path.join(root, f)] = os.stat(os.path.join(root, f)).st_mtime_ns
+    second = arch.merge_into_archive(spark, f"{work}/a", obs_df(spark, rows), f"{work}/s2")
+    after = {}
+    for root, _, files in os.walk(f"{work}/a"):
+        for f in files:
+            after[os.path.join(root, f)] = os.stat(os.path.join(root, f)).st_mtime_ns
+    assert after == listing
+    assert [(r.year, r.month, r.row_count) for r in first.collect()] == [(r.year, r.month, r.row_count)
+                                                                          for r in second.collect()]
+    assert not any(r.rewritten for r in second.collect())
+
+
+def test_export_paths_agree(spark, work, monkeypatch):
+    from wxspark.functions import ordering
+
+    rows = [obs_row(at=f"2024-01-{1 + i % 20:02d} {i % 24:02d}:00:00", id=f"e{i:03d}") for i in range(60)]
+    obs = obs_df(spark, rows).repartition(4)
+    small = history_json.export_rows(obs, offset=5, limit=20).orderBy("seq").collect()
+    monkeypatch.setattr(ordering, "TOP_K_ROWS", 0)
+    big = history_json.export_rows(obs, offset=5, limit=20).orderBy("seq").collect()
+    assert [tuple(r) for r in small] == [tuple(r) for r in big]
+    assert [r.seq for r in big] == list(range(20))

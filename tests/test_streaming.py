@@ -29,6 +29,7 @@ def _docs():
     rows.append((200, "2024-01-15 11:30:00", "10001", "west", payload(dt=base)))  # late copy of a recorded key
     rows.append((201, "2024-01-15 11:40:00", "10001", "east", "<html>"))  # rejected
     rows.append((202, "2024-01-15 11:50:00", "10001", "east", payload(main={"temp": -1.0})))  # rejected
+    rows.append((203, "2024-01-15 11:55:00", "10001", "east", payload(dt=base - 86400 * 30)))  # late, new key
     return rows
 
 
@@ -44,9 +45,13 @@ def test_record_is_independent_of_batches(spark, tmp_path):
     many = _record(spark, land, str(tmp_path / "many"), 2)
     assert one == many
     keys = [(r[1], r[3]) for r in one]
-    assert len(keys) == len(set(keys)) == 8
-    quarantine = spark.read.parquet(str(tmp_path / "many" / "q"))
-    assert sorted(r.doc_id for r in quarantine.collect()) == [201, 202]
+    assert len(keys) == len(set(keys)) == 9
+    assert (1705320000 - 86400 * 30, "10001") in keys
+    quarantine = {r.doc_id: r.reasons for r in spark.read.parquet(str(tmp_path / "many" / "q")).collect()}
+    assert quarantine == {
+        201: ["payload"],
+        202: ["humidity", "pressure", "temperature", "temperature_maximum", "temperature_minimum"],
+    }
 
 
 def test_record_survives_a_restart(spark, tmp_path):
