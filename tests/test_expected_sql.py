@@ -1,4 +1,4 @@
-"""Every job with reference SQL beside it returns the rows the SQL states, over the shipped tables."""
+"""Every job with expected-result SQL beside it returns the rows the SQL states, over the shipped tables."""
 
 from __future__ import annotations
 
