@@ -207,3 +207,64 @@ SELECT id, {'lon': longitude, 'lat': latitude} AS coord,
        timezone, location_name AS name
 FROM weather_obs
 """
+
+
+def _obj(path: str) -> str:
+    return f"json_type(payload, '{path}') = 'OBJECT'"
+
+
+def _precip_struct(name: str) -> str:
+    return (
+        f"CASE WHEN {_obj('$.' + name)} THEN {{'1h': coalesce({num(f'$.{name}.\"1h\"')}, {num(f'$.{name}.one_hour')}), "
+        f"'3h': coalesce({num(f'$.{name}.\"3h\"')}, {num(f'$.{name}.three_hour')})}} END"
+    )
+
+
+_DOC_TYPES = {
+    "coord": "STRUCT(lon DOUBLE, lat DOUBLE)",
+    "weather": "STRUCT(id BIGINT, main VARCHAR, description VARCHAR, icon VARCHAR)[]",
+    "base": "VARCHAR",
+    "main": "STRUCT(temp DOUBLE, feels_like DOUBLE, temp_min DOUBLE, temp_max DOUBLE, pressure DOUBLE, humidity BIGINT)",
+    "visibility": "DOUBLE",
+    "wind": "STRUCT(speed DOUBLE, deg DOUBLE)",
+    "rain": 'STRUCT("1h" DOUBLE, "3h" DOUBLE)',
+    "snow": 'STRUCT("1h" DOUBLE, "3h" DOUBLE)',
+    "dt": "BIGINT",
+    "sys": "STRUCT(country VARCHAR, sunrise BIGINT, sunset BIGINT)",
+    "timezone": "INT",
+    "name": "VARCHAR",
+}
+
+_DOC_VALUES = {
+    "coord": f"CASE WHEN {_obj('$.coord')} THEN {{'lon': {num('$.coord.lon')}, 'lat': {num('$.coord.lat')}}} END",
+    "weather": (
+        "CASE WHEN json_type(payload, '$.weather') = 'ARRAY' THEN from_json(json_extract(payload, '$.weather'), "
+        "'[{\"id\":\"BIGINT\",\"main\":\"VARCHAR\",\"description\":\"VARCHAR\",\"icon\":\"VARCHAR\"}]') END"
+    ),
+    "base": text("$.base"),
+    "main": (
+        f"CASE WHEN {_obj('$.main')} THEN {{'temp': {num('$.main.temp')}, 'feels_like': {num('$.main.feels_like')}, "
+        f"'temp_min': {num('$.main.temp_min')}, 'temp_max': {num('$.main.temp_max')}, "
+        f"'pressure': {num('$.main.pressure')}, 'humidity': {whole('$.main.humidity')}}} END"
+    ),
+    "visibility": num("$.visibility"),
+    "wind": f"CASE WHEN {_obj('$.wind')} THEN {{'speed': {num('$.wind.speed')}, 'deg': {num('$.wind.deg')}}} END",
+    "rain": _precip_struct("rain"),
+    "snow": _precip_struct("snow"),
+    "dt": whole("$.dt"),
+    "sys": (
+        f"CASE WHEN {_obj('$.sys')} THEN {{'country': {text('$.sys.country')}, "
+        f"'sunrise': {whole('$.sys.sunrise')}, 'sunset': {whole('$.sys.sunset')}}} END"
+    ),
+    "timezone": int32("$.timezone"),
+    "name": text("$.name"),
+}
+
+WEATHER_DOCUMENTS_SQL = (
+    "SELECT doc_id, landed_at, request, server, true AS parsed, "
+    + ", ".join(f"({v})::{_DOC_TYPES[k]} AS {k}" for k, v in _DOC_VALUES.items())
+    + f" FROM (SELECT * FROM weather_docs WHERE {is_object()})"
+    + " UNION ALL SELECT doc_id, landed_at, request, server, false, "
+    + ", ".join(f"NULL::{t}" for t in _DOC_TYPES.values())
+    + f" FROM weather_docs WHERE NOT {is_object()}"
+)
