@@ -17,7 +17,7 @@ def _pairs():
             if not attr.endswith("_SQL") or attr.startswith("_"):
                 continue
             job = getattr(module, attr[: -len("_SQL")].lower(), None)
-            if callable(job):
+            if callable(job) and getattr(module, attr) is not None:
                 yield pytest.param(job, getattr(module, attr), id=attr[: -len("_SQL")].lower())
 
 

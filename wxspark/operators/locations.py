@@ -78,9 +78,9 @@ def location_requests_from_options(
 
 
 # Zip items: digits, optionally a comma and a two-letter country code.
-_ZIP_ITEM = r"^([0-9]+)(,([A-Za-z]{2}))?$"
+_ZIP_ITEM = r"^([0-9]+)(,([A-Za-z]{2}))?\z"
 # A plain decimal number without spaces.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def location_requests_from_text(spark: SparkSession, requests: DataFrame) -> DataFrame:

@@ -20,6 +20,50 @@ def location_requests_from_text(spark: SparkSession, root: str) -> DataFrame:
     return loc.location_requests_from_text(spark, _t(spark, root, "location_requests"))
 
 
+def _iso_codes_sql() -> str | None:
+    # The expected-result SQL takes the assigned alpha-2 codes from pytz, a source independent of the
+    # JVM list the job uses; without pytz there is no SQL for this query.
+    try:
+        import pytz
+    except ImportError:
+        return None
+    return ", ".join(f"'{c}'" for c in sorted(pytz.country_names))
+
+
+_ZIP_RE = r"^([0-9]+)(,([A-Za-z]{2}))?\z"
+_DEC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_CODES = _iso_codes_sql()
+
+LOCATION_REQUESTS_FROM_TEXT_SQL = None if _CODES is None else f"""
+WITH items AS (
+  SELECT request_id, generate_subscripts(string_split(search, ';'), 1) - 1 AS position,
+         unnest(string_split(search, ';')) AS item
+  FROM location_requests WHERE search IS NOT NULL),
+p AS (
+  SELECT *, regexp_matches(item, '{_ZIP_RE}') AS is_zip, regexp_extract(item, '{_ZIP_RE}', 1) AS digits,
+         regexp_extract(item, '{_ZIP_RE}', 3) AS code, string_split(item, ',') AS fields
+  FROM items),
+q AS (
+  SELECT *, CASE WHEN length(digits) <= 10 THEN TRY_CAST(digits AS BIGINT) END AS zv,
+         TRY_CAST(fields[1] AS DOUBLE) AS la, TRY_CAST(fields[2] AS DOUBLE) AS lo,
+         len(fields) >= 2 AND coalesce(regexp_matches(fields[1], '{_DEC_RE}'), false)
+           AND coalesce(regexp_matches(fields[2], '{_DEC_RE}'), false) AS dec2
+  FROM p),
+r AS (
+  SELECT *, is_zip AND zv IS NOT NULL AND zv <= 2147483647 AS zip_ok,
+         dec2 AND la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180 AS is_coord
+  FROM q)
+SELECT request_id, position::INT AS position,
+       CASE WHEN zip_ok THEN 'zip' WHEN is_zip THEN 'error' WHEN is_coord THEN 'coord' ELSE 'city' END AS kind,
+       CASE WHEN zip_ok THEN zv::INT END AS zipcode,
+       CASE WHEN zip_ok AND code <> '' AND upper(code) IN ({_CODES}) THEN upper(code) END AS country_code,
+       CASE WHEN NOT is_zip AND is_coord THEN la END AS lat,
+       CASE WHEN NOT is_zip AND is_coord THEN lo END AS lon,
+       CASE WHEN NOT is_zip AND NOT is_coord THEN item END AS city_name
+FROM r
+"""
+
+
 def location_requests_from_options(spark: SparkSession, root: str, **defaults) -> DataFrame:
     """Each request's chosen location from its options (and optional defaults)."""
     return loc.location_requests_from_options(_t(spark, root, "location_requests"), **defaults)
