@@ -271,3 +271,18 @@ FROM f WHERE rn = 1
 def location_resolve_text(spark: SparkSession, root: str) -> DataFrame:
     """Coordinates of every item of every request's search text, found through the cache."""
     return loc.location_resolve_text(spark, _t(spark, root, "location_requests"), _t(spark, root, "location_cache"))
+
+
+# Text items keyed as 'request_id:position' so the request lookups above apply unchanged.
+LOCATION_RESOLVE_TEXT_SQL = None if LOCATION_REQUESTS_FROM_TEXT_SQL is None else f"""
+WITH t AS ({LOCATION_REQUESTS_FROM_TEXT_SQL}),
+o AS (SELECT request_id::VARCHAR || ':' || position AS request_id, request_id AS rid, position, kind,
+             zipcode::BIGINT AS zip, country_code, city_name AS q, lat, lon FROM t),
+{_HITS_CTE[_HITS_CTE.index("zc AS ("):]}
+SELECT o.rid AS request_id, o.position, o.kind,
+       CASE WHEN c.id IS NOT NULL THEN c.latitude WHEN o.kind = 'coord' THEN o.lat END AS latitude,
+       CASE WHEN c.id IS NOT NULL THEN c.longitude WHEN o.kind = 'coord' THEN o.lon END AS longitude,
+       CASE WHEN c.id IS NOT NULL THEN 'cache' WHEN o.kind = 'coord' THEN 'request' ELSE 'none' END AS resolved_by,
+       c.id AS cache_id
+FROM o LEFT JOIN hits h USING (request_id) LEFT JOIN location_cache c ON c.id = h.cid
+"""
