@@ -100,3 +100,12 @@ def test_forecast_throttle_uses_first_entry_time(spark, tmp_path):
     q.awaitTermination()
     got = throttle.read_admitted(spark, str(tmp_path / "out"), "request").collect()
     assert sorted((r.doc_id, r.event_time) for r in got) == [(1, 5000), (3, 8600)]
+
+
+def test_record_only_tracked_locations(spark, tmp_path):
+    land = _land(spark, _docs(), str(tmp_path / "land"))
+    tracked = spark.createDataFrame([("Elsewhere",)], "location_name string")
+    work = str(tmp_path / "w")
+    q = record.stream_record(spark, land, f"{work}/h", f"{work}/q", f"{work}/ck", tracked=tracked)
+    q.awaitTermination()
+    assert {r.location_name for r in archive_scan(spark, f"{work}/h").collect()} == {"Elsewhere"}

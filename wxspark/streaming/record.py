@@ -37,8 +37,13 @@ def landing_stream(spark: SparkSession, path: str, schema: str,
     return reader.parquet(path)
 
 
-def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_path: str) -> None:
-    """Record one micro-batch of landed documents (see module docstring)."""
+def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_path: str,
+                 tracked: DataFrame | None = None) -> None:
+    """Record one micro-batch of landed documents (see module docstring).
+
+    With ``tracked`` (a table of ``location_name`` labels), only documents of
+    those locations are recorded: a stream-static semi-join.
+    """
     spark = batch.sparkSession
     checked = validated(weather_documents(batch)).persist()
     try:
@@ -49,6 +54,8 @@ def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_
             quarantine_path
         )
         accepted = checked.where(F.col("valid")).drop("valid", "reasons")
+        if tracked is not None:
+            accepted = accepted.join(tracked.select("location_name").distinct(), "location_name", "left_semi")
         winners = first_per_key(accepted, ["dt", "location_name"], ["landed_at", "doc_id"])
         bounds = winners.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
                              F.min("dt").alias("dlo"), F.max("dt").alias("dhi")).first()
@@ -73,11 +80,15 @@ def stream_record(
     checkpoint_path: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
+    tracked: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start recording the landing folder into ``history_path`` (month-partitioned Parquet)."""
+    """Start recording the landing folder into ``history_path`` (month-partitioned Parquet).
+
+    ``tracked`` optionally limits recording to a table of location labels.
+    """
     stream = landing_stream(spark, landing_path, schemas.WEATHER_DOCS, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda df, batch_id: record_batch(df, batch_id, history_path, quarantine_path)
+        lambda df, batch_id: record_batch(df, batch_id, history_path, quarantine_path, tracked)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="300 seconds")
     return writer.start()
