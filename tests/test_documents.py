@@ -44,10 +44,16 @@ def test_label_falls_back_to_payload_name_and_ids_are_stable(spark):
 def test_not_an_object_parses_to_nulls(spark):
     rows = [(1, "2024-01-15 00:00:00", "x", "east", "<html>502</html>"),
             (2, "2024-01-15 00:00:00", "x", "east", payload()[:40]),
-            (3, "2024-01-15 00:00:00", "x", "east", payload())]
+            (3, "2024-01-15 00:00:00", "x", "east", payload()),
+            (4, "2024-01-15 00:00:00", "x", "east", payload(dt="soon")),
+            (5, "2024-01-15 00:00:00", "x", "east", "[1, 2]"),
+            (6, "2024-01-15 00:00:00", "x", "east", "")]
     got = {r.doc_id: r for r in documents.weather_documents(docs_df(spark, rows)).collect()}
     assert not got[1].parsed and not got[2].parsed and got[3].parsed
     assert got[1].main is None and got[2].coord is None
+    # An object with a value of the wrong type still parses; only that value is null.
+    assert got[4].parsed and got[4].dt is None and got[4].name == "Testville"
+    assert not got[5].parsed and not got[6].parsed
 
 
 def test_escaped_unicode_is_decoded(spark):

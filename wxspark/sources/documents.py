@@ -28,11 +28,28 @@ def _precip(s: Column) -> Column:
     )
 
 
+_CORRUPT = "_corrupt_payload"
+
+
 def weather_documents(docs: DataFrame) -> DataFrame:
-    """One typed nested row per landed current-weather payload, repeats included."""
-    parsed = is_json_object(F.col("payload"))
-    j = F.from_json(F.col("payload"), schemas.WEATHER_PAYLOAD)
-    staged = spread(docs).select("doc_id", "landed_at", "request", "server", parsed.alias("parsed"), j.alias("_j"))
+    """One typed nested row per landed current-weather payload, repeats included.
+
+    The payload is parsed once. A record the parser flags as corrupt is either
+    not a JSON object or an object with a value of the wrong type; only those
+    rare rows are tokenised again to tell the two apart.
+    """
+    j = F.from_json(
+        F.col("payload"), f"{schemas.WEATHER_PAYLOAD}, {_CORRUPT} string", {"columnNameOfCorruptRecord": _CORRUPT}
+    )
+    staged = spread(docs).select(
+        "doc_id", "landed_at", "request", "server", "payload", F.explode(F.array(j)).alias("_j")
+    )
+    parsed = (
+        F.when(F.col("_j").isNull(), F.lit(False))
+        .when(F.col("_j")[_CORRUPT].isNull(), F.lit(True))
+        .otherwise(is_json_object(F.col("payload")))
+    )
+    staged = staged.select("doc_id", "landed_at", "request", "server", parsed.alias("parsed"), "_j")
 
     def field(name: str) -> Column:
         value = F.col("_j")[name]
