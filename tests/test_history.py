@@ -151,3 +151,12 @@ def test_history_daily_groups_by_local_day(spark):
     assert abs(d.high_f - (290.0 * 1.8 - 459.67)) < 1e-9 and abs(d.low_f - (265.0 * 1.8 - 459.67)) < 1e-9
     assert d.conditions == ["Clear clear sky ", "Rain light rain "]
     assert abs(days["2024-01-14"].precip_in - 0.5) < 1e-9
+
+
+def test_rows_for_keys_by_id_and_by_key(spark):
+    a = obs_row(id="a")
+    obs = obs_df(spark, [a, a, obs_row(id="b", at="2024-01-16 00:00:00")])
+    ids = spark.createDataFrame([("a",), ("a",), ("zz",)], "id string")
+    assert history.rows_for_keys(obs, ids, ["id"]).count() == 2
+    keys = obs.where("id = 'b'").select("dt", "location_name")
+    assert [r.id for r in history.rows_for_keys(obs, keys, ["dt", "location_name"]).collect()] == ["b"]

@@ -89,3 +89,14 @@ def test_change_mark_and_refresh(spark):
     assert sorted(r.email for r in got) == ["A@example.com", "a@example.com"] and got[0].mark.day == 5
     no_deletes = _users(spark, [("c@example.com", t(1), None)])
     assert users.users_change_mark(no_deletes, None).first().max_deleted is None
+
+
+def test_users_backfill_fills_missing_times(spark):
+    # Addresses made up for the test.
+    old = spark.createDataFrame([("x@example.com",), ("y@example.com",)], "email string")
+    now = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    got = users.users_backfill(old, now).collect()
+    assert {r.email for r in got} == {"x@example.com", "y@example.com"}
+    assert all(r.created_at == dt.datetime(2024, 5, 1) and r.deleted_at is None for r in got)
+    current = _users(spark, [("z@example.com", dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc), None)])
+    assert users.users_backfill(current, now).first().created_at == dt.datetime(2023, 1, 1)

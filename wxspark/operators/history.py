@@ -149,6 +149,15 @@ def lookup_by_key(obs: DataFrame, keys: DataFrame) -> DataFrame:
     return obs.join(k, cond, "left_semi").select(*schemas.OBS_COLUMNS)
 
 
+def rows_for_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``table`` whose ``on`` columns match a row of ``keys``: observations by ``id`` or by
+    ``(dt, location_name)``, cache rows by ``id``, manifest rows by ``s3_key``.
+
+    A semi-join against the distinct keys, so each stored row appears once per occurrence.
+    """
+    return table.join(keys.select(*on).distinct(), on, "left_semi")
+
+
 def key_conflicts(obs: DataFrame) -> DataFrame:
     """(dt, location_name) keys held as two or more distinct rows (all 22 columns, nulls equal).
 

@@ -33,3 +33,19 @@ def users_refresh(users: DataFrame, previous_mark: _dt.datetime | None = None) -
     if not state["reload_due"]:
         return rows.limit(0).withColumn("mark", F.lit(None).cast("timestamp"))
     return rows.withColumn("mark", F.lit(state["mark"]).cast("timestamp"))
+
+
+def users_backfill(users: DataFrame, now) -> DataFrame:
+    """Upgrade user rows written before creation and deletion times existed.
+
+    A missing ``created_at`` becomes ``now`` and a missing ``deleted_at`` is
+    null (the user is active); rows that have them are unchanged.
+    """
+    for name in ("created_at", "deleted_at"):
+        if name not in users.columns:
+            users = users.withColumn(name, F.lit(None).cast("timestamp"))
+    return users.select(
+        "email",
+        F.coalesce(F.col("created_at"), F.lit(now).cast("timestamp")).alias("created_at"),
+        F.col("deleted_at").cast("timestamp").alias("deleted_at"),
+    )
