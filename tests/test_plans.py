@@ -59,3 +59,12 @@ def test_accepted_rows_parse_each_payload_once(spark, data_root):
     winners = history.first_per_key(batch, ["dt", "location_name"], ["_rejected", "landed_at", "doc_id"])
     plan = _plan(winners.where("accepted"))
     assert plan.count("from_json(") == 1
+
+
+def test_scale_settings_size_partitions_to_the_input():
+    from wxspark.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 1024**2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16

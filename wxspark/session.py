@@ -28,6 +28,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Sizing settings for a run over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
+
+    Scan splits and post-shuffle partitions aim at ``target_partition_bytes``,
+    so a task's share fits executor memory without spilling much. The initial
+    shuffle partition count starts high enough for the largest stage, and AQE
+    coalesces small ones and splits skewed ones at runtime.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
