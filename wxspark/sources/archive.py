@@ -57,6 +57,23 @@ def _salt(files_per_month: int):
     return F.pmod(F.xxhash64("id", "dt", "location_name"), F.lit(files_per_month))
 
 
+# Aimed-at size of one archive file, and the most files one month is split into.
+TARGET_FILE_BYTES = 512 * 1024**2
+MAX_FILES_PER_MONTH = 10_000
+
+
+def files_per_month_for(df: DataFrame, months: int = 1) -> int:
+    """Files per month so that each holds about ``TARGET_FILE_BYTES``, from the plan's size estimate.
+
+    Without an estimate it falls back to a quarter of the shuffle partitions.
+    """
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    return int(min(MAX_FILES_PER_MONTH, max(1, -(-size // (max(months, 1) * TARGET_FILE_BYTES)))))
+
+
 def write_months(
     df: DataFrame,
     path: str,
@@ -67,13 +84,13 @@ def write_months(
 ) -> None:
     """Write rows (with ``year``/``month``) as month partitions.
 
-    Each month is spread over ``files_per_month`` tasks by a row hash, so one
-    busy month is not one task, and rows are sorted by location and time inside
+    Each month is spread over ``files_per_month`` tasks by a row hash (by
+    default sized from the input so a file holds about 512 MB), so one busy
+    month is not one task, and rows are sorted by location and time inside
     each file so row-group statistics can skip data on those columns.
     """
-    spark = df.sparkSession
     if files_per_month is None:
-        files_per_month = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
+        files_per_month = files_per_month_for(df)
     if "year" not in df.columns:
         df = with_month(df)
     out = (
