@@ -211,26 +211,31 @@ def delete_from_archive(
 ) -> int:
     """Remove every row whose ``id`` is in ``ids`` (all copies); return the number removed.
 
-    Only months that lose rows are rewritten; a month left with no rows is
-    overwritten with an empty month, so it holds no rows afterwards.
+    Per-month counts of the matching rows and of the touched months tell which
+    months lose rows and which lose all of them. Only months that lose rows are
+    rewritten (staged first); a month left with no rows is overwritten with an
+    empty month, so it holds no rows afterwards.
     """
-    archive = read_archive(spark, archive_path)
+    archive = read_archive(spark, archive_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
     keys = ids.select(F.col(ids.columns[0]).cast("string").alias("id")).distinct()
-    hit = archive.join(keys, "id", "left_semi")
-    months = _months_of(hit)
-    if not months:
+    # One row per touched month: bounded by the calendar.
+    removed = {
+        (r["year"], r["month"]): r["count"]
+        for r in archive.join(keys, "id", "left_semi").groupBy(*MONTH_COLUMNS).count().collect()
+    }
+    if not removed:
         return 0
-    touched = archive.where(_month_in(months)).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
-    before = touched.count()
-    remaining = touched.join(keys, "id", "left_anti")
-    write_months(remaining, staging_path, mode="errorifexists")
-    staged = read_archive(spark, staging_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
-    kept_months = set(_months_of(staged))
-    after = staged.count()
-    if kept_months:
+    months = sorted(removed)
+    touched = archive.where(_month_in(months))
+    totals = {(r["year"], r["month"]): r["count"] for r in touched.groupBy(*MONTH_COLUMNS).count().collect()}
+    emptied = [m for m in months if totals[m] == removed[m]]
+    kept = [m for m in months if m not in emptied]
+    if kept:
+        remaining = touched.where(_month_in(kept)).join(keys, "id", "left_anti")
+        write_months(remaining, staging_path, mode="errorifexists")
+        staged = read_archive(spark, staging_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
         write_months(staged, archive_path, mode="overwrite", dynamic=True)
     empty = spark.createDataFrame([], schemas.OBS)
-    for y, m in months:
-        if (y, m) not in kept_months:
-            empty.write.mode("overwrite").parquet(f"{archive_path.rstrip('/')}/year={y}/month={m}")
-    return before - after
+    for y, m in emptied:
+        empty.write.mode("overwrite").parquet(f"{archive_path.rstrip('/')}/year={y}/month={m}")
+    return sum(removed.values())
