@@ -22,9 +22,13 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", list(_pairs()))
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, scale, job, sql):
+    import os
+
     folder = f"{data_root}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     df = job(spark, folder)
     cols, expected = duck_rows(duck_over(folder), sql)
     assert df.columns == cols
