@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Collected timestamps are converted in the process time zone; the tests state them in UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     checkpoints = tempfile.mkdtemp(prefix="wxspark-test-checkpoints-")
     session = (
         SparkSession.builder.master("local[*]")
