@@ -109,3 +109,18 @@ def test_record_only_tracked_locations(spark, tmp_path):
     q = record.stream_record(spark, land, f"{work}/h", f"{work}/q", f"{work}/ck", tracked=tracked)
     q.awaitTermination()
     assert {r.location_name for r in archive_scan(spark, f"{work}/h").collect()} == {"Elsewhere"}
+
+
+def test_throttle_survives_a_restart(spark, tmp_path):
+    dts = [1000, 1300, 4599, 4600, 4700, 8200, 8300, 11801]
+    rows = [(i, f"2024-01-15 00:{i:02d}:00", "k", "east", payload(dt=t)) for i, t in enumerate(dts)]
+    land = str(tmp_path / "land")
+    for i, row in enumerate(rows[:4]):
+        docs_df(spark, [row]).coalesce(1).write.parquet(f"{land}/batch-{i:03d}")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    throttle.stream_throttle(spark, f"{land}/batch-*", out, ck, max_files_per_trigger=1).awaitTermination()
+    for i, row in enumerate(rows[4:], start=4):
+        docs_df(spark, [row]).coalesce(1).write.parquet(f"{land}/batch-{i:03d}")
+    throttle.stream_throttle(spark, f"{land}/batch-*", out, ck, max_files_per_trigger=1).awaitTermination()
+    got = sorted(r.event_time for r in throttle.read_admitted(spark, out, "location").collect())
+    assert got == [1000, 4600, 8200, 11801]
