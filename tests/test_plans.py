@@ -68,3 +68,22 @@ def test_scale_settings_size_partitions_to_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = scale_settings(10 * 1024**2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_checkpoint_folder_without_a_setting(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from wxspark.session import checkpoint_root\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "a = checkpoint_root(s); b = checkpoint_root(s)\n"
+        "assert a == b, (a, b)\n"
+        "assert s.range(3).checkpoint().count() == 3\n"
+        "print('ok')\n"
+    )
+    env = dict(os.environ, SPARK_CONF_DIR=str(tmp_path), PYTHONPATH=os.getcwd())
+    out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]

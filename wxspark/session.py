@@ -51,20 +51,24 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads ``spark.checkpoint.dir``; only when a local session names none (a
-    local run, a test) is a private folder created and registered. A cluster
-    session without one is an error: its executors need shared storage.
+    Reads ``spark.checkpoint.dir`` (or the folder already registered with the
+    context); only when a local session has neither (a local run, a test) is
+    a private folder created and registered. A cluster session without one is
+    an error: its executors need shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    registered = sc._jsc.sc().getCheckpointDir()
+    current = registered.get() if registered.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="wxspark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if current is None:
+        sc.setCheckpointDir(root)
+        if not spark.conf.get("spark.checkpoint.dir", None):
+            # Spark registers a fresh sub-folder of the one given; later calls find that one.
+            root = sc._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
