@@ -18,7 +18,8 @@ RANGE_SQL = (
 OBS_SELECT = ", ".join(schemas.OBS_COLUMNS)
 
 
-def _obs(spark: SparkSession, root: str) -> DataFrame:
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """The observation history of the folder, in UTC."""
     configure(spark)
     return read_table(spark, root, "weather_obs")
 
@@ -26,7 +27,7 @@ def _obs(spark: SparkSession, root: str) -> DataFrame:
 def history_filter(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
                    end_date=d.END_DATE) -> DataFrame:
     """Observations of a location/server/date window, unchanged, repeats included."""
-    return history.history_filter(_obs(spark, root), name, server, start_date, end_date)
+    return history.history_filter(read_history(spark, root), name, server, start_date, end_date)
 
 
 HISTORY_FILTER_SQL = f"SELECT {OBS_SELECT} FROM weather_obs WHERE {RANGE_SQL}"
@@ -35,7 +36,7 @@ HISTORY_FILTER_SQL = f"SELECT {OBS_SELECT} FROM weather_obs WHERE {RANGE_SQL}"
 def history_count(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
                   end_date=d.END_DATE) -> DataFrame:
     """Number of observations in the window."""
-    return history.history_count(_obs(spark, root), name=name, server=server, start_date=start_date,
+    return history.history_count(read_history(spark, root), name=name, server=server, start_date=start_date,
                                  end_date=end_date)
 
 
@@ -44,7 +45,7 @@ HISTORY_COUNT_SQL = f"SELECT count(*) AS total FROM weather_obs WHERE {RANGE_SQL
 
 def history_recent(spark: SparkSession, root: str, as_of=d.AS_OF, name=None, server=None) -> DataFrame:
     """The default seven-day history view ending at ``as_of`` midnight."""
-    return history.history_recent(_obs(spark, root), as_of, name, server)
+    return history.history_recent(read_history(spark, root), as_of, name, server)
 
 
 HISTORY_RECENT_SQL = (
@@ -59,7 +60,7 @@ PAGE_OFFSET, PAGE_LIMIT = 20, 10
 def history_page(spark: SparkSession, root: str, offset=PAGE_OFFSET, limit=PAGE_LIMIT, name=None, server=None,
                  start_date=d.START_DATE, end_date=d.END_DATE) -> DataFrame:
     """One page of the window in time order, with the total count."""
-    return history.history_page(_obs(spark, root), offset, limit, name=name, server=server,
+    return history.history_page(read_history(spark, root), offset, limit, name=name, server=server,
                                 start_date=start_date, end_date=end_date)
 
 
@@ -106,7 +107,7 @@ ARCHIVE_READ_COUNT_SQL = (
 
 def archive_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Keys held as more than one distinct row, such as copies from two collectors."""
-    return history.key_conflicts(_obs(spark, root))
+    return history.key_conflicts(read_history(spark, root))
 
 
 ARCHIVE_KEY_CONFLICTS_SQL = f"""
@@ -121,7 +122,7 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Stored observations matching the (dt, label) of some landed current-weather document."""
     from ..sources.documents import weather_documents
 
-    obs = _obs(spark, root)
+    obs = read_history(spark, root)
     docs = weather_documents(read_table(spark, root, "weather_docs")).where(F.col("parsed"))
     keys = docs.select(F.col("dt"), F.coalesce("request", "name").alias("location_name"))
     return history.lookup_by_key(obs, keys.where(F.col("dt").isNotNull() & F.col("location_name").isNotNull()))
@@ -129,7 +130,7 @@ def lookup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rows from before the collector column, read without it and backfilled with 'N/A'."""
-    obs = _obs(spark, root)
+    obs = read_history(spark, root)
     legacy = obs.where(F.col("server") == "N/A").drop("server")
     current = obs.where(F.col("server") != "N/A")
     return history.schema_backfill(legacy, current)
@@ -140,7 +141,7 @@ SCHEMA_BACKFILL_SQL = f"SELECT {OBS_SELECT} FROM weather_obs"
 
 def location_counts(spark: SparkSession, root: str) -> DataFrame:
     """Observations per location, largest first."""
-    return aggregates.location_counts(_obs(spark, root))
+    return aggregates.location_counts(read_history(spark, root))
 
 
 LOCATION_COUNTS_SQL = (
@@ -151,7 +152,7 @@ LOCATION_COUNTS_SQL = (
 
 def location_total(spark: SparkSession, root: str) -> DataFrame:
     """Exact number of distinct locations."""
-    return aggregates.location_total(_obs(spark, root))
+    return aggregates.location_total(read_history(spark, root))
 
 
 LOCATION_TOTAL_SQL = "SELECT count(DISTINCT location_name) AS total FROM weather_obs"
@@ -159,12 +160,12 @@ LOCATION_TOTAL_SQL = "SELECT count(DISTINCT location_name) AS total FROM weather
 
 def location_total_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct locations (HyperLogLog++, about 1% error)."""
-    return aggregates.location_total_approx(_obs(spark, root))
+    return aggregates.location_total_approx(read_history(spark, root))
 
 
 def frequent_locations(spark: SparkSession, root: str, threshold=aggregates.DEFAULT_FREQUENT_THRESHOLD) -> DataFrame:
     """Locations with more than ``threshold`` observations, by name."""
-    return aggregates.frequent_locations(_obs(spark, root), threshold)
+    return aggregates.frequent_locations(read_history(spark, root), threshold)
 
 
 FREQUENT_LOCATIONS_SQL = (
@@ -175,7 +176,7 @@ FREQUENT_LOCATIONS_SQL = (
 
 def monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Observations per UTC month."""
-    return aggregates.monthly_counts(_obs(spark, root))
+    return aggregates.monthly_counts(read_history(spark, root))
 
 
 MONTHLY_COUNTS_SQL = """
@@ -187,7 +188,7 @@ FROM weather_obs GROUP BY 1, 2 ORDER BY 1, 2
 
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """Chart axis extent of each location's temperature series."""
-    return aggregates.series_extent(_obs(spark, root))
+    return aggregates.series_extent(read_history(spark, root))
 
 
 SERIES_EXTENT_SQL = """
@@ -200,7 +201,7 @@ SELECT location_name, first_time, last_time, lo - 0.1 * abs(lo) AS y_min, hi + 0
 
 def location_page(spark: SparkSession, root: str, offset=0, limit=10) -> DataFrame:
     """One page of per-location counts with the number of distinct locations."""
-    return aggregates.location_page(_obs(spark, root), offset, limit)
+    return aggregates.location_page(read_history(spark, root), offset, limit)
 
 
 LOCATION_PAGE_SQL = """
@@ -223,7 +224,7 @@ WHERE EXISTS (SELECT 1 FROM k WHERE k.dt = o.dt AND k.name = o.location_name)
 
 def history_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily high, low, precipitation and conditions of every location's recorded history."""
-    return aggregates.history_daily(_obs(spark, root))
+    return aggregates.history_daily(read_history(spark, root))
 
 
 HISTORY_DAILY_SQL = """

@@ -10,11 +10,11 @@ from ..sources import documents
 from ..tables import read_table
 from . import defaults as d
 from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, is_object, num, text, whole, int32, ts
-from .history_reports import RANGE_SQL, _obs
+from .history_reports import RANGE_SQL, read_history
 
 
 def _window(spark: SparkSession, root: str, name, server, start_date, end_date) -> DataFrame:
-    return history.history_filter(_obs(spark, root), name, server, start_date, end_date)
+    return history.history_filter(read_history(spark, root), name, server, start_date, end_date)
 
 
 def history_temperature_series(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
@@ -124,7 +124,7 @@ def observation_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def observation_nest(spark: SparkSession, root: str) -> DataFrame:
     """Stored observations rebuilt as current-weather documents."""
-    return observations.observation_nest(_obs(spark, root))
+    return observations.observation_nest(read_history(spark, root))
 
 
 WEATHER_DOCS_FLAT_SQL = f"WITH {FLAT_CTE} SELECT doc_id, id, dt, created_at, location_name, latitude, longitude, " \
