@@ -66,8 +66,8 @@ def test_refresh_touches_only_changed_months(spark, work):
     report = arch.merge_into_archive(
         spark, f"{work}/a", obs_df(spark, [jan, obs_row(at="2024-01-11 00:00:00", id="k")]), f"{work}/s2"
     )
-    got = {(r.year, r.month): (r.row_count, r.rewritten, r.bytes > 0) for r in report.collect()}
-    assert got == {(2024, 1): (2, True, True), (2024, 2): (1, False, True)}
+    got = {(r.year, r.month): (r.row_count, r.rewritten, r.bytes > 0, r.files >= 1) for r in report.collect()}
+    assert got == {(2024, 1): (2, True, True, True), (2024, 2): (1, False, True, True)}
     assert sorted(os.listdir(feb_dir)) == before
 
 

@@ -121,15 +121,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def month_bytes(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
-    """Stored bytes of each listed month folder (file-system metadata only)."""
+def month_sizes(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
+    """(data files, stored bytes) of each listed month folder (file-system metadata only)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sizes = {}
     for y, m in months:
         hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/year={y}/month={m}")
         fs = hpath.getFileSystem(conf)
-        sizes[(y, m)] = int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+        if not fs.exists(hpath):
+            sizes[(y, m)] = (0, 0)
+            continue
+        files = [f for f in fs.listStatus(hpath) if f.isFile() and not f.getPath().getName().startswith((".", "_"))]
+        sizes[(y, m)] = (len(files), int(fs.getContentSummary(hpath).getLength()))
     return sizes
 
 
@@ -172,7 +176,7 @@ def merge_into_archive(
     not hold yet is written straight in; a stored month is merged into a
     staging folder first, and copied over the archive only when its merged
     count differs from its stored count. Returns one row per month now in the
-    archive: ``year, month, row_count, bytes, rewritten``.
+    archive: ``year, month, row_count, files, bytes, rewritten``.
     """
     new = with_month(rows.select(*schemas.OBS_COLUMNS))
     months = _months_of(new)
@@ -194,15 +198,15 @@ def merge_into_archive(
         if grown:
             write_months(staged.where(_month_in(grown)), archive_path, mode="overwrite", dynamic=True)
         changed += grown
+    report_ddl = "year int, month int, row_count bigint, files int, bytes bigint, rewritten boolean"
     if not stored and not months:
-        return spark.createDataFrame([], "year int, month int, row_count bigint, bytes bigint, rewritten boolean")
+        return spark.createDataFrame([], report_ddl)
     counts = read_archive(spark, archive_path).groupBy(*MONTH_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
     all_months = sorted((r["year"], r["month"], r["row_count"]) for r in counts.collect())
-    sizes = month_bytes(spark, archive_path, [(y, m) for y, m, _ in all_months])
+    sizes = month_sizes(spark, archive_path, [(y, m) for y, m, _ in all_months])
     changed_set = set(changed)
     return spark.createDataFrame(
-        [(y, m, n, sizes[(y, m)], (y, m) in changed_set) for y, m, n in all_months],
-        "year int, month int, row_count bigint, bytes bigint, rewritten boolean",
+        [(y, m, n, *sizes[(y, m)], (y, m) in changed_set) for y, m, n in all_months], report_ddl
     )
 
 
