@@ -160,3 +160,10 @@ def test_rows_for_keys_by_id_and_by_key(spark):
     assert history.rows_for_keys(obs, ids, ["id"]).count() == 2
     keys = obs.where("id = 'b'").select("dt", "location_name")
     assert [r.id for r in history.rows_for_keys(obs, keys, ["dt", "location_name"]).collect()] == ["b"]
+
+
+def test_header_rounds_a_tie_half_up(spark):
+    # 274.4 K - 273.15 is exactly 1.25 in binary floating point.
+    obs = obs_df(spark, [obs_row(temperature=274.4)])
+    title = [r.title for r in series.series_headers(obs).collect() if r.position == 0][0]
+    assert title == "Temperature Forecast 34.2 F / 1.3 C"

@@ -60,7 +60,8 @@ SERIES_HEADERS_SQL = f"""
 WITH f AS (SELECT * FROM weather_obs WHERE {RANGE_SQL}),
 t AS (SELECT location_name, arg_min(temperature, (created_at, id)) AS k FROM f GROUP BY location_name)
 SELECT location_name, 0 AS position,
-       'Temperature Forecast ' || printf('%.1f', k * 1.8 - 459.67) || ' F / ' || printf('%.1f', k - 273.15) || ' C'
+       'Temperature Forecast ' || printf('%.1f', round(k * 1.8 - 459.67, 1)) || ' F / '
+         || printf('%.1f', round(k - 273.15, 1)) || ' C'
          AS title, 'F' AS unit FROM t
 UNION ALL
 SELECT location_name, 1, 'Precipitation Forecast', 'in' FROM t
@@ -189,8 +190,8 @@ days AS (
   FROM entries GROUP BY ALL)
 SELECT doc_id, request, date, strftime(date, '%a') AS weekday, hi * 1.8 - 459.67 AS high_f, lo * 1.8 - 459.67 AS low_f,
        rain / 25.4 AS rain_in, snow / 25.4 AS snow_in,
-       CASE WHEN rain > 0 THEN 'R ' || printf('%.1f', rain / 25.4) || '"' ELSE '' END AS rain_label,
-       CASE WHEN snow > 0 THEN 'S ' || printf('%.1f', snow / 25.4) || '"' ELSE '' END AS snow_label, icons
+       CASE WHEN rain > 0 THEN 'R ' || printf('%.1f', round(rain / 25.4, 1)) || '"' ELSE '' END AS rain_label,
+       CASE WHEN snow > 0 THEN 'S ' || printf('%.1f', round(snow / 25.4, 1)) || '"' ELSE '' END AS snow_label, icons
 FROM days
 """
 
