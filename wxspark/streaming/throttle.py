@@ -57,10 +57,14 @@ def weather_events(docs: DataFrame) -> DataFrame:
     """Throttle input from current-weather documents: location is the request label, else the
     payload name (a missing one is a key of its own); rows whose payload does not parse or has
     no dt are dropped."""
-    # A payload that is not a JSON object parses to a null dt and is dropped below.
-    j = F.from_json("payload", "dt bigint, name string")
-    return docs.select(
-        "doc_id", "landed_at", F.coalesce("request", j["name"]).alias("location"), j["dt"].alias("event_time")
+    # A payload that is not a JSON object parses to a null dt and is dropped below. The one-element
+    # explode keeps the parse one expression, so dt and name come from a single parse.
+    parsed = docs.select(
+        "doc_id", "landed_at", "request", F.explode(F.array(F.from_json("payload", "dt bigint, name string"))).alias("_j")
+    )
+    return parsed.select(
+        "doc_id", "landed_at", F.coalesce("request", F.col("_j")["name"]).alias("location"),
+        F.col("_j")["dt"].alias("event_time"),
     ).where(F.col("event_time").isNotNull())
 
 
