@@ -47,7 +47,9 @@ def test_record_is_independent_of_batches(spark, tmp_path):
     keys = [(r[1], r[3]) for r in one]
     assert len(keys) == len(set(keys)) == 9
     assert (1705320000 - 86400 * 30, "10001") in keys
-    quarantine = {r.doc_id: r.reasons for r in spark.read.parquet(str(tmp_path / "many" / "q")).collect()}
+    quarantined = spark.read.parquet(str(tmp_path / "many" / "q")).collect()
+    assert {r.doc_id: r.payload for r in quarantined}[201] == "<html>"
+    quarantine = {r.doc_id: r.reasons for r in quarantined}
     assert quarantine == {
         201: ["payload"],
         202: ["humidity", "pressure", "temperature", "temperature_maximum", "temperature_minimum"],

@@ -1,7 +1,7 @@
 """Continuous recording of landed current-weather documents into the history.
 
 Each micro-batch is parsed, flattened and validated; rejected documents go to a
-quarantine table with their reasons, and accepted ones are inserted when their
+quarantine table (doc_id, landed_at, request, server, payload, reasons), and accepted ones are inserted when their
 (dt, location_name) is not yet in the history. Within a batch the earliest
 ``landed_at`` (then the smallest ``doc_id``) wins a key. There is no watermark,
 so a late row of any age is recorded if its key is new.
@@ -47,8 +47,15 @@ def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_
     spark = batch.sparkSession
     checked = validated(weather_documents(batch)).persist()
     try:
-        rejected = checked.where(~F.col("valid")).select(
-            "doc_id", "landed_at", "reasons", F.lit(batch_id).cast("bigint").alias("batch_id")
+        # The rejected documents themselves, with their reasons; a re-delivered copy is kept once.
+        payloads = batch.select("doc_id", "request", "server", "payload").dropDuplicates(["doc_id"])
+        rejected = (
+            checked.where(~F.col("valid"))
+            .select("doc_id", "landed_at", "reasons")
+            .dropDuplicates(["doc_id"])
+            .join(payloads, "doc_id", "left")
+            .select("doc_id", "landed_at", "request", "server", "payload", "reasons",
+                    F.lit(batch_id).cast("bigint").alias("batch_id"))
         )
         rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             quarantine_path
