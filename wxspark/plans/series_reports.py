@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import history, observations, reports, series
-from ..session import configure
+from ..session import configure, run_folder
 from ..sources import documents
 from ..tables import read_table
 from . import defaults as d
@@ -118,9 +119,22 @@ def observation_flatten(spark: SparkSession, root: str) -> DataFrame:
     return observations.observation_flatten(_documents(spark, root))
 
 
-def observation_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Validity and rejection reasons of every landed document."""
-    return observations.observation_validate(_documents(spark, root))
+def observation_validate(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Validity and rejection reasons of every landed document.
+
+    The rejected documents (doc_id, landed_at, request, server, payload and
+    reasons) are also written to ``quarantine_path`` (a new folder by default).
+    """
+    docs = read_table(configure(spark), root, "weather_docs")
+    checked = observations.observation_validate(documents.weather_documents(docs))
+    # One row per rejected document: re-delivered copies are exact, so one copy stands for all.
+    rejected = (
+        checked.where(~F.col("valid")).select("doc_id", "reasons").dropDuplicates(["doc_id"])
+        .join(documents.distinct_documents(docs).select("doc_id", "landed_at", "request", "server", "payload"),
+              "doc_id")
+    )
+    rejected.write.mode("errorifexists").parquet(quarantine_path or run_folder(spark, "quarantine"))
+    return checked
 
 
 def observation_nest(spark: SparkSession, root: str) -> DataFrame:
