@@ -187,12 +187,19 @@ def location_cache_misses(spark: SparkSession, root: str) -> DataFrame:
     return loc.location_cache_misses(_t(spark, root, "location_requests"), _t(spark, root, "location_cache"))
 
 
-def location_cache_fill(spark: SparkSession, root: str, as_of=d.CACHE_FILL_AS_OF) -> DataFrame:
-    """New cache rows for missed locations from their geocoder replies."""
-    return loc.location_cache_fill(
+def location_cache_fill(spark: SparkSession, root: str, as_of=d.CACHE_FILL_AS_OF,
+                        cache_path: str | None = None) -> DataFrame:
+    """New cache rows for missed locations from their geocoder replies.
+
+    The rows are appended to ``cache_path`` (a new folder by default); their ids
+    derive from the location and ``as_of``, so the returned rows are the ones written.
+    """
+    rows = loc.location_cache_fill(
         _t(spark, root, "location_requests"), _t(spark, root, "location_cache"),
         _t(spark, root, "geocoder_responses"), as_of,
     )
+    rows.write.mode("append").parquet(cache_path or run_folder(spark, "location-cache"))
+    return rows
 
 
 # Each request's lookup: the matched cache id per request of kind zip, city or coord.
