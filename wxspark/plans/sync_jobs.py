@@ -117,11 +117,16 @@ def _plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-key sync action after both reconciliations; the final manifest is written too."""
-    plan = _plan(spark, root)
+    """Per-key sync action after both reconciliations.
+
+    Writes the plan to ``<out>/plan`` and the upserted manifest (final triples
+    and flags) to ``<out>/manifest``; returns the plan.
+    """
     out = out or run_folder(spark, "sync-plan")
-    plan.write.mode("overwrite").parquet(out)
-    return spark.read.schema(schemas.MANIFEST_DDL + ", action string").parquet(out)
+    _plan(spark, root).write.mode("overwrite").parquet(f"{out}/plan")
+    plan = spark.read.schema(schemas.MANIFEST_DDL + ", action string").parquet(f"{out}/plan")
+    plan.select(*schemas.MANIFEST_COLUMNS).write.mode("overwrite").parquet(f"{out}/manifest")
+    return plan
 
 
 SYNC_PLAN_SQL = f"""
