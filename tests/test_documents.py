@@ -148,3 +148,15 @@ def test_empty_and_broken_forecasts_give_no_entries(spark):
             (2, dt.datetime(2024, 1, 1), "a", '{"list": [{"dt": 1'),
             (3, dt.datetime(2024, 1, 1), "a", "<html></html>")]
     assert documents.forecast_entries(spark.createDataFrame(rows, schemas.FORECAST_DOCS)).count() == 0
+
+
+def test_validation_job_quarantines_rejected_documents(spark, data_root, tmp_path):
+    from wxspark.plans import series_reports
+
+    q = str(tmp_path / "quarantine")
+    checked = series_reports.observation_validate(spark, f"{data_root}/sf0.001", quarantine_path=q)
+    rejected = {r.doc_id for r in checked.where("NOT valid").collect()}
+    quarantined = spark.read.parquet(q).collect()
+    assert {r.doc_id for r in quarantined} == rejected
+    assert len(quarantined) == len(rejected)
+    assert all(r.payload is not None and r.reasons for r in quarantined)
