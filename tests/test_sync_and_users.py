@@ -100,3 +100,21 @@ def test_users_backfill_fills_missing_times(spark):
     assert all(r.created_at == dt.datetime(2024, 5, 1) and r.deleted_at is None for r in got)
     current = _users(spark, [("z@example.com", dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc), None)])
     assert users.users_backfill(current, now).first().created_at == dt.datetime(2023, 1, 1)
+
+
+def test_sync_job_writes_the_upserted_manifest(spark, data_root, tmp_path):
+    from wxspark.plans import sync_jobs
+
+    out = str(tmp_path / "sync")
+    plan = sync_jobs.sync_plan(spark, f"{data_root}/sf0.001", out=out)
+    manifest = spark.read.parquet(f"{out}/manifest")
+    assert manifest.columns == schemas.MANIFEST_COLUMNS
+    assert sorted(tuple(r) for r in manifest.collect()) == sorted(tuple(r)[:6] for r in plan.collect())
+
+
+def test_cache_fill_job_appends_what_it_returns(spark, data_root, tmp_path):
+    from wxspark.plans import location_jobs
+
+    path = str(tmp_path / "cache")
+    rows = location_jobs.location_cache_fill(spark, f"{data_root}/sf0.001", cache_path=path)
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == sorted(tuple(r) for r in rows.collect())
