@@ -9,11 +9,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .arrays import texts
 from .tables import saved
@@ -66,6 +68,15 @@ def best_two_fit(lengths: list[int], size: int) -> Iterator[list[int]]:
         yield own
 
 
+@cache
+def worker_chunks(tokenizer: str) -> ChunkIds:
+    """The tokenizer of a file, with the chunks it remembers, for all tasks of a Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoder = Tokenizer.from_file(tokenizer)
+    encoder.encode_special_tokens = True
+    return ChunkIds(lambda text: encoder.encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str | None = None, size: int = 2048, end: int = 0, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True
 ) -> DataFrame:
@@ -82,12 +93,7 @@ def token_pieces(
     names = ["id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_file(tokenizer)
-        encoder.encode_special_tokens = True
-        chunks = ChunkIds(lambda text: encoder.encode(text, add_special_tokens=False).ids)
+        chunks = worker_chunks(tokenizer)
         for batch in batches:
             rows, numbers, starts, lengths, sums, kept = [], [], [], [], [], []
             for i, text in enumerate(texts(batch.column("text"))):

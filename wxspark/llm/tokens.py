@@ -15,7 +15,7 @@ import numpy as np
 #: White space that the pattern doesn't simply cut at, and the mark that chunks are cut by.
 ODD = re.compile(r"[^\S \n]|\s\s|\0")
 #: Chunks remembered by one Python worker, and their longest length.
-REMEMBERED, LONGEST = 800_000, 64
+REMEMBERED, LONGEST = 1_500_000, 64
 
 
 class ChunkIds(dict):
