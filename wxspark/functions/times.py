@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_EPOCH_SECONDS = 9_000_000_000_000
+
 
 def as_date(value) -> _dt.date | None:
     """Parameter helper: accept a date, a datetime or ``YYYY-MM-DD`` text."""
@@ -31,8 +33,8 @@ def first_of_month(value) -> _dt.date:
 
 
 def from_epoch(seconds: Column) -> Column:
-    """Instant from epoch seconds (null stays null)."""
-    return F.timestamp_seconds(seconds)
+    """Instant from epoch seconds; null for a null, and for seconds that no microsecond timestamp can hold."""
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def epoch_seconds(ts: Column) -> Column:

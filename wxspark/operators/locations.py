@@ -95,7 +95,7 @@ def location_requests_from_text(spark: SparkSession, requests: DataFrame) -> Dat
     )
     item = F.col("item")
     is_zip = item.rlike(_ZIP_ITEM)
-    digits = F.regexp_extract(item, _ZIP_ITEM, 1)
+    digits = F.regexp_replace(F.regexp_extract(item, _ZIP_ITEM, 1), "^0+(?=[0-9])", "")
     zip_value = F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
     zip_ok = zip_value.isNotNull() & (zip_value <= INT_MAX)
     code = F.regexp_extract(item, _ZIP_ITEM, 3)

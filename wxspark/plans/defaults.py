@@ -1,8 +1,5 @@
 """Default parameters of the scheduled reports."""
 
-# History window of the default reports (the end date counts only its midnight).
-START_DATE = "2024-01-15"
-END_DATE = "2024-02-15"
 # Reporting date: the archive holds the months before this date's month.
 AS_OF = "2024-03-15"
 # Tiered reads start here: before AS_OF's month, so they read the archive.

@@ -12,9 +12,6 @@ from ..sources.archive import archive_scan as scan
 from ..tables import read_table, table_path
 from . import defaults as d
 
-RANGE_SQL = (
-    "created_at >= TIMESTAMPTZ '2024-01-15 00:00:00+00' AND created_at <= TIMESTAMPTZ '2024-02-15 00:00:00+00'"
-)
 OBS_SELECT = ", ".join(schemas.OBS_COLUMNS)
 
 
@@ -24,23 +21,23 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_obs")
 
 
-def history_filter(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
-                   end_date=d.END_DATE) -> DataFrame:
+def history_filter(spark: SparkSession, root: str, name=None, server=None, start_date=None,
+                   end_date=None) -> DataFrame:
     """Observations of a location/server/date window, unchanged, repeats included."""
     return history.history_filter(read_history(spark, root), name, server, start_date, end_date)
 
 
-HISTORY_FILTER_SQL = f"SELECT {OBS_SELECT} FROM weather_obs WHERE {RANGE_SQL}"
+HISTORY_FILTER_SQL = f"SELECT {OBS_SELECT} FROM weather_obs"
 
 
-def history_count(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
-                  end_date=d.END_DATE) -> DataFrame:
+def history_count(spark: SparkSession, root: str, name=None, server=None, start_date=None,
+                  end_date=None) -> DataFrame:
     """Number of observations in the window."""
     return history.history_count(read_history(spark, root), name=name, server=server, start_date=start_date,
                                  end_date=end_date)
 
 
-HISTORY_COUNT_SQL = f"SELECT count(*) AS total FROM weather_obs WHERE {RANGE_SQL}"
+HISTORY_COUNT_SQL = f"SELECT count(*) AS total FROM weather_obs"
 
 
 def history_recent(spark: SparkSession, root: str, as_of=d.AS_OF, name=None, server=None) -> DataFrame:
@@ -54,28 +51,26 @@ HISTORY_RECENT_SQL = (
 )
 
 
-PAGE_OFFSET, PAGE_LIMIT = 20, 10
+PAGE_LIMIT = 10
 
 
-def history_page(spark: SparkSession, root: str, offset=PAGE_OFFSET, limit=PAGE_LIMIT, name=None, server=None,
-                 start_date=d.START_DATE, end_date=d.END_DATE) -> DataFrame:
+def history_page(spark: SparkSession, root: str, offset=0, limit=PAGE_LIMIT, name=None, server=None,
+                 start_date=None, end_date=None) -> DataFrame:
     """One page of the window in time order, with the total count."""
     return history.history_page(read_history(spark, root), offset, limit, name=name, server=server,
                                 start_date=start_date, end_date=end_date)
 
 
 HISTORY_PAGE_SQL = f"""
-WITH f AS (SELECT * FROM weather_obs WHERE {RANGE_SQL}),
+WITH f AS (SELECT * FROM weather_obs),
 p AS (SELECT row_number() OVER (ORDER BY created_at, id) - 1 AS position, * FROM f)
-SELECT position, {OBS_SELECT}, 20::BIGINT AS "offset", 10::BIGINT AS "limit", (SELECT count(*) FROM f) AS total
-FROM p WHERE position >= 20 AND position < 30
+SELECT position, {OBS_SELECT}, 0::BIGINT AS "offset", 10::BIGINT AS "limit", (SELECT count(*) FROM f) AS total
+FROM p WHERE position < 10
 """
 
-ARCHIVE_OFFSET = 100
 
-
-def archive_page(spark: SparkSession, root: str, offset=ARCHIVE_OFFSET, limit=None, name=None, server=None,
-                 start_date=d.START_DATE, end_date=d.END_DATE) -> DataFrame:
+def archive_page(spark: SparkSession, root: str, offset=0, limit=None, name=None, server=None,
+                 start_date=None, end_date=None) -> DataFrame:
     """Archive rows of the window in global time order from ``offset`` on (no default limit)."""
     configure(spark)
     archive = scan(spark, table_path(root, "weather_obs"))
@@ -85,14 +80,12 @@ def archive_page(spark: SparkSession, root: str, offset=ARCHIVE_OFFSET, limit=No
 
 ARCHIVE_PAGE_SQL = f"""
 SELECT * FROM (SELECT row_number() OVER (ORDER BY created_at, id) - 1 AS position, {OBS_SELECT}
-               FROM weather_obs WHERE {RANGE_SQL}) WHERE position >= 100
+               FROM weather_obs)
 """
 
-READ_COUNT_LIMIT = 1000
-
 
-def archive_read_count(spark: SparkSession, root: str, offset=ARCHIVE_OFFSET, limit=READ_COUNT_LIMIT, name=None,
-                       server=None, start_date=d.START_DATE, end_date=d.END_DATE) -> DataFrame:
+def archive_read_count(spark: SparkSession, root: str, offset=0, limit=None, name=None,
+                       server=None, start_date=None, end_date=None) -> DataFrame:
     """Rows the archive read command reports for the window after offset and limit."""
     configure(spark)
     archive = scan(spark, table_path(root, "weather_obs"))
@@ -101,7 +94,7 @@ def archive_read_count(spark: SparkSession, root: str, offset=ARCHIVE_OFFSET, li
 
 
 ARCHIVE_READ_COUNT_SQL = (
-    f"SELECT least(greatest(count(*) - 100, 0), 1000)::BIGINT AS row_count FROM weather_obs WHERE {RANGE_SQL}"
+    "SELECT count(*) AS row_count FROM weather_obs"
 )
 
 

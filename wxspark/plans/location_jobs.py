@@ -40,7 +40,7 @@ WITH items AS (
          unnest(string_split(search, ';')) AS item
   FROM location_requests WHERE search IS NOT NULL),
 p AS (
-  SELECT *, regexp_matches(item, '{_ZIP_RE}') AS is_zip, regexp_extract(item, '{_ZIP_RE}', 1) AS digits,
+  SELECT *, regexp_matches(item, '{_ZIP_RE}') AS is_zip, regexp_replace(regexp_extract(item, '{_ZIP_RE}', 1), '^0+([0-9])', '\\1') AS digits,
          regexp_extract(item, '{_ZIP_RE}', 3) AS code, string_split(item, ',') AS fields
   FROM items),
 q AS (

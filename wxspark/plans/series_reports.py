@@ -9,23 +9,22 @@ from ..operators import history, observations, reports, series
 from ..session import configure, run_folder
 from ..sources import documents
 from ..tables import read_table
-from . import defaults as d
 from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, is_object, num, text, whole, int32, ts
-from .history_reports import RANGE_SQL, read_history
+from .history_reports import read_history
 
 
 def _window(spark: SparkSession, root: str, name, server, start_date, end_date) -> DataFrame:
     return history.history_filter(read_history(spark, root), name, server, start_date, end_date)
 
 
-def history_temperature_series(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
-                               end_date=d.END_DATE) -> DataFrame:
+def history_temperature_series(spark: SparkSession, root: str, name=None, server=None, start_date=None,
+                               end_date=None) -> DataFrame:
     """Fahrenheit series of the window, each location at its last row's offset."""
     return series.history_temperature_series(_window(spark, root, name, server, start_date, end_date))
 
 
 _LAST_OFFSET = f"""
-WITH f AS (SELECT * FROM weather_obs WHERE {RANGE_SQL}),
+WITH f AS (SELECT * FROM weather_obs),
 o AS (SELECT location_name, arg_max(timezone, (created_at, id)) AS utc_offset FROM f GROUP BY location_name)
 """
 
@@ -37,8 +36,8 @@ FROM f JOIN o USING (location_name)
 """
 
 
-def history_precip_series(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
-                          end_date=d.END_DATE) -> DataFrame:
+def history_precip_series(spark: SparkSession, root: str, name=None, server=None, start_date=None,
+                          end_date=None) -> DataFrame:
     """One-hour precipitation series of the window in inches."""
     return series.history_precip_series(_window(spark, root, name, server, start_date, end_date))
 
@@ -51,14 +50,14 @@ FROM f JOIN o USING (location_name)
 """
 
 
-def series_headers(spark: SparkSession, root: str, name=None, server=None, start_date=d.START_DATE,
-                   end_date=d.END_DATE) -> DataFrame:
+def series_headers(spark: SparkSession, root: str, name=None, server=None, start_date=None,
+                   end_date=None) -> DataFrame:
     """Temperature and precipitation chart titles per location."""
     return series.series_headers(_window(spark, root, name, server, start_date, end_date))
 
 
 SERIES_HEADERS_SQL = f"""
-WITH f AS (SELECT * FROM weather_obs WHERE {RANGE_SQL}),
+WITH f AS (SELECT * FROM weather_obs),
 t AS (SELECT location_name, arg_min(temperature, (created_at, id)) AS k FROM f GROUP BY location_name)
 SELECT location_name, 0 AS position,
        'Temperature Forecast ' || printf('%.1f', round(k * 1.8 - 459.67, 1)) || ' F / '

@@ -111,7 +111,8 @@ def archive_write(df: DataFrame, path: str, files_per_month: int | None = None)
     Every source row is kept. Empty input writes no partition.
     """
     write_months(df, path, mode="errorifexists", files_per_month=files_per_month)
-    return read_archive(df.sparkSession, path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
+    # The partition columns are stated: an empty archive has no folder to infer them from.
+    return df.sparkSession.read.schema(f"{schemas.OBS_DDL}, year int, month int").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -148,7 +149,7 @@ def _month_in(months: list[tuple[int, int]]):
 
 
 def stored_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    """Months that have a ``year=Y/month=M`` folder in the archive (file-system listing only)."""
+    """Months that have a data file in their ``year=Y/month=M`` folder (file-system listing only)."""
     if not path_exists(spark, path):
         return set()
     jvm = spark.sparkContext._jvm
@@ -161,7 +162,9 @@ def stored_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
             continue
         for mdir in fs.listStatus(ydir.getPath()):
             mname = mdir.getPath().getName()
-            if mdir.isDirectory() and mname.startswith("month="):
+            if not (mdir.isDirectory() and mname.startswith("month=")):
+                continue
+            if any(not f.getPath().getName().startswith((".", "_")) for f in fs.listStatus(mdir.getPath())):
                 months.add((int(yname[5:]), int(mname[6:])))
     return months
 
@@ -173,10 +176,10 @@ def merge_into_archive(
 
     A touched month becomes the union of its stored rows and the new ones, rows
     equal in all 22 columns kept once (nulls equal). A month the archive does
-    not hold yet is written straight in; a stored month is merged into a
-    staging folder first, and copied over the archive only when its merged
-    count differs from its stored count. Returns one row per month now in the
-    archive: ``year, month, row_count, files, bytes, rewritten``.
+    not hold yet is written straight in. A stored month is rewritten, through a
+    staging folder, only when a row is new to it or stored more than once; one
+    aggregate over both tables finds those months. Returns one row per month now
+    in the archive: ``year, month, row_count, files, bytes, rewritten``.
     """
     new = with_month(rows.select(*schemas.OBS_COLUMNS))
     months = _months_of(new)
@@ -189,15 +192,13 @@ def merge_into_archive(
     if touched:
         old = read_archive(spark, archive_path).where(_month_in(touched))
         old = old.select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
-        stored_counts = {(r["year"], r["month"]): r["count"] for r in old.groupBy(*MONTH_COLUMNS).count().collect()}
-        merged = old.unionByName(new.where(_month_in(touched))).distinct()
-        write_months(merged, staging_path, mode="errorifexists")
-        staged = read_archive(spark, staging_path)
-        merged_counts = {(r["year"], r["month"]): r["count"] for r in staged.groupBy(*MONTH_COLUMNS).count().collect()}
-        grown = [k for k, n in merged_counts.items() if stored_counts.get(k) != n]
-        if grown:
-            write_months(staged.where(_month_in(grown)), archive_path, mode="overwrite", dynamic=True)
-        changed += grown
+        both = old.withColumn("_stored", F.lit(1)).unionByName(new.where(_month_in(touched)).withColumn("_stored", F.lit(0)))
+        copies = both.groupBy(*schemas.OBS_COLUMNS, *MONTH_COLUMNS).agg(F.sum("_stored").alias("_copies"))
+        altered = _months_of(copies.where("_copies != 1"))
+        if altered:
+            write_months(copies.where(_month_in(altered)).drop("_copies"), staging_path, mode="errorifexists")
+            write_months(read_archive(spark, staging_path), archive_path, mode="overwrite", dynamic=True)
+        changed += altered
     report_ddl = "year int, month int, row_count bigint, files int, bytes bigint, rewritten boolean"
     if not stored and not months:
         return spark.createDataFrame([], report_ddl)
@@ -210,6 +211,17 @@ def merge_into_archive(
     )
 
 
+def merge_archives(spark: SparkSession, target_path: str, source_path: str, staging_path: str) -> DataFrame:
+    """Merge the archive at ``source_path`` into the one at ``target_path``, as :func:`merge_into_archive` does.
+
+    Both must exist.
+    """
+    for path in (target_path, source_path):
+        if not path_exists(spark, path):
+            raise FileNotFoundError(f"no archive at {path}")
+    return merge_into_archive(spark, target_path, archive_scan(spark, source_path), staging_path)
+
+
 def delete_from_archive(
     spark: SparkSession, archive_path: str, ids: DataFrame, staging_path: str
 ) -> int:
@@ -217,8 +229,8 @@ def delete_from_archive(
 
     Per-month counts of the matching rows and of the touched months tell which
     months lose rows and which lose all of them. Only months that lose rows are
-    rewritten (staged first); a month left with no rows is overwritten with an
-    empty month, so it holds no rows afterwards.
+    rewritten (staged first). A month left with no rows keeps no data file, and
+    no longer counts as stored.
     """
     archive = read_archive(spark, archive_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
     keys = ids.select(F.col(ids.columns[0]).cast("string").alias("id")).distinct()
@@ -239,7 +251,9 @@ def delete_from_archive(
         write_months(remaining, staging_path, mode="errorifexists")
         staged = read_archive(spark, staging_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
         write_months(staged, archive_path, mode="overwrite", dynamic=True)
-    empty = spark.createDataFrame([], schemas.OBS)
+    # Without rows, a partitioned write leaves no file behind.
+    empty = spark.createDataFrame([], schemas.OBS).withColumn("part", F.lit(0))
     for y, m in emptied:
-        empty.write.mode("overwrite").parquet(f"{archive_path.rstrip('/')}/year={y}/month={m}")
+        folder = f"{archive_path.rstrip('/')}/year={y}/month={m}"
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(folder)
     return sum(removed.values())

@@ -64,14 +64,14 @@ def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_
         if tracked is not None:
             accepted = accepted.join(tracked.select("location_name").distinct(), "location_name", "left_semi")
         winners = first_per_key(accepted, ["dt", "location_name"], ["landed_at", "doc_id"])
-        bounds = winners.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
+        month = F.year("created_at") * 100 + F.month("created_at")
+        bounds = winners.agg(F.min(month).alias("lo"), F.max(month).alias("hi"),
                              F.min("dt").alias("dlo"), F.max("dt").alias("dhi")).first()
-        if bounds["lo"] is None:
-            return
         new = winners.select(*schemas.OBS_COLUMNS)
         if path_exists(spark, history_path):
-            lo, hi = bounds["lo"], bounds["hi"]
-            existing = month_filter(read_archive(spark, history_path), lo.year * 100 + lo.month, hi.year * 100 + hi.month)
+            if bounds["lo"] is None:
+                return
+            existing = month_filter(read_archive(spark, history_path), bounds["lo"], bounds["hi"])
             existing = existing.where(F.col("dt").between(bounds["dlo"], bounds["dhi"])).select("dt", "location_name")
             new = new.join(existing, ["dt", "location_name"], "left_anti")
         write_months(new, history_path, mode="append")
