@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER_CODES, Spans, mix, texts, words
-from .tables import components, keep_rows, row_key, saved
-from .tiles import SLOT, tiled
+from .tables import components, discard, keep_rows, row_key, saved
+from .tiles import tiled
 
 BITS = 512
+#: Texts in one slot of a large group, about; a tile holds two.
+SLOT = 4_000
 #: Sizes of the sets in one band of part keys differ by less than this factor.
 BAND = 1.5
 
@@ -115,12 +117,19 @@ def near_copy_groups(
             yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n", "node", "keys"])
 
     kind = keyed.schema["id"].dataType.simpleString()
-    sets = saved(keyed.mapInArrow(describe, f"row long, id {kind}, n long, node long, keys array<long>"), "sets")
-    different = saved(sets.where("n > 0").select("node", "row", "n", "keys").dropDuplicates(["node"]), "different")
-    parts = different.select("node", F.explode("keys").alias("key"))
-    shared = parts.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").drop("top")
-    groups = components(parts.join(shared, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    members = different.drop("keys").join(groups.withColumnRenamed("component", "group"), "node")
+    with_keys = saved(keyed.mapInArrow(describe, f"row long, id {kind}, n long, node long, keys array<long>"), "keys")
+    sets = saved(with_keys.drop("keys"), "sets")
+    different = saved(sets.where("n > 0").groupBy("node").agg(F.min(F.struct("row", "n")).alias("x")).select("node", "x.*"), "different")
+    # Each different set once: a key that occurs twice then links two of them.
+    parts = with_keys.join(different.select("row"), "row", "left_semi").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
+    parts = saved(parts, "parts")
+    discard(with_keys)
+    shared = saved(parts.join(parts.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi"), "shared")
+    discard(parts)
+    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"))
+    groups = components(shared.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    discard(shared)
+    members = different.join(groups.withColumnRenamed("component", "group"), "node")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,12 +12,21 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     Later steps start from the files, so a lost executor costs no recomputation,
-    and column pruning, filters and join sizes come from Parquet. The folder is
-    left to the clean-up of the checkpoint folder: the result is read later.
+    and column pruning, filters and join sizes come from Parquet. A table that a
+    result is still read from is left to the clean-up of the checkpoint folder;
+    others go by :func:`discard`.
     """
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.own_folder = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`saved` returned and nothing reads any more."""
+    path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(table.own_folder)
+    path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -51,9 +60,11 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("low"))
         larger = both.join(least, "a").where("b > a").select("b", F.least("a", "low").alias("low"))
         larger = saved(larger.distinct().toDF("a", "b"), "larger")
+        discard(down)
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a").where("b != low").select("b", "low").union(least)
         down = saved(smaller.distinct().toDF("a", "b"), "smaller")
+        discard(larger)
         forks = down.groupBy("a").count().where("count > 1").select("a")
         if forks.union(down.select("a").join(down.select(F.col("b").alias("a")), "a", "left_semi")).isEmpty():
             return down.union(down.select("b", "b").distinct()).toDF("node", "component")
