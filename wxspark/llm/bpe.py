@@ -12,6 +12,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -25,6 +26,8 @@ from .tokens import ChunkIds
 #: The split pattern that the public rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BITS = [1 << i for i in range(256)]
+
 
 class Bpe:
     """An encoder and decoder for a file of ranks: a Base64 token and its rank a line."""
@@ -35,14 +38,20 @@ class Bpe:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.bytes = [self.ranks[bytes([i])] for i in range(256)]
+        self.pairs = {(a, b): self.ranks.get(bytes([a, b])) for a in range(256) for b in range(256)}
         self.split = regex.compile(pattern).findall
         #: Buckets of waiting pairs by rank, and a bit for each filled one, 256 to a word. All are empty between pieces.
         self.waiting: dict[int, list[int]] = {}
         self.words = [0] * (len(self.tokens) // 256 + 1)
         self.ids = ChunkIds(self.encode_text)
 
-    def encode_text(self, text: str) -> list[int]:
-        return [i for piece in self.split(text) for i in self.encode_piece(piece.encode())]
+    def encode_text(self, text: str) -> list[int] | np.ndarray:
+        pieces = self.split(text)
+        if len(pieces) == 1:
+            return self.encode_piece(text.encode())
+        # A piece is a chunk too: with other punctuation after it, it may be known already.
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), np.int32)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost first, until no pair has a rank."""
@@ -51,48 +60,56 @@ class Bpe:
         if rank is not None:
             return [rank]
         size, filled = len(piece), 0
-        # A linked list of parts, by their first byte: where each ends, and where the one before begins.
+        # A linked list of parts, by their first byte: their ids, where each ends, and where the one before begins.
+        ids = list(map(self.bytes.__getitem__, piece))
         end, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pairs = [(i, i + 2) for i in range(size - 1)]
-        while True:
-            for start, stop in pairs:
-                rank = rank_of(piece[start:stop])
-                if rank is None:
-                    continue
-                if rank in waiting:
-                    heappush(waiting[rank], start)
-                else:
-                    waiting[rank] = [start]
-                    words[rank >> 8] |= 1 << (rank & 255)
-                    filled |= 1 << (rank >> 8)
-            if not filled:
-                break
+        for start, rank in enumerate(map(self.pairs.__getitem__, zip(piece, piece[1:], strict=False))):
+            if rank is None:
+                continue
+            bucket = waiting.get(rank)
+            if bucket:
+                bucket.append((start, start + 2))
+            else:
+                waiting[rank] = [(start, start + 2)]
+                words[rank >> 8] |= BITS[rank & 255]
+                filled |= BITS[rank >> 8]
+        while filled:
             high = (filled & -filled).bit_length() - 1
             word = words[high]
             rank = high << 8 | (word & -word).bit_length() - 1
             bucket = waiting[rank]
-            at = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                at, stop = heappop(bucket)
+            else:
+                at, stop = bucket[0]
                 del waiting[rank]
-                words[high] = word & (word - 1)
-                if not words[high]:
+                words[high] = word = word & (word - 1)
+                if not word:
                     filled &= filled - 1
             second = end[at]
-            # A stale entry: its first part was merged away, or one of the two has grown since.
-            if not second or second == size or rank_of(piece[at : end[second]]) != rank:
-                pairs = ()
+            # A stale entry: its first part was merged away, or the two no longer end where they did.
+            if not second or second == size or end[second] != stop:
                 continue
-            after = end[at] = end[second]
-            end[second] = 0
-            pairs = [(before[at], after)] if at else []
-            if after < size:
-                before[after] = at
-                pairs.append((at, end[after]))
-        ids, at = [], 0
-        while at < size:
-            ids.append(self.ranks[piece[at : end[at]]])
-            at = end[at]
-        return ids
+            ids[at], end[at], end[second] = rank, stop, 0
+            if stop < size:
+                before[stop] = at
+                new = [(at, end[stop])]
+            else:
+                new = []
+            if at:
+                new.append((before[at], stop))
+            for pair in new:
+                rank = rank_of(piece[pair[0] : pair[1]])
+                if rank is None:
+                    continue
+                bucket = waiting.get(rank)
+                if bucket:
+                    heappush(bucket, pair)
+                else:
+                    waiting[rank] = [pair]
+                    words[rank >> 8] |= BITS[rank & 255]
+                    filled |= BITS[rank >> 8]
+        return [own for own, stop in zip(ids, end, strict=True) if stop]
 
     def encode(self, text: str) -> np.ndarray:
         return self.ids.of(text)
@@ -101,6 +118,12 @@ class Bpe:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@cache
+def worker_bpe(ranks_file: str) -> Bpe:
+    """One encoder for all tasks of a Python worker, with the chunks it remembers."""
+    return Bpe(ranks_file)
+
+
 def bpe_round_trip(
     docs: DataFrame, ranks_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = True
 ) -> DataFrame:
@@ -115,7 +138,7 @@ def bpe_round_trip(
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = Bpe(ranks_file)
+        bpe = worker_bpe(ranks_file)
         decimal = [str(i) for i in range(len(bpe.tokens))]
         for batch in batches:
             counts, digests, decoded, kept = [], [], [], []
