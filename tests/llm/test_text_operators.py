@@ -68,12 +68,14 @@ def test_texts_with_one_fingerprint_are_told_apart(docs, monkeypatch):
     assert sum(x.kept for x in got) == len({x.text_sha256 for x in got})
 
 
-def test_near_copies(docs, rows, nothing):
+def test_near_copies(docs, rows, nothing, monkeypatch):
     def shingles(text, n):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
 
-    for length, percent, slot in ((3, 90, 4000), (5, 80, 2)):
+    # With little room and hardly any anchors, most links lie between tiles.
+    for length, percent, room, anchors in ((3, 90, near_copies.ROOM, near_copies.ANCHORS), (5, 80, 700, 1e-6)):
+        monkeypatch.setattr(near_copies, "ANCHORS", anchors)
         sets = [shingles(t, length) for _, t in rows]
         group = list(range(len(rows)))
         for a in range(len(rows)):
@@ -85,7 +87,7 @@ def test_near_copies(docs, rows, nothing):
             ids[g].append(i)
         smallest = {g: min((i for i in own if i is not None), default=None) for g, own in ids.items()}
         expected = sorted(key((i, len(s), smallest[g])) for (i, _), s, g in zip(rows, sets, group, strict=True))
-        got = near_copies.near_copy_groups(docs, length=length, percent=percent, slot=slot)
+        got = near_copies.near_copy_groups(docs, length=length, percent=percent, room=room)
         assert sorted(key((x.doc_id, x.n_shingles, x.component_id)) for x in got.collect()) == expected
     assert near_copies.near_copy_groups(nothing).count() == 0
 

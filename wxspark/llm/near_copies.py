@@ -1,33 +1,38 @@
-"""Joining texts whose sets of word shingles overlap, by Jaccard similarity, without missing a pair.
-
-Candidates: the range of shingle hashes is cut into parts, finely enough that
-two similar sets must agree in whole parts, and must do so among the first few
-parts in a fixed order. Texts that share such a part form groups. Within a
-group, texts are compared in tiles banded by set size: hashed bitmaps bound each
-overlap from above, and only pairs that may still pass have their sorted
-shingles intersected.
+"""Joining texts whose sets of word shingles overlap, by Jaccard similarity.
+
+Candidates: each set gets the same number of keys, however large it is, and each
+key is made of several min-hashes. Sets similar enough to be linked share a key
+but for a chance of :data:`MISS`. Texts connected by keys form groups.
+
+Within a group, texts are compared in tiles banded by set size: hashed bitmaps
+bound each overlap from above, and only pairs that may still pass have their
+sorted shingles intersected. A large group is dealt to many tiles. A few of its
+texts visit them all and tie its copies together; after that, only texts
+outside the group's largest cluster have to visit the other tiles.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import LOWER_CODES, Spans, mix, texts, words
 from .tables import components, discard, keep_rows, row_key, saved
-from .tiles import tiled
 
 BITS = 512
-#: Texts in one slot of a large group, about; a tile holds two.
-SLOT = 4_000
-#: Sizes of the sets in one band of part keys differ by less than this factor.
-BAND = 1.5
+#: Keys of a set, and the chance that two sets just similar enough share none of them.
+KEYS, MISS = 48, 1e-9
+#: Shingles in one tile, about; a text takes room for its own and :data:`BITS` more.
+ROOM = 4_000_000
+#: Texts of each size band of a large group that visit all its tiles, about.
+ANCHORS = 16
 
 
 def shingles(text: np.ndarray, length: int) -> np.ndarray:
@@ -38,22 +43,23 @@ def shingles(text: np.ndarray, length: int) -> np.ndarray:
     return Spans(hashes).of(np.zeros(1, int), np.full(1, len(hashes))) if len(hashes) else hashes
 
 
-def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any set at least ``percent`` % similar to ``own`` has one too.
+@cache
+def multipliers(percent: int) -> np.ndarray:
+    """A row of odd numbers for each key: as many min-hashes as :data:`MISS` allows at this similarity, 12 at most."""
+    shared = 1 - MISS ** (1 / KEYS)
+    each = max(1, int(math.log(shared) / math.log(min(percent, 91) / 100)))
+    return np.random.default_rng(11).integers(0, 1 << 31, (KEYS, each), np.uint32) * np.uint32(2) + np.uint32(1)
 
-    Sets that similar differ in at most ``spare`` shingles, so in as many parts.
-    Of the parts that ``own`` fills, in the order of their keys, one of the first
-    ``spare + 1`` is therefore the same in the other set, and among its first.
-    """
-    spare = len(own) * (100 - percent) // percent
-    low, high = (int(math.log(x, BAND)) for x in (max(len(own) * percent // 100, 1), len(own)))
-    keys = []
-    for band in range(low, high + 1):
-        parts = np.uint64(8 + 1.5 * BAND ** (band + 1) * (100 - percent) * 100 / percent**2)
-        part = ((own >> np.uint64(32)) * parts) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(part, prepend=parts))
-        keys.append(np.sort(mix(np.add.reduceat(own, first) + mix(part[first] + np.uint64(band << 32))))[: spare + 1])
-    return np.concatenate(keys)
+
+def min_hash_keys(own: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set of shingles; sets at least ``percent`` % similar nearly always share one."""
+    factors = multipliers(percent)
+    high = (own >> np.uint64(32)).astype(np.uint32)
+    least = np.full(factors.size, (1 << 32) - 1, np.uint32)
+    for at in range(0, len(high), 1024):
+        np.minimum(least, (factors.reshape(-1, 1) * high[at : at + 1024]).min(axis=1), out=least)
+    placed = mix(least + (np.arange(len(least), dtype=np.uint64) << np.uint64(32)))
+    return mix(placed.reshape(factors.shape).sum(axis=1, dtype=np.uint64))
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -64,19 +70,25 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def tile_links(tile: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a tile; a pair already connected isn't compared again."""
-    tile = tile.sort_values(["n", "node"])
+    """Links that connect all similar sets of a tile; a pair already in one cluster isn't compared again.
+
+    Visitors are compared with the others, not among themselves.
+    """
+    tile = tile.sort_values(["group", "n", "node"])
     sets = [np.frombuffer(x, np.uint64) for x in tile["shingles"]]
-    node, group, side, n = (tile[c].to_numpy() for c in ("node", "group", "side", "n"))
+    node, visits, n = (tile[c].to_numpy() for c in ("node", "visits", "n"))
+    cluster = pd.factorize(tile["cluster"])[0]
     flags = np.zeros((len(sets), BITS), bool)
     for i, own in enumerate(sets):
         flags[i, own & np.uint64(BITS - 1)] = True
     bitmaps = np.packbits(flags, axis=1).view(np.uint64)
-    most = np.searchsorted(n, n * 100 // percent, side="right")
-    cluster, links = np.arange(len(sets)), []
+    # Groups lie one after the other, each by size: the sets small enough to match the i-th end at upto[i].
+    group = pd.factorize(tile["group"])[0].astype(np.int64) << 40
+    upto = np.searchsorted(group + n, group + n * 100 // percent, side="right")
+    links = []
     for i in range(len(sets)):
-        j = np.arange(i + 1, most[i])
-        j = j[(group[j] == group[i]) & (cluster[j] != cluster[i]) & ((side[j] == 2) | (side[j] != side[i]))]
+        j = np.arange(i + 1, upto[i])
+        j = j[(cluster[j] != cluster[i]) & ~(visits[j] & visits[i])]
         apart = np.bitwise_count(bitmaps[j] ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
         # Each bit that differs takes a shingle that only one of the two sets has.
         overlap = (n[j] + n[i] - apart) // 2
@@ -87,8 +99,72 @@ def tile_links(tile: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def dealt(members: DataFrame, percent: int, room: int) -> DataFrame:
+    """Add ``band``, ``home`` (the text's tile), ``large`` and ``anchor`` to (node, group, n, ...).
+
+    Small groups share a tile. A large one has tiles of its own for each band of
+    set sizes, and similar sets are in the same or neighbouring bands.
+    """
+    banded = members.withColumn("band", F.floor(F.log("n") / math.log(100 / min(percent, 99))).cast("int"))
+    bands = banded.groupBy("group", "band").agg(F.sum(F.col("n") + BITS).alias("size"), F.count("*").alias("texts"))
+    groups = bands.groupBy("group").agg(F.sum("size").alias("whole"))
+    total = groups.agg(F.coalesce(F.sum("whole"), F.lit(0))).first()[0]
+    large = F.col("whole") > room
+    slot = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / room))
+    shared = F.xxhash64(F.pmod(F.xxhash64("group"), F.lit(total // room + 1)))
+    return (
+        banded.join(bands.join(groups, "group"), ["group", "band"])
+        .withColumn("large", large)
+        .withColumn("home", F.when(large, F.xxhash64("group", "band", slot)).otherwise(shared))
+        .withColumn("anchor", large & (F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("texts") / ANCHORS)) == 0))
+        .drop("size", "texts", "whole")
+    )
+
+
+def visiting(visitors: DataFrame, texts_once: DataFrame) -> DataFrame:
+    """A row for each tile of its group, other than its home, that a visitor may find similar sets in."""
+    homes = texts_once.where("large").select("group", F.col("band").alias("near"), F.col("home").alias("tile")).distinct()
+    near = visitors.withColumn("near", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))))
+    return near.join(homes, ["group", "near"]).where("tile != home").drop("near")
+
+
+def linked_texts(gathered: DataFrame, percent: int, room: int) -> DataFrame:
+    """(node, component) of the similar sets within the groups of (node, group, n, shingles, and what :func:`dealt` adds)."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(tile_links(tile, percent), columns=["a", "b"], dtype="int64")
+
+    def links(tiles: DataFrame) -> DataFrame:
+        columns = tiles.select("tile", "group", "node", "n", "shingles", "cluster", "visits")
+        return saved(columns.groupBy("tile").applyInPandas(compare, "a long, b long"), "similar")
+
+    def side(visits: bool, cluster: Column) -> dict[str, Column]:
+        return {"visits": F.lit(visits), "cluster": cluster}
+
+    anchors = visiting(gathered.where("anchor"), gathered)
+    at_home = gathered.withColumn("tile", F.col("home"))
+    found = links(at_home.unionByName(anchors).withColumns(side(False, F.col("node"))))
+    clusters = components(found)
+
+    # Of a large group, what lies outside its largest cluster meets the texts of all other tiles.
+    placed = gathered.where("large").select("node", "group", "n").join(clusters, "node", "left")
+    placed = saved(placed.select("node", "group", "n", F.coalesce("component", "node").alias("cluster")), "clusters")
+    sizes = placed.groupBy("group", "cluster").agg(F.count("*").alias("texts"))
+    main = sizes.groupBy("group").agg(F.max(F.struct("texts", "cluster")).alias("main")).select("group", "main.cluster")
+    outside = placed.join(main, ["group", "cluster"], "left_anti")
+    parts = outside.groupBy("group").agg(F.ceil(F.sum(F.col("n") + BITS) / room).alias("parts"))
+    part = F.pmod(F.xxhash64("node", F.lit(2)), F.col("parts"))
+    visitors = visiting(gathered.join(outside.select("node", "cluster"), "node"), gathered).join(parts, "group")
+    visitors = visitors.withColumn("tile", F.xxhash64("tile", part)).withColumn("visits", F.lit(True))
+    hosts = gathered.join(placed.select("node", "cluster"), "node").join(parts, "group")
+    hosts = hosts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    hosts = hosts.withColumn("tile", F.xxhash64("home", "part")).withColumn("visits", F.lit(False)).drop("part")
+    across = links(hosts.unionByName(visitors))
+    return clusters if across.isEmpty() else components(found.union(across))
+
+
 def near_copy_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 80, slot: int = SLOT
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 80, room: int = ROOM
 ) -> DataFrame:
     """Group texts linked by a Jaccard similarity of at least ``percent`` % of their ``length``-word shingles.
 
@@ -112,38 +188,32 @@ def near_copy_groups(
                 own = shingles(text, length)
                 counts.append(len(own))
                 nodes.append(int(mix(mix(own).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0]))
-                keys.append(part_keys(own, percent).view(np.int64) if len(own) else np.zeros(0, np.int64))
+                keys.append(min_hash_keys(own, percent).view(np.int64) if len(own) else None)
             columns = [batch.column("row"), batch.column("id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n", "node", "keys"])
 
     kind = keyed.schema["id"].dataType.simpleString()
-    with_keys = saved(keyed.mapInArrow(describe, f"row long, id {kind}, n long, node long, keys array<long>"), "keys")
-    sets = saved(with_keys.drop("keys"), "sets")
-    different = saved(sets.where("n > 0").groupBy("node").agg(F.min(F.struct("row", "n")).alias("x")).select("node", "x.*"), "different")
+    sets = saved(keyed.mapInArrow(describe, f"row long, id {kind}, n long, node long, keys array<long>"), "sets")
     # Each different set once: a key that occurs twice then links two of them.
-    parts = with_keys.join(different.select("row"), "row", "left_semi").dropDuplicates(["node"]).select("node", F.explode("keys").alias("key"))
-    parts = saved(parts, "parts")
-    discard(with_keys)
-    shared = saved(parts.join(parts.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi"), "shared")
-    discard(parts)
-    hubs = shared.groupBy("key").agg(F.min("node").alias("hub"))
-    groups = components(shared.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    discard(shared)
-    members = different.join(groups.withColumnRenamed("component", "group"), "node")
+    different = saved(sets.where("n > 0").select("node", "row", "n", "keys").dropDuplicates(["node"]), "different")
+    keys = different.select("node", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
+    groups = components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    members = saved(dealt(different.drop("keys").join(groups.withColumnRenamed("component", "group"), "node"), percent, room), "members")
+    discard(different)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = pa.array([shingles(text, length).tobytes() for text in texts(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "group", "n")), own], ["node", "group", "n", "shingles"])
-
-    texts_once = keyed.select("row", "text").join(members, "row").dropDuplicates(["node"])
-    gathered = saved(texts_once.select("node", "group", "n", "text").mapInArrow(gather, "node long, group long, n long, shingles binary"), "shingles")
-    banded = gathered.withColumn("band", F.floor(F.log("n") / math.log(100 / percent)).cast("int"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), own], [*names, "shingles"])
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(tile_links(tile, percent), columns=["a", "b"], dtype="int64")
+    names = members.drop("row").columns
+    texts_once = keyed.select("row", "text").join(members, "row").dropDuplicates(["node"]).select(*names, "text")
+    kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in members.drop("row").schema)
+    gathered = saved(texts_once.mapInArrow(gather, f"{kinds}, shingles binary"), "shingles")
+    linked = linked_texts(gathered, percent, room)
+    discard(gathered)
 
-    linked = components(tiled(banded, slot).groupBy("tile").applyInPandas(compare, "a long, b long"))
     placed = sets.drop("keys").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("id"), "id", "row")).alias("first")
     placed = placed.join(placed.where("n > 0").groupBy("component").agg(first), "component", "left")
