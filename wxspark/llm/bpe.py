@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush
@@ -46,12 +47,15 @@ class Bpe:
         self.words = [0] * (len(self.tokens) // 256 + 1)
         self.ids = ChunkIds(self.encode_text)
 
-    def encode_text(self, text: str) -> list[int] | np.ndarray:
+    def encode_text(self, text: str) -> list[int] | array:
+        # One word of plain letters, with or without a space before it, is one piece.
+        if text.isascii() and text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return self.encode_piece(text.encode())
         pieces = self.split(text)
         if len(pieces) == 1:
             return self.encode_piece(text.encode())
         # A piece is a chunk too: with other punctuation after it, it may be known already.
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), np.int32)
+        return array("i", b"".join(map(self.ids.__getitem__, pieces)))
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Merge the pair of lowest rank, the leftmost first, until no pair has a rank."""
@@ -60,53 +64,53 @@ class Bpe:
         if rank is not None:
             return [rank]
         size, filled = len(piece), 0
-        # A linked list of parts, by their first byte: their ids, where each ends, and where the one before begins.
+        # A linked list of parts, by their first byte: their ids, where each ends, where the one before begins,
+        # and the rank of the pair that each forms with the next.
         ids = list(map(self.bytes.__getitem__, piece))
         end, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        for start, rank in enumerate(map(self.pairs.__getitem__, zip(piece, piece[1:], strict=False))):
+        pair = [*map(self.pairs.__getitem__, zip(piece, piece[1:], strict=False)), None]
+        for start, rank in enumerate(pair):
             if rank is None:
                 continue
-            bucket = waiting.get(rank)
-            if bucket:
-                bucket.append((start, start + 2))
+            if rank in waiting:
+                waiting[rank].append(start)
             else:
-                waiting[rank] = [(start, start + 2)]
+                waiting[rank] = [start]
                 words[rank >> 8] |= BITS[rank & 255]
                 filled |= BITS[rank >> 8]
         while filled:
             high = (filled & -filled).bit_length() - 1
             word = words[high]
-            rank = high << 8 | (word & -word).bit_length() - 1
-            bucket = waiting[rank]
+            merged = high << 8 | (word & -word).bit_length() - 1
+            bucket = waiting[merged]
             if len(bucket) > 1:
-                at, stop = heappop(bucket)
+                at = heappop(bucket)
             else:
-                at, stop = bucket[0]
-                del waiting[rank]
+                at = bucket[0]
+                del waiting[merged]
                 words[high] = word = word & (word - 1)
                 if not word:
                     filled &= filled - 1
-            second = end[at]
-            # A stale entry: its first part was merged away, or the two no longer end where they did.
-            if not second or second == size or end[second] != stop:
+            # A stale entry: its part was merged away, or forms another pair by now.
+            if pair[at] != merged:
                 continue
-            ids[at], end[at], end[second] = rank, stop, 0
+            second = end[at]
+            stop = end[second]
+            ids[at], end[at], end[second], pair[at], pair[second] = merged, stop, 0, None, None
             if stop < size:
                 before[stop] = at
-                new = [(at, end[stop])]
-            else:
-                new = []
+                pair[at] = rank_of(piece[at : end[stop]])
+            left = before[at]
             if at:
-                new.append((before[at], stop))
-            for pair in new:
-                rank = rank_of(piece[pair[0] : pair[1]])
+                pair[left] = rank_of(piece[left:stop])
+            for start in (at, left) if at else (at,):
+                rank = pair[start]
                 if rank is None:
                     continue
-                bucket = waiting.get(rank)
-                if bucket:
-                    heappush(bucket, pair)
+                if rank in waiting:
+                    heappush(waiting[rank], start)
                 else:
-                    waiting[rank] = [pair]
+                    waiting[rank] = [start]
                     words[rank >> 8] |= BITS[rank & 255]
                     filled |= BITS[rank >> 8]
         return [own for own, stop in zip(ids, end, strict=True) if stop]

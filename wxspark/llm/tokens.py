@@ -8,6 +8,7 @@ common chunks, mostly single words, are looked up instead of computed.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -26,7 +27,7 @@ class ChunkIds(dict):
         self.encode = encode
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode(chunk), np.int32).tobytes()
+        ids = array("i", self.encode(chunk)).tobytes()
         if len(chunk) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
