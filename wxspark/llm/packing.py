@@ -119,12 +119,13 @@ def token_pieces(
 def pack(pieces: DataFrame, size: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``size``.
 
-    Rows are dealt to groups of about ``group_pieces`` at random, each packed by
-    one task. A group wastes at most part of its last sequences.
+    Their lengths are dealt to groups of about ``group_pieces`` at random, each
+    packed by one task; the rows themselves are joined to their places after
+    that. A group wastes at most part of its last sequences.
     """
-    pieces = saved(pieces.withColumn("pack_group", F.monotonically_increasing_id()), "pieces")
+    pieces = saved(pieces.withColumn("pack_row", F.monotonically_increasing_id()), "pieces")
     groups = pieces.count() // group_pieces + 1
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("pack_group"), F.lit(groups)))
+    dealt = pieces.select("pack_row", "length", F.pmod(F.xxhash64("pack_row"), F.lit(groups)).alias("pack_group"))
 
     def fill(group: pa.Table) -> pa.Table:
         sequence, offset = np.zeros(len(group), np.int64), np.zeros(len(group), np.int64)
@@ -136,7 +137,7 @@ def pack(pieces: DataFrame, size: int = 2048, group_pieces: int = GROUP_PIECES)
                 sequence[i], offset[i] = number, at
                 at += lengths[i]
             number += 1
-        return group.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return pa.table({"pack_row": group.column("pack_row"), "sequence_id": sequence, "offset": offset})
 
-    kind = pieces.drop("pack_group").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return dealt.groupBy("pack_group").applyInArrow(fill, kind)
+    placed = saved(dealt.groupBy("pack_group").applyInArrow(fill, "pack_row long, sequence_id long, offset long"), "placed")
+    return pieces.join(placed, "pack_row").drop("pack_row")
