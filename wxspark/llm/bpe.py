@@ -28,6 +28,8 @@ from .tokens import ChunkIds
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BITS = [1 << i for i in range(256)]
+#: Chunks remembered by one Python worker are up to twice as many.
+REMEMBERED = 750_000
 
 
 class Bpe:
@@ -45,7 +47,7 @@ class Bpe:
         #: Buckets of waiting pairs by rank, and a bit for each filled one, 256 to a word. All are empty between pieces.
         self.waiting: dict[int, list[int]] = {}
         self.words = [0] * (len(self.tokens) // 256 + 1)
-        self.ids = ChunkIds(self.encode_text)
+        self.ids = ChunkIds(self.encode_text, REMEMBERED)
 
     def encode_text(self, text: str) -> list[int] | array:
         # One word of plain letters, with or without a space before it, is one piece.

@@ -23,6 +23,8 @@ from .tokens import ChunkIds
 
 #: Pieces packed by one task: enough that lengths of every size are at hand.
 GROUP_PIECES = 20_000
+#: Chunks remembered by one Python worker are up to twice as many.
+REMEMBERED = 250_000
 
 
 def best_two_fit(lengths: list[int], size: int) -> Iterator[list[int]]:
@@ -74,7 +76,7 @@ def worker_chunks(tokenizer: str) -> ChunkIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Tokenizer.from_file(tokenizer)
     encoder.encode_special_tokens = True
-    return ChunkIds(lambda text: encoder.encode(text, add_special_tokens=False).ids)
+    return ChunkIds(lambda text: encoder.encode(text, add_special_tokens=False).ids, REMEMBERED)
 
 
 def token_pieces(

@@ -15,21 +15,30 @@ import numpy as np
 
 #: White space that the pattern doesn't simply cut at, and the mark that chunks are cut by.
 ODD = re.compile(r"[^\S \n]|\s\s|\0")
-#: Chunks remembered by one Python worker, and their longest length.
-REMEMBERED, LONGEST = 1_500_000, 64
+#: The longest chunk that is remembered.
+LONGEST = 64
 
 
 class ChunkIds(dict):
-    """Token ids of chunks, as packed 32-bit integers, computed by ``encode`` when first asked for."""
+    """Token ids of chunks, as packed 32-bit integers, computed by ``encode`` when first asked for.
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    At most twice ``remembered`` chunks are kept, at some 250 bytes each: the new
+    ones, and those before them, of which the ones still in use become new again.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]], remembered: int):
         super().__init__()
         self.encode = encode
+        self.remembered = remembered
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("i", self.encode(chunk)).tobytes()
+        ids = self.older.get(chunk)
+        if ids is None:
+            ids = array("i", self.encode(chunk)).tobytes()
         if len(chunk) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
