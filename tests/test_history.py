@@ -167,3 +167,10 @@ def test_header_rounds_a_tie_half_up(spark):
     obs = obs_df(spark, [obs_row(temperature=274.4)])
     title = [r.title for r in series.series_headers(obs).collect() if r.position == 0][0]
     assert title == "Temperature Forecast 34.2 F / 1.3 C"
+
+
+def test_lookup_by_key_returns_each_stored_row_once(spark):
+    rows = obs_df(spark, [obs_row(id="a", dt=5), obs_row(id="a", dt=5), obs_row(id="b", dt=6), obs_row(id="c", dt=5, location_name="x")])
+    name = obs_row()["location_name"]
+    keys = spark.createDataFrame([(5, name), (5, name), (7, name), (None, name)], "dt bigint, location_name string")
+    assert [r.id for r in history.lookup_by_key(rows, keys).collect()] == ["a", "a"]

@@ -110,6 +110,8 @@ def test_sync_job_writes_the_upserted_manifest(spark, data_root, tmp_path):
     manifest = spark.read.parquet(f"{out}/manifest")
     assert manifest.columns == schemas.MANIFEST_COLUMNS
     assert sorted(tuple(r) for r in manifest.collect()) == sorted(tuple(r)[:6] for r in plan.collect())
+    totals = {r.action: r.files for r in spark.read.parquet(f"{out}/totals").collect()}
+    assert totals == {r.action: r["count"] for r in plan.groupBy("action").count().collect()}
 
 
 def test_cache_fill_job_appends_what_it_returns(spark, data_root, tmp_path):

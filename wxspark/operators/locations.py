@@ -227,7 +227,8 @@ def location_nearest(requests: DataFrame, cache: DataFrame, keys: KEYS = ("reque
         (_cell(F.col("lat")) + F.col("_d")["di"]).alias("_cy"),
         (_cell(F.col("lon")) + F.col("_d")["dj"]).alias("_cx"),
     )
-    cells = _prefixed(cache, "c_").withColumn("_cy", _cell(F.col("c_latitude"))).withColumn(
+    # Of rows at one point only the newest can win, so repeats don't multiply the pairs.
+    cells = _prefixed(newest_per(cache, ["latitude", "longitude"]), "c_").withColumn("_cy", _cell(F.col("c_latitude"))).withColumn(
         "_cx", _cell(F.col("c_longitude"))
     )
     dlat = F.col("lat") - F.col("c_latitude")

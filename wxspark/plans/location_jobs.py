@@ -198,6 +198,9 @@ def location_cache_fill(spark: SparkSession, root: str, as_of=d.CACHE_FILL_AS_OF
         _t(spark, root, "location_requests"), _t(spark, root, "location_cache"),
         _t(spark, root, "geocoder_responses"), as_of,
     )
+    checkpoint_root(spark)
+    # The lookups run once, for the written and the returned rows alike.
+    rows = rows.checkpoint(eager=True)
     rows.write.mode("append").parquet(cache_path or run_folder(spark, "location-cache"))
     return rows
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import history, observations, reports, series
 from ..session import configure, run_folder
@@ -125,15 +124,10 @@ def observation_validate(spark: SparkSession, root: str, quarantine_path: str |
     reasons) are also written to ``quarantine_path`` (a new folder by default).
     """
     docs = read_table(configure(spark), root, "weather_docs")
-    checked = observations.observation_validate(documents.weather_documents(docs))
-    # One row per rejected document: re-delivered copies are exact, so one copy stands for all.
-    rejected = (
-        checked.where(~F.col("valid")).select("doc_id", "reasons").dropDuplicates(["doc_id"])
-        .join(documents.distinct_documents(docs).select("doc_id", "landed_at", "request", "server", "payload"),
-              "doc_id")
-    )
+    checked = observations.validated(documents.weather_documents(docs, keep_payload=True), keep_rejected=True)
+    rejected = observations.rejected_documents(checked)
     rejected.write.mode("errorifexists").parquet(quarantine_path or run_folder(spark, "quarantine"))
-    return checked
+    return observations.observation_validate(documents.weather_documents(docs))
 
 
 def observation_nest(spark: SparkSession, root: str) -> DataFrame:

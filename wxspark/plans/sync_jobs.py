@@ -120,12 +120,14 @@ def sync_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     """Per-key sync action after both reconciliations.
 
     Writes the plan to ``<out>/plan`` and the upserted manifest (final triples
-    and flags) to ``<out>/manifest``; returns the plan.
+    and flags) to ``<out>/manifest``, and the files and bytes per action to
+    ``<out>/totals``; returns the plan.
     """
     out = out or run_folder(spark, "sync-plan")
     _plan(spark, root).write.mode("overwrite").parquet(f"{out}/plan")
     plan = spark.read.schema(schemas.MANIFEST_DDL + ", action string").parquet(f"{out}/plan")
     plan.select(*schemas.MANIFEST_COLUMNS).write.mode("overwrite").parquet(f"{out}/manifest")
+    mf.sync_action_totals(plan).write.mode("overwrite").parquet(f"{out}/totals")
     return plan
 
 

@@ -31,9 +31,11 @@ def _precip(s: Column) -> Column:
 _CORRUPT = "_corrupt_payload"
 
 
-def weather_documents(docs: DataFrame) -> DataFrame:
+def weather_documents(docs: DataFrame, keep_payload: bool = False) -> DataFrame:
     """One typed nested row per landed current-weather payload, repeats included.
 
+    With ``keep_payload`` the text itself comes last, as ``payload``.
+
     The payload is parsed once. A record the parser flags as corrupt is either
     not a JSON object or an object with a value of the wrong type; only those
     rare rows are tokenised again to tell the two apart.
@@ -49,7 +51,8 @@ def weather_documents(docs: DataFrame) -> DataFrame:
         .when(F.col("_j")[_CORRUPT].isNull(), F.lit(True))
         .otherwise(is_json_object(F.col("payload")))
     )
-    staged = staged.select("doc_id", "landed_at", "request", "server", parsed.alias("parsed"), "_j")
+    kept = ["payload"] if keep_payload else []
+    staged = staged.select("doc_id", "landed_at", "request", "server", parsed.alias("parsed"), "_j", *kept)
 
     def field(name: str) -> Column:
         value = F.col("_j")[name]
@@ -58,7 +61,7 @@ def weather_documents(docs: DataFrame) -> DataFrame:
         return F.when(F.col("parsed"), value).alias(name)
 
     return staged.select(
-        "doc_id", "landed_at", "request", "server", "parsed", *[field(c) for c in schemas.WEATHER_DOC_COLUMNS]
+        "doc_id", "landed_at", "request", "server", "parsed", *[field(c) for c in schemas.WEATHER_DOC_COLUMNS], *kept
     )
 
 
@@ -79,10 +82,11 @@ def forecast_entries(forecasts: DataFrame) -> DataFrame:
     # An unparsable payload parses to a null list and so gives no entries. The one-element
     # explode keeps the parse a single expression, so the list and the city are read from
     # one parse instead of one parse each.
-    parsed = distinct_documents(spread(forecasts)).select(
+    # Re-deliveries go after parsing, so only the fields in use are shuffled, not the texts.
+    parsed = spread(forecasts).select(
         "doc_id", "request", F.explode(F.array(F.from_json(F.col("payload"), schemas.FORECAST_PAYLOAD))).alias("_j")
     )
-    exploded = parsed.select(
+    exploded = distinct_documents(parsed).select(
         "doc_id", "request", F.col("_j")["city"].alias("_city"), F.posexplode(F.col("_j")["list"]).alias("position", "_e")
     )
     e = F.col("_e")

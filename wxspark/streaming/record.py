@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators.history import first_per_key
-from ..operators.observations import validated
+from ..operators.observations import rejected_documents, validated
 from ..sources.archive import month_filter, path_exists, read_archive, write_months
 from ..sources.documents import weather_documents
 
@@ -45,22 +45,13 @@ def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_
     those locations are recorded: a stream-static semi-join.
     """
     spark = batch.sparkSession
-    checked = validated(weather_documents(batch)).persist()
+    checked = validated(weather_documents(batch, keep_payload=True), keep_rejected=True).persist()
     try:
-        # The rejected documents themselves, with their reasons; a re-delivered copy is kept once.
-        payloads = batch.select("doc_id", "request", "server", "payload").dropDuplicates(["doc_id"])
-        rejected = (
-            checked.where(~F.col("valid"))
-            .select("doc_id", "landed_at", "reasons")
-            .dropDuplicates(["doc_id"])
-            .join(payloads, "doc_id", "left")
-            .select("doc_id", "landed_at", "request", "server", "payload", "reasons",
-                    F.lit(batch_id).cast("bigint").alias("batch_id"))
-        )
+        rejected = rejected_documents(checked).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             quarantine_path
         )
-        accepted = checked.where(F.col("valid")).drop("valid", "reasons")
+        accepted = checked.where(F.col("valid")).drop("valid", "reasons", "request", "payload")
         if tracked is not None:
             accepted = accepted.join(tracked.select("location_name").distinct(), "location_name", "left_semi")
         winners = first_per_key(accepted, ["dt", "location_name"], ["landed_at", "doc_id"])
