@@ -214,3 +214,30 @@ def test_main_texts(spark):
     got = {x.page_id: (x.text, x.n_chars) for x in main_text.main_texts(spark.createDataFrame(own, "page_id long, url string, html string")).collect()}
     assert got[3] == ("Text 3 & more x\nNext 3", 22)
     assert got[8][0] == "A\nb\nc" and got[9] == ("", 0) and got[10][0].startswith("un")
+
+
+def page_texts(spark, pages):
+    """Texts of (url, html), in their order."""
+    own = spark.createDataFrame([(i, *x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    return [x.text for x in main_text.main_texts(own).orderBy("page_id").collect()]
+
+
+def test_recurring_elements_of_articles_are_template(spark):
+    """Made-up pages: notices recur within their articles, while list items, headings and copied pages are text."""
+    notice = "<p>Our summer offer ends on Sunday.</p>"
+    page = "<article><h2>Needs</h2><p>Text {0} is <a href=/x>here</a>.</p>{1}<ul><li><a href=/salt>Salt</a><li>Item {0}</ul><div>Write to us</div></article>"
+    own = [("http://a.org/%d" % i, page.format(i, notice)) for i in range(6)]
+    copies = [("http://a.org/c?%d" % i, f"<article><h1>One title</h1><p>A copied text.</p><p>And its end.</p><i>{i}</i></article>") for i in range(6)]
+    other = [("http://b.org/", page.format(9, notice))]
+    got = page_texts(spark, own + copies + other)
+    assert got[:6] == [f"Needs\nText {i} is here.\nSalt\nItem {i}" for i in range(6)]
+    assert got[6:12] == [f"One title\nA copied text.\nAnd its end.\n{i}" for i in range(6)]
+    assert "summer offer" in got[12] and "Write to us" in got[12]
+
+
+def test_names_never_remove_the_article(spark):
+    """Made-up pages, wrapped in elements whose names speak of something else."""
+    article, plain = "<article><p class=notice>Text</p></article>", "<p>A text without a mark</p><div class=menu>Menu</div>"
+    wraps = ["<div class='site no-sidebar'>{}</div>", "<div class=has-sidebar>{}</div>", "<div class=sidebar>{}</div>", "<form id=comments>{}</form>"]
+    got = page_texts(spark, [("http://a.org/", x.format(y)) for y in (article, plain) for x in wraps])
+    assert got == ["Text"] * 4 + ["A text without a mark"] * 4

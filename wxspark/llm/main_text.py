@@ -1,26 +1,32 @@
 """Main text of web pages, by removing what belongs to the site instead of the page.
 
-Every element outside the article is hashed with all it holds. Spark counts the
-pages of a host that each hash occurs on, and elements that recur across many of
-them are site template. What the markup itself names as a menu, footer, advert,
-form or comment section goes too.
+Every element of the main text is hashed with all it holds. Spark counts the
+different pages of a host that each hash occurs on, and what recurs is site
+template, also within an article. Menus, footers, adverts and comments can differ
+on every page; they go where the markup names them.
 """
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .arrays import Spans, mix
 from .urls import host_and_path
 
-#: An element is template if it is on at least so many pages of its host, and on this share of them.
+#: An element is template if it is on at least so many different pages of its host, and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: Pages of a host with the same longest lines, so many of them, are copies and count as one.
+KNOWN_BY = 3
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)(?:>|\Z)""",
@@ -34,32 +40,32 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements that never hold main text, then those that don't outside an article.
-DROPPED = frozenset("head nav footer aside form button select dialog menu svg object audio video canvas map".split())
+DROPPED = frozenset("head nav footer aside button select dialog menu svg object audio video canvas map".split())
 OUTSIDE = frozenset(["header"])
-#: Words in a class, id or role that name furniture of a page.
-FURNITURE = frozenset(
-    """ad ads advert adverts advertisement advertising banner sponsored sponsor promo promotion sidebar complementary nav navbar navigation menu
-    breadcrumb breadcrumbs footer contentinfo comment comments commentlist disqus respond replies cookie cookies consent notice notification
-    alert popup modal newsletter subscribe subscription signup login share sharing social related recommended widget toolbar pagination pager search skip""".split()
+#: Classes, ids and roles of adverts and comments, then of what surrounds an article.
+VARYING = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored comment comments comment-list commentlist disqus_thread respond replies".split()
 )
+AROUND = frozenset("sidebar complementary nav navbar navigation menu breadcrumb breadcrumbs footer contentinfo pagination pager".split())
 #: A start tag of one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
 #: Elements that end when a sibling of the same set begins.
 SIBLINGS = {name: group for group in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",), ("thead", "tbody", "tfoot")) for name in group}
+#: Short texts that recur in these are no template: lists, tables and sections of different pages share items and headings.
+ITEMS = frozenset([*SIBLINGS, "caption", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"])
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
-    if "=" not in attributes or tag in ("html", "body"):
-        return False
-    return any(not FURNITURE.isdisjoint(re.split(r"[^a-z0-9]+", x.lower())) for x in NAMED.findall(attributes))
+def names(attributes: str) -> frozenset[str]:
+    """Which of the known names an element has as a whole class, id or role."""
+    if "=" not in attributes:
+        return frozenset()
+    return (VARYING | AROUND).intersection(name for x in NAMED.findall(attributes) for name in x.strip("\"'").lower().split())
 
 
 def parse(page: str) -> tuple[list[list], list[tuple[int, int, str]]]:
-    """Elements as [start, stop, tag, furniture], and texts as (position, block, text); a new block begins at each block-level tag."""
+    """Elements as [start, stop, tag, names], and texts as (position, block, text); a new block begins at each block-level tag."""
     elements, pieces, stack, block, at = [], [], [], 0, 0
 
     def close(depth: int, stop: int) -> None:
@@ -107,92 +113,129 @@ def parse(page: str) -> tuple[list[list], list[tuple[int, int, str]]]:
             if name not in INLINE and name != "p":
                 break
         stack.append(len(elements))
-        elements.append([start, size, tag, is_furniture(tag, found[3])])
+        elements.append([start, size, tag, names(found[3])])
     return elements, pieces
 
 
 def articles(elements: list[list]) -> list[tuple[int, int]]:
-    """The outermost article elements that aren't furniture themselves or within it; without any, the main elements."""
-    for name in ("article", "main"):
-        found, upto = [], 0
-        for start, stop, tag, furniture in elements:
-            if start >= upto and (furniture or tag == name):
+    """The outermost article elements, or else main elements, that lie in the fewest menus, adverts, comments and the like."""
+    found, around, upto = [], [], {"article": 0, "main": 0}
+    for start, stop, tag, named in elements:
+        while around and around[-1] <= start:
+            around.pop()
+        if tag in DROPPED or tag not in ("html", "body") and not VARYING.isdisjoint(named):
+            around.append(stop)
+        if tag in upto and start >= upto[tag]:
+            upto[tag] = stop
+            found.append((len(around), tag, start, stop))
+    return [x[2:] for x in found if x[:2] == min(found)[:2]] if found else []
+
+
+class Page:
+    """The texts of a page, its main parts, what is ``dropped`` from them by name, and the ``others``, which can be template."""
+
+    def __init__(self, page: str):
+        self.page = page
+        elements, self.pieces = parse(page)
+        marked = articles(elements)
+        self.main = marked or [(-1, len(page))]
+        solid = [(at, block, len(text)) for at, block, text in self.pieces if not text.isspace()]
+        starts, sums = [x[0] for x in solid], [0]
+        for x in solid:
+            sums.append(sums[-1] + x[2])
+        self.dropped, self.others = [], []
+        part, upto, items = 0, 0, []
+        for start, stop, tag, named in elements:
+            while part < len(self.main) and self.main[part][1] <= start:
+                part += 1
+            if part == len(self.main):
+                break
+            if start <= self.main[part][0] or start < upto or tag in ("html", "body"):
+                continue
+            first, last = bisect_left(starts, start), bisect_left(starts, stop)
+            if first == last:
+                continue
+            if marked:
+                drop = tag in DROPPED or not VARYING.isdisjoint(named)
+            else:
+                # What holds most of the text holds the article, whatever its name.
+                drop = tag in DROPPED or tag in OUTSIDE or named and 2 * (sums[last] - sums[first]) <= sums[-1]
+            if drop:
+                self.dropped.append((start, stop))
                 upto = stop
-                if not furniture:
-                    found.append((start, stop))
-        if found:
-            return found
-    return []
-
-
-def subtree_hash(part: str) -> int:
-    return int.from_bytes(blake2b(part.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-
-
-def site_parts(page: str) -> set[int]:
-    """Hashes of the elements outside the article that the markup doesn't name as furniture."""
-    elements, _ = parse(page)
-    main = articles(elements)
-    found, upto = set(), 0
-    for start, stop, tag, furniture in elements:
-        if furniture:
-            upto = max(upto, stop)
-        elif start >= upto and tag not in ("html", "body") and not any(a < stop and start < b for a, b in main):
-            found.add(subtree_hash(page[start:stop]))
-    return found
-
-
-def extract(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The main text: one line for each block, without furniture and the elements in ``template``."""
-    elements, pieces = parse(page)
-    main = articles(elements)
-    gaps, upto = [], 0
-    for start, stop, tag, furniture in elements:
-        if start < upto:
-            continue
-        inside = any(a <= start < b for a, b in main)
-        if furniture or not inside and (tag in OUTSIDE or template and tag not in ("html", "body") and subtree_hash(page[start:stop]) in template):
-            gaps.append((start, stop))
-            upto = stop
-    blocks: dict[int, list[str]] = {}
-    gap = 0
-    for at, block, text in pieces:
-        while gap < len(gaps) and gaps[gap][1] <= at:
-            gap += 1
-        if (gap < len(gaps) and gaps[gap][0] <= at) or (main and not any(a <= at < b for a, b in main)):
-            continue
-        blocks.setdefault(block, []).append(text)
-    lines = (" ".join(html.unescape("".join(own)).split()) for own in blocks.values())
-    return "\n".join(line for line in lines if line)
+                continue
+            while items and items[-1][0] <= start:
+                items.pop()
+            if tag in ITEMS:
+                items.append((stop, first, last))
+            # A part of a line, or all that an item holds, is no element of its own.
+            elif (
+                (first == 0 or solid[first - 1][1] != solid[first][1])
+                and (last == len(solid) or solid[last - 1][1] != solid[last][1])
+                and not (items and items[-1][1:] == (first, last))
+            ):
+                self.others.append((start, stop))
+
+    def hashes(self) -> list[int]:
+        """A hash of each of the others with all it holds."""
+        if not self.others:
+            return []
+        symbols = np.frombuffer(self.page.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        start, stop = np.array(self.others).T
+        return Spans(mix(symbols + np.uint64(1))).of(start, stop).view(np.int64).tolist()
+
+    def lines(self, template: Collection[int] = ()) -> list[str]:
+        """The main text, one line for each block, without what is dropped and the elements in ``template``."""
+        gaps = self.dropped
+        if template:
+            gaps = sorted(gaps + [x for x, own in zip(self.others, self.hashes(), strict=True) if own in template])
+        blocks: dict[int, list[str]] = {}
+        gap, upto, part = 0, 0, 0
+        for at, block, text in self.pieces:
+            while gap < len(gaps) and gaps[gap][0] <= at:
+                upto = max(upto, gaps[gap][1])
+                gap += 1
+            while part < len(self.main) and self.main[part][1] <= at:
+                part += 1
+            if at >= upto and part < len(self.main) and self.main[part][0] <= at:
+                blocks.setdefault(block, []).append(text)
+        lines = (" ".join(html.unescape("".join(own)).split()) for own in blocks.values())
+        return [line for line in lines if line]
+
+    def key(self) -> int:
+        """A hash of the longest lines, by which copies of a page are known although dates, counters or links in them differ."""
+        longest = heapq.nlargest(KNOWN_BY, set(self.lines()), key=lambda x: (len(x), x))
+        return int.from_bytes(blake2b("\n".join(longest).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: its id, url, ``text`` and ``n_chars``.
 
     A null or empty page has an empty text. Pages without a valid URL form a site
-    of their own. Repeated rows count as pages each. Where a page marks its
-    article, only that is taken, and nothing in it counts as template.
+    of their own. Copies of a page count as one, so that a text found at several
+    addresses stays. Where a page marks its article, only that is taken.
     """
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     own = own.withColumn("host", host_and_path(F.col("url"))[0])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [list(site_parts(x)) for x in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(parts, pa.list_(pa.int64()))], ["host", "parts"])
+            found = [Page(x) for x in batch.column("html").to_pylist()]
+            parts = pa.array([list(set(x.hashes())) for x in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([x.key() for x in found], pa.int64()), parts], ["host", "page", "parts"])
 
-    parts = own.select("host", "html").mapInArrow(find, "host string, parts array<long>")
-    counts = parts.select("host", F.explode("parts").alias("part")).groupBy("host", "part").count().where(F.col("count") >= LEAST_PAGES)
+    parts = own.select("host", "html").mapInArrow(find, "host string, page long, parts array<long>")
+    counts = parts.select("host", "page", F.explode("parts").alias("part")).distinct().groupBy("host", "part").count()
     sizes = own.groupBy("host").agg(F.count("*").alias("pages"))
     # The share bounds the list of a host: ten times the elements of an average page.
-    templates = (
-        counts.join(sizes, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("part").alias("template"))
-    )
+    common = counts.where(F.col("count") >= LEAST_PAGES).join(sizes, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
+    templates = common.groupBy("host").agg(F.collect_list("part").alias("template"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [extract(x, frozenset(t or ())) for x, t in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
-            columns = [batch.column("id"), batch.column("url"), pa.array(found, pa.string()), pa.array([len(x) for x in found], pa.int64())]
+            rows = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
+            texts = ["\n".join(Page(x).lines(frozenset(t or ()))) for x, t in rows]
+            columns = [batch.column("id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "url", "text", "n_chars"])
 
     kind = own.schema["id"].dataType.simpleString()
