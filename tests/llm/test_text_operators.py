@@ -241,3 +241,10 @@ def test_names_never_remove_the_article(spark):
     wraps = ["<div class='site no-sidebar'>{}</div>", "<div class=has-sidebar>{}</div>", "<div class=sidebar>{}</div>", "<form id=comments>{}</form>"]
     got = page_texts(spark, [("http://a.org/", x.format(y)) for y in (article, plain) for x in wraps])
     assert got == ["Text"] * 4 + ["A text without a mark"] * 4
+
+
+def test_template_of_a_large_site(spark):
+    """Made-up pages: a section's menu is on 6 of the 100 pages of a host."""
+    menu = "<div><a href=/a>North</a> <a href=/b>South</a></div>"
+    got = page_texts(spark, [("http://a.org/%d" % i, f"<body>{menu if i < 6 else ''}<p>Text {i}</p></body>") for i in range(100)])
+    assert got == [f"Text {i}" for i in range(100)]

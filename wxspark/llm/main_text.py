@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import Spans, mix
+from .tables import saved
 from .urls import host_and_path
 
-#: An element is template if it is on at least so many different pages of its host, and on this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: An element is template if it is on at least so many different pages of its host.
+LEAST_PAGES = 5
 #: Pages of a host with the same longest lines, so many of them, are copies and count as one.
 KNOWN_BY = 3
 
@@ -216,20 +217,22 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     addresses stays. Where a page marks its article, only that is taken.
     """
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-    own = own.withColumn("host", host_and_path(F.col("url"))[0])
+    own = own.withColumn("row", F.xxhash64("id", "url", "html"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [Page(x) for x in batch.column("html").to_pylist()]
             parts = pa.array([list(set(x.hashes())) for x in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([x.key() for x in found], pa.int64()), parts], ["host", "page", "parts"])
+            keys = pa.array([x.key() for x in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("site"), keys, parts], ["row", "site", "page", "parts"])
 
-    parts = own.select("host", "html").mapInArrow(find, "host string, page long, parts array<long>")
-    counts = parts.select("host", "page", F.explode("parts").alias("part")).distinct().groupBy("host", "part").count()
-    sizes = own.groupBy("host").agg(F.count("*").alias("pages"))
-    # The share bounds the list of a host: ten times the elements of an average page.
-    common = counts.where(F.col("count") >= LEAST_PAGES).join(sizes, "host").where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-    templates = common.groupBy("host").agg(F.collect_list("part").alias("template"))
+    sites = own.select("row", F.xxhash64(host_and_path(F.col("url"))[0]).alias("site"), "html")
+    found = saved(sites.mapInArrow(find, "row long, site long, page long, parts array<long>"), "parts")
+    parts = found.select("row", "site", "page", F.explode("parts").alias("part"))
+    counts = parts.select("site", "part", "page").distinct().groupBy("site", "part").count()
+    template = counts.where(F.col("count") >= LEAST_PAGES).select("site", "part")
+    # Each list has elements of its own page only.
+    lists = parts.join(template, ["site", "part"], "left_semi").groupBy("row").agg(F.collect_set("part").alias("template"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,5 +242,5 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             yield pa.RecordBatch.from_arrays(columns, ["id", "url", "text", "n_chars"])
 
     kind = own.schema["id"].dataType.simpleString()
-    done = own.join(templates, "host", "left").select("id", "url", "html", "template")
+    done = own.join(lists, "row", "left").select("id", "url", "html", "template")
     return done.mapInArrow(take, f"id {kind}, url string, text string, n_chars long").withColumnsRenamed({"id": id_col, "url": url_col})
