@@ -80,6 +80,18 @@ def test_tiered_union_adds_unarchived_keys_only(spark):
     assert sorted((r.id, r.tier) for r in got) == [("a", "archive"), ("c", "hot")]
 
 
+def test_tiered_reads_with_a_window(spark):
+    archived = obs_df(spark, [obs_row(at="2024-02-10 00:00:00", id="a"), obs_row(at="2024-02-25 00:00:00", id="b")])
+    hot = archived.unionByName(obs_df(spark, [obs_row(at="2024-03-05 00:00:00", id="c"),
+                                              obs_row(at="2024-03-12 00:00:00", id="d")]))
+    window = dict(start_date="2024-02-20", end_date="2024-03-10")
+    rows = history.history_tiered(hot, archived, "2024-03-15", **window)
+    assert [(r.id, r.tier) for r in rows.collect()] == [("b", "archive")]
+    assert sorted(r.series for r in series.history_plots(rows).collect()) == ["precipitation", "temperature"]
+    got = history.history_tiered_union(hot, archived, "2024-03-15", **window).collect()
+    assert sorted((r.id, r.tier) for r in got) == [("b", "archive"), ("c", "hot")]
+
+
 def test_pages_concatenate_to_the_whole_order(spark, monkeypatch):
     rows = [obs_row(at=f"2024-01-{1 + i % 28:02d} {i % 24:02d}:00:00", id=f"id{i:03d}") for i in range(90)]
     rows += [rows[5], rows[5]]  # identical rows sit together

@@ -2,9 +2,6 @@
 
 # Reporting date: the archive holds the months before this date's month.
 AS_OF = "2024-03-15"
-# Tiered reads start here: before AS_OF's month, so they read the archive.
-TIER_START = "2024-02-20"
-TIER_END = "2024-03-10"
 # Previous reload mark of the user list.
 PREVIOUS_USERS_MARK = "2024-06-01 00:00:00"
 # Creation time stamped on new location cache rows.
