@@ -178,6 +178,21 @@ def test_near_vectors(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd)
 
 
+def test_near_vectors_close_to_the_threshold(spark):
+    """Pairs with cosines from 0.90 to 0.92 in 64 dimensions, of which at least nine in ten are to be found."""
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, other = unit(rng.standard_normal((500, 64))), rng.standard_normal((500, 64))
+    other = unit(other - (one * other).sum(1, keepdims=True) * one)
+    cosine = rng.uniform(0.9001, 0.92, (500, 1))
+    own = np.concatenate([one, cosine * one + (1 - cosine**2) ** 0.5 * other])
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(own)], "vec_id long, embedding array<double>")
+    links = (own @ own.T >= 0.9).sum(1) - 1
+    assert links.sum() == 1000
+    got = {x.vec_id: x.n_links for x in near_vectors.near_vector_groups(table).collect()}
+    assert all(got[i] <= links[i] for i in range(1000)) and sum(got.values()) >= 0.9 * links.sum()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     # Made-up words: some mark the texts labelled toxic.
