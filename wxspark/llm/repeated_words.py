@@ -1,9 +1,9 @@
-"""Substring deduplication by words: a compacted de Bruijn graph of the corpus.
+"""Substring deduplication by words: passages of a fixed length that occur again.
 
-Word k-mers are the edges of the graph. Paths of k-mers without a branch are
-compacted to one hash each and matched through joins (:mod:`.windows`); where
-paths branch, the k-mers themselves, taken from the source text at the path's
-coordinates, decide which of them occur again.
+Windows of words are grouped into stretches by their smallest short gram, and
+stretches are matched through joins by one hash each (:mod:`.windows`). Where
+the stretches of a gram differ, single windows, taken from the source text at
+the stretch's coordinates, decide which of them occur again.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from .arrays import Spans, texts, words
 from .tables import row_key, saved
 from .windows import covered, find_stretches, split_stretches, with_places
 
-#: Words of the short grams that pair up paths.
+#: Words of the short grams that pair up stretches.
 GRAM = 11
 
 
