@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_copies, main_text, near_copies, near_vectors, packing, repeated_words, suffixes, toxicity, urls
+from . import benchmark_text, bpe, centroids, exact_copies, main_text, near_copies, near_vectors, packing, repeated_words, suffixes, toxicity, urls
 
 #: Rules for hosts and what lies below them: (host, path, verdict).
 URL_RULES = [
@@ -87,3 +87,23 @@ def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text.main_texts(read(spark, root, "pages"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings around 16 centroids after three rounds."""
+    return centroids.cluster_vectors(read(spark, root, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, how many words of theirs, and of which items."""
+    found = benchmark_text.benchmark_matches(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    items = F.array_sort(F.transform("items", lambda x: x["item"].cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "items",
+    )
