@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.countries import country_code_or_null
 from ..functions.text import uuid_from
+from ..functions.units import kelvin_to_fahrenheit
+from .asof import newest_before
 
 # Candidate box of the nearest-location lookup, in plain degrees (strict bounds).
 NEAREST_LAT_BOX = 0.007
@@ -210,37 +212,38 @@ def _cell(x: Column) -> Column:
     return F.floor(x / GRID_CELL).cast("bigint")
 
 
+def grid_pairs(points: DataFrame, places: DataFrame) -> DataFrame:
+    """Each (lat, lon) of ``points`` with every row of ``places`` whose ``latitude`` and ``longitude`` lie in the box around it.
+
+    The range condition runs as an equi-join on 0.01-degree grid cells: each
+    point is sent to its 3x3 neighbouring cells, places to their own cell, and
+    the exact box is applied to the pairs that share a cell.
+    """
+    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    probes = points.select("lat", "lon", F.explode(offsets).alias("_d")).select(
+        "lat", "lon", (_cell(F.col("lat")) + F.col("_d")["di"]).alias("_cy"), (_cell(F.col("lon")) + F.col("_d")["dj"]).alias("_cx")
+    )
+    cells = places.withColumn("_cy", _cell(F.col("latitude"))).withColumn("_cx", _cell(F.col("longitude")))
+    box = (F.abs(F.col("lat") - F.col("latitude")) < NEAREST_LAT_BOX) & (F.abs(F.col("lon") - F.col("longitude")) < NEAREST_LON_BOX)
+    return probes.join(cells, ["_cy", "_cx"]).where(box).drop("_cy", "_cx")
+
+
 def location_nearest(requests: DataFrame, cache: DataFrame, keys: KEYS = ("request_id",)) -> DataFrame:
     """Per coordinate request: the nearest cache row with ``|dlat| < 0.007`` and ``|dlon| < 0.008``.
 
-    Ties go to the newest row, then the smallest id. The range condition runs as
-    an equi-join on 0.01-degree grid cells: each distinct request point is sent
-    to its 3x3 neighbouring cells, cache rows to their own cell, and the exact
-    box is applied to the pairs that share a cell.
+    Ties go to the newest row, then the smallest id.
     """
     req = requests.select(*keys, "lat", "lon")
     points = req.select("lat", "lon").distinct()
-    offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    probes = points.select("lat", "lon", F.explode(offsets).alias("_d")).select(
-        "lat",
-        "lon",
-        (_cell(F.col("lat")) + F.col("_d")["di"]).alias("_cy"),
-        (_cell(F.col("lon")) + F.col("_d")["dj"]).alias("_cx"),
-    )
     # Of rows at one point only the newest can win, so repeats don't multiply the pairs.
-    cells = _prefixed(newest_per(cache, ["latitude", "longitude"]), "c_").withColumn("_cy", _cell(F.col("c_latitude"))).withColumn(
-        "_cx", _cell(F.col("c_longitude"))
-    )
-    dlat = F.col("lat") - F.col("c_latitude")
-    dlon = F.col("lon") - F.col("c_longitude")
-    pairs = probes.join(cells, ["_cy", "_cx"]).where(
-        (F.abs(dlat) < NEAREST_LAT_BOX) & (F.abs(dlon) < NEAREST_LON_BOX)
-    )
+    pairs = grid_pairs(points, newest_per(cache, ["latitude", "longitude"]))
+    dlat = F.col("lat") - F.col("latitude")
+    dlon = F.col("lon") - F.col("longitude")
     packed = F.struct(
         (dlat * dlat + dlon * dlon).alias("_d2"),
-        (-F.unix_micros("c_created_at")).alias("_age"),
-        F.col("c_id").alias("_id"),
-        *[F.col(f"c_{c}").alias(f"c_{c}") for c in schemas.LOCATION_CACHE_COLUMNS],
+        (-F.unix_micros("created_at")).alias("_age"),
+        F.col("id").alias("_id"),
+        *[F.col(c).alias(f"c_{c}") for c in schemas.LOCATION_CACHE_COLUMNS],
     )
     best = pairs.groupBy("lat", "lon").agg(F.min(packed).alias("_w")).select(
         "lat", "lon", *[F.col("_w")[f"c_{c}"].alias(f"c_{c}") for c in schemas.LOCATION_CACHE_COLUMNS]
@@ -322,7 +325,9 @@ def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFram
     """New cache rows for missed locations from the first result of their geocoder reply.
 
     One row per missed (kind, value), from its smallest request id with a usable
-    reply; ``created_at`` is ``as_of`` and ``id`` is derived from the location.
+    reply; ``created_at`` is ``as_of``. ``id`` is derived from the request's
+    location, and one that the cache has already isn't made again: a request can
+    miss the row that it led to, say by another spelling of the country.
     """
     rep = distinct_replies(replies).where(F.size("results") > 0).select(
         "request_id", F.col("forward").alias("_fwd"), F.get(F.col("results"), 0).alias("_r0")
@@ -335,8 +340,8 @@ def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFram
     created = F.lit(as_of).cast("timestamp")
     lat = F.when(kind == "zip", F.col("_w._r0.lat")).when(kind == "city", F.col("_w._fwd.lat")).otherwise(F.col("lat"))
     lon = F.when(kind == "zip", F.col("_w._r0.lon")).when(kind == "city", F.col("_w._fwd.lon")).otherwise(F.col("lon"))
-    return first.select(
-        uuid_from(kind, F.col("zip"), F.col("country_code"), F.col("q"), F.col("lat"), F.col("lon"), created).alias("id"),
+    rows = first.select(
+        uuid_from(kind, F.col("zip"), F.col("country_code"), F.col("q"), F.col("lat"), F.col("lon")).alias("id"),
         F.col("_w._r0.name").alias("location_name"),
         lat.alias("latitude"),
         lon.alias("longitude"),
@@ -345,6 +350,7 @@ def location_cache_fill(requests: DataFrame, cache: DataFrame, replies: DataFram
         F.when(kind == "city", F.col("q")).alias("city_name"),
         created.alias("created_at"),
     )
+    return rows.join(cache.select("id"), "id", "left_anti").select(*schemas.LOCATION_CACHE_COLUMNS)
 
 
 def location_resolve_text(spark: SparkSession, requests: DataFrame, cache: DataFrame) -> DataFrame:
@@ -372,3 +378,33 @@ def location_resolve_text(spark: SparkSession, requests: DataFrame, cache: DataF
         F.when(hit, "cache").when(coord, "request").otherwise("none").alias("resolved_by"),
         "cache_id",
     )
+
+
+def weather_for_requests(resolved: DataFrame, obs: DataFrame, fresh_seconds: int = 3600) -> DataFrame:
+    """For each resolved request, the newest observation near its place at or before ``requested_at``.
+
+    "Near" is the box of :func:`location_nearest`, around the observation's own
+    coordinates. Requests and observations meet at the different positions that
+    were observed, of which few lie in one box, and are then joined in time.
+    ``fresh`` tells whether the observation is younger than ``fresh_seconds``.
+    """
+    asked = resolved.select("request_id", F.col("requested_at").alias("at"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    near = grid_pairs(asked.select("lat", "lon").distinct(), obs.select("latitude", "longitude").distinct())
+    place = ["latitude", "longitude"]
+    seen = obs.select(*place, F.col("created_at").alias("at"), "id", "location_name", "temperature", "condition")
+    seen = seen.join(near.select(*place).distinct(), place, "left_semi")
+    found = newest_before(seen, asked.join(near, ["lat", "lon"]).drop("lat", "lon"), place, tie="id").where("event is not null")
+    best = found.groupBy("request_id").agg(F.min_by("event", F.struct(-F.unix_micros("event.at"), "event.id")).alias("event"))
+    age = F.floor((F.unix_micros("requested_at") - F.unix_micros("event.at")) / 1_000_000)
+    return resolved.join(best, "request_id", "left").select(
+        "request_id",
+        "latitude",
+        "longitude",
+        F.col("event.id").alias("observation_id"),
+        "event.location_name",
+        F.col("event.at").alias("observed_at"),
+        age.alias("age_seconds"),
+        F.coalesce(age < fresh_seconds, F.lit(False)).alias("fresh"),
+        kelvin_to_fahrenheit(F.col("event.temperature")).alias("temperature_f"),
+        "event.condition",
+    )

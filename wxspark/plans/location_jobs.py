@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import locations as loc
 from ..session import checkpoint_root, configure, run_folder
+from ..sources.archive import path_exists
 from ..tables import read_table
 from . import defaults as d
 
@@ -167,11 +169,19 @@ WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL
 """
 
 
+def _cache(spark: SparkSession, root: str, cache_path: str | None) -> DataFrame:
+    """The location cache with the rows that earlier runs added at ``cache_path``."""
+    cache = _t(spark, root, "location_cache")
+    if cache_path and path_exists(spark, cache_path):
+        cache = cache.unionByName(spark.read.schema(schemas.LOCATION_CACHE).parquet(cache_path))
+    return cache
+
+
 def location_resolve(spark: SparkSession, root: str, cache_path: str | None = None,
                      as_of=d.CACHE_FILL_AS_OF) -> DataFrame:
     """Coordinates of every request and how they were found; new cache rows for geocoded misses
     are appended to ``cache_path`` (a new folder by default)."""
-    req, cache = _t(spark, root, "location_requests"), _t(spark, root, "location_cache")
+    req, cache = _t(spark, root, "location_requests"), _cache(spark, root, cache_path)
     replies = _t(spark, root, "geocoder_responses")
     checkpoint_root(spark)
     # The lookups run once; both the new cache rows and the resolution reuse them.
@@ -191,11 +201,11 @@ def location_cache_fill(spark: SparkSession, root: str, as_of=d.CACHE_FILL_AS_OF
                         cache_path: str | None = None) -> DataFrame:
     """New cache rows for missed locations from their geocoder replies.
 
-    The rows are appended to ``cache_path`` (a new folder by default); their ids
-    derive from the location and ``as_of``, so the returned rows are the ones written.
+    The rows are appended to ``cache_path`` (a new folder by default), which
+    belongs to the cache from then on: another run adds only what is still missing.
     """
     rows = loc.location_cache_fill(
-        _t(spark, root, "location_requests"), _t(spark, root, "location_cache"),
+        _t(spark, root, "location_requests"), _cache(spark, root, cache_path),
         _t(spark, root, "geocoder_responses"), as_of,
     )
     checkpoint_root(spark)
@@ -296,3 +306,29 @@ SELECT o.rid AS request_id, o.position, o.kind,
        c.id AS cache_id
 FROM o LEFT JOIN hits h USING (request_id) LEFT JOIN location_cache c ON c.id = h.cid
 """
+
+
+def weather_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's newest weather near the requested place by then, and whether it is fresh enough."""
+    req, obs = _t(spark, root, "location_requests"), _t(spark, root, "weather_obs")
+    resolved = loc.location_resolve(req, _t(spark, root, "location_cache"), _t(spark, root, "geocoder_responses"))
+    checkpoint_root(spark)
+    # Places and times are looked at several times, the lookups behind them run once.
+    resolved = resolved.join(req.select("request_id", "requested_at"), "request_id").checkpoint(eager=True)
+    return loc.weather_for_requests(resolved, obs)
+
+
+WEATHER_FOR_REQUESTS_SQL = f"""
+WITH v AS ({LOCATION_RESOLVE_SQL}),
+q AS (SELECT v.request_id, v.latitude, v.longitude, r.requested_at FROM v JOIN location_requests r USING (request_id)),
+m AS (
+  SELECT q.request_id, o.id, o.location_name, o.created_at, o.temperature, o.condition,
+         row_number() OVER (PARTITION BY q.request_id ORDER BY o.created_at DESC, o.id) AS rn
+  FROM q JOIN weather_obs o ON abs(q.latitude - o.latitude) < 0.007 AND abs(q.longitude - o.longitude) < 0.008
+    AND o.created_at <= q.requested_at)
+SELECT q.request_id, q.latitude, q.longitude, m.id AS observation_id, m.location_name, m.created_at AS observed_at,
+       ((epoch_us(q.requested_at) - epoch_us(m.created_at)) // 1000000)::BIGINT AS age_seconds,
+       coalesce((epoch_us(q.requested_at) - epoch_us(m.created_at)) // 1000000 < 3600, false) AS fresh,
+       m.temperature * 1.8 - 459.67 AS temperature_f, m.condition
+FROM q LEFT JOIN m ON m.request_id = q.request_id AND m.rn = 1
+"""

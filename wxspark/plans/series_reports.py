@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import history, observations, reports, series
+from ..operators import forecasts, history, observations, reports, series
 from ..session import configure, run_folder
 from ..sources import documents
 from ..tables import read_table
@@ -276,3 +276,21 @@ WEATHER_DOCUMENTS_SQL = (
     + ", ".join(f"NULL::{t}" for t in _DOC_TYPES.values())
     + f" FROM weather_docs WHERE NOT {is_object()}"
 )
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far temperature forecasts were off, for each location and number of days ahead."""
+    return forecasts.forecast_accuracy(_entries(spark, root), read_table(spark, root, "weather_obs"))
+
+
+FORECAST_ACCURACY_SQL = f"""
+WITH {ENTRIES_CTE},
+e AS (SELECT doc_id, request, position, epoch(dt)::BIGINT AS t, temp FROM entries WHERE dt IS NOT NULL AND temp IS NOT NULL),
+d AS (SELECT *, ((t - min(t) OVER (PARTITION BY doc_id)) // 86400)::INT AS days_ahead FROM e),
+m AS (
+  SELECT d.*, o.temperature, row_number() OVER (PARTITION BY doc_id, position ORDER BY abs(o.dt - t), o.dt, o.id) AS rn
+  FROM d LEFT JOIN weather_obs o ON o.location_name = d.request AND o.dt BETWEEN t - 5400 AND t + 5400)
+SELECT request AS location_name, days_ahead, count(*) AS entries, count(temperature) AS matched,
+       avg((temp - temperature) * 1.8) AS mean_error_f, avg(abs((temp - temperature) * 1.8)) AS mean_abs_error_f
+FROM m WHERE rn = 1 GROUP BY 1, 2
+"""

@@ -81,18 +81,22 @@ def write_months(
     files_per_month: int | None = None,
     max_records_per_file: int = 5_000_000,
     dynamic: bool = False,
+    months: int | None = None,
 ) -> None:
     """Write rows (with ``year``/``month``) as month partitions.
 
-    Each month is spread over ``files_per_month`` tasks by a row hash (by
-    default sized from the input so a file holds about 512 MB), so one busy
-    month is not one task, and rows are sorted by location and time inside
+    Each month is spread over ``files_per_month`` tasks by a row hash, so one
+    busy month is not one task. By default their number comes from the size of
+    the input and the number of ``months`` it has, counted if not given, so that
+    a file holds about 512 MB. Rows are sorted by location and time inside
     each file so row-group statistics can skip data on those columns.
     """
-    if files_per_month is None:
-        files_per_month = files_per_month_for(df)
     if "year" not in df.columns:
         df = with_month(df)
+    if files_per_month is None:
+        files_per_month = files_per_month_for(df)
+        if files_per_month > 1:
+            files_per_month = files_per_month_for(df, months or len(_months_of(df)))
     out = (
         df.repartition(F.col("year"), F.col("month"), _salt(files_per_month))
         .sortWithinPartitions("year", "month", "location_name", "created_at")
@@ -143,11 +147,53 @@ def _months_of(df: DataFrame) -> list[tuple[int, int]]:
     return sorted((r["year"], r["month"]) for r in df.select(*MONTH_COLUMNS).distinct().collect())
 
 
-def _month_in(months: list[tuple[int, int]]):
+def month_in(months: list[tuple[int, int]]):
+    """Whether a row is of one of these months; prunes partitions."""
     keys = [y * 100 + m for y, m in months]
     return month_key(F.col("year"), F.col("month")).isin(keys)
 
 
+def month_states(spark: SparkSession, path: str) -> dict[tuple[int, int], str]:
+    """``files:bytes:latest modification`` of each month with a data file, from the file listing alone."""
+    jvm = spark.sparkContext._jvm
+    found = {}
+    for year, month in stored_months(spark, path):
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/year={year}/month={month}")
+        files = [x for x in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder) if not x.getPath().getName().startswith((".", "_"))]
+        found[year, month] = f"{len(files)}:{sum(x.getLen() for x in files)}:{max(x.getModificationTime() for x in files)}"
+    return found
+
+
+def read_months(spark: SparkSession, path: str, months: list[tuple[int, int]] | None = None) -> DataFrame:
+    """Observation rows with ``year`` and ``month`` of a month-partitioned archive, which may be missing or empty."""
+    columns = f"{schemas.OBS_DDL}, year int, month int"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    # The partition columns are stated: an empty archive has no folder to infer them from.
+    rows = spark.read.schema(columns).parquet(path)
+    return rows if months is None else rows.where(month_in(months))
+
+
+#: Columns of a digest: the row count, and the row hashes summed in three parts, none of which can overflow.
+DIGEST = ["row_count", "high", "middle", "low"]
+
+
+def row_hash(seed: int = 42):
+    """A 64-bit hash of all observation columns; which of them are null counts too."""
+    return F.xxhash64(F.lit(seed), *schemas.OBS_COLUMNS, *(F.isnull(c) for c in schemas.OBS_COLUMNS))
+
+
+def day_digests(rows: DataFrame, days: bool = True) -> DataFrame:
+    """Digest of the rows of each UTC day (or month): equal for the same rows in any order.
+
+    Only these sums are shuffled, and digests of separate rows add up to that of all.
+    """
+    hashed, part = rows.withColumn("_hash", row_hash()), F.lit((1 << 21) - 1)
+    keys = [*MONTH_COLUMNS, *([F.to_date("created_at").alias("day")] if days else [])]
+    sums = [F.shiftright("_hash", 42), F.shiftright("_hash", 21).bitwiseAND(part), F.col("_hash").bitwiseAND(part)]
+    return hashed.groupBy(*keys).agg(F.count("*").alias(DIGEST[0]), *(F.sum(x).alias(name) for x, name in zip(sums, DIGEST[1:], strict=True)))
+
+
 def stored_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
     """Months that have a data file in their ``year=Y/month=M`` folder (file-system listing only)."""
     if not path_exists(spark, path):
@@ -169,6 +215,17 @@ def stored_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
     return months
 
 
+def _altered_months(old: DataFrame, new: DataFrame) -> list[tuple[int, int]]:
+    """Months in which a new row isn't stored yet, or a row is stored more than once.
+
+    Two hashes of each row are compared instead of the row itself, so that a
+    month that stays as it is costs a shuffle of some 20 bytes a row.
+    """
+    hashes = [*MONTH_COLUMNS, row_hash().alias("a"), row_hash(7).alias("b")]
+    both = old.select(*hashes, F.lit(1).alias("stored")).unionByName(new.select(*hashes, F.lit(0).alias("stored")))
+    return _months_of(both.groupBy(*MONTH_COLUMNS, "a", "b").agg(F.sum("stored").alias("copies")).where("copies != 1"))
+
+
 def merge_into_archive(
     spark: SparkSession, archive_path: str, rows: DataFrame, staging_path: str
 ) -> DataFrame:
@@ -177,9 +234,9 @@ def merge_into_archive(
     A touched month becomes the union of its stored rows and the new ones, rows
     equal in all 22 columns kept once (nulls equal). A month the archive does
     not hold yet is written straight in. A stored month is rewritten, through a
-    staging folder, only when a row is new to it or stored more than once; one
-    aggregate over both tables finds those months. Returns one row per month now
-    in the archive: ``year, month, row_count, files, bytes, rewritten``.
+    staging folder, only when a row is new to it or stored more than once.
+    Returns one row per month now in the archive:
+    ``year, month, row_count, files, bytes, rewritten``.
     """
     new = with_month(rows.select(*schemas.OBS_COLUMNS))
     months = _months_of(new)
@@ -188,16 +245,14 @@ def merge_into_archive(
     touched = [m for m in months if m in stored]
     changed = list(fresh)
     if fresh:
-        write_months(new.where(_month_in(fresh)).distinct(), archive_path, mode="overwrite", dynamic=True)
+        write_months(new.where(month_in(fresh)).distinct(), archive_path, mode="overwrite", dynamic=True, months=len(fresh))
     if touched:
-        old = read_archive(spark, archive_path).where(_month_in(touched))
-        old = old.select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
-        both = old.withColumn("_stored", F.lit(1)).unionByName(new.where(_month_in(touched)).withColumn("_stored", F.lit(0)))
-        copies = both.groupBy(*schemas.OBS_COLUMNS, *MONTH_COLUMNS).agg(F.sum("_stored").alias("_copies"))
-        altered = _months_of(copies.where("_copies != 1"))
+        old, own = read_months(spark, archive_path, touched), new.where(month_in(touched))
+        altered = _altered_months(old, own)
         if altered:
-            write_months(copies.where(_month_in(altered)).drop("_copies"), staging_path, mode="errorifexists")
-            write_months(read_archive(spark, staging_path), archive_path, mode="overwrite", dynamic=True)
+            both = old.where(month_in(altered)).unionByName(own.where(month_in(altered)))
+            write_months(both.distinct(), staging_path, mode="errorifexists", months=len(altered))
+            write_months(read_months(spark, staging_path), archive_path, mode="overwrite", dynamic=True, months=len(altered))
         changed += altered
     report_ddl = "year int, month int, row_count bigint, files int, bytes bigint, rewritten boolean"
     if not stored and not months:
@@ -232,7 +287,7 @@ def delete_from_archive(
     rewritten (staged first). A month left with no rows keeps no data file, and
     no longer counts as stored.
     """
-    archive = read_archive(spark, archive_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
+    archive = read_months(spark, archive_path)
     keys = ids.select(F.col(ids.columns[0]).cast("string").alias("id")).distinct()
     # One row per touched month: bounded by the calendar.
     removed = {
@@ -242,15 +297,14 @@ def delete_from_archive(
     if not removed:
         return 0
     months = sorted(removed)
-    touched = archive.where(_month_in(months))
+    touched = archive.where(month_in(months))
     totals = {(r["year"], r["month"]): r["count"] for r in touched.groupBy(*MONTH_COLUMNS).count().collect()}
     emptied = [m for m in months if totals[m] == removed[m]]
     kept = [m for m in months if m not in emptied]
     if kept:
-        remaining = touched.where(_month_in(kept)).join(keys, "id", "left_anti")
-        write_months(remaining, staging_path, mode="errorifexists")
-        staged = read_archive(spark, staging_path).select(*schemas.OBS_COLUMNS, *MONTH_COLUMNS)
-        write_months(staged, archive_path, mode="overwrite", dynamic=True)
+        remaining = touched.where(month_in(kept)).join(keys, "id", "left_anti")
+        write_months(remaining, staging_path, mode="errorifexists", months=len(kept))
+        write_months(read_months(spark, staging_path), archive_path, mode="overwrite", dynamic=True, months=len(kept))
     # Without rows, a partitioned write leaves no file behind.
     empty = spark.createDataFrame([], schemas.OBS).withColumn("part", F.lit(0))
     for y, m in emptied:
