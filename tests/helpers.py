@@ -10,6 +10,7 @@ import duckdb
 TABLES = [
     "weather_obs", "weather_docs", "forecast_docs", "history_imports", "location_requests", "geocoder_responses",
     "location_cache", "file_manifest", "local_files", "remote_listing", "authorized_users",
+    "collector_log", "tracked_locations",
 ]
 
 

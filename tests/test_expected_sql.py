@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from wxspark.plans import archive_jobs, history_reports, location_jobs, series_reports, stream_jobs, sync_jobs
+from wxspark.plans import archive_jobs, history_reports, location_jobs, recording_jobs, series_reports, stream_jobs, sync_jobs
 
 from .helpers import assert_same_rows, duck_over, duck_rows, spark_rows
 
-MODULES = [archive_jobs, history_reports, location_jobs, series_reports, stream_jobs, sync_jobs]
+MODULES = [archive_jobs, history_reports, location_jobs, recording_jobs, series_reports, stream_jobs, sync_jobs]
 
 
 def _pairs():

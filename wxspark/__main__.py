@@ -19,9 +19,9 @@ import argparse
 import inspect
 import sys
 
-from .plans import archive_jobs, history_reports, location_jobs, series_reports, stream_jobs, sync_jobs
+from .plans import archive_jobs, history_reports, location_jobs, recording_jobs, series_reports, stream_jobs, sync_jobs
 
-MODULES = [history_reports, series_reports, archive_jobs, location_jobs, sync_jobs, stream_jobs]
+MODULES = [history_reports, series_reports, archive_jobs, location_jobs, sync_jobs, stream_jobs, recording_jobs]
 ALIASES = {
     "import": "history_import_json",
     "export": "history_export_json",

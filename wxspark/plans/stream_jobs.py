@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..session import configure, run_folder
 from ..sources.archive import archive_scan
 from ..streaming import record, throttle
-from ..tables import table_path
+from ..tables import read_table, table_path
 from .document_sql import WINNERS_CTE, is_object, text, throttle_sql, whole
 from .history_reports import OBS_SELECT
 
@@ -25,10 +25,19 @@ def _landing(root: str, name: str) -> str:
 
 def stream_record(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Record the landed current-weather documents into a history table; return the history."""
+    return _recorded(spark, root, work, None)
+
+
+def stream_record_tracked(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """As ``stream_record``, but for the locations of the tracked list only; return the history."""
+    return _recorded(spark, root, work, read_table(configure(spark), root, "tracked_locations"))
+
+
+def _recorded(spark: SparkSession, root: str, work: str | None, tracked: DataFrame | None) -> DataFrame:
     configure(spark)
     work = work or run_folder(spark, "record")
     q = record.stream_record(spark, _landing(root, "weather_docs"), f"{work}/history", f"{work}/quarantine",
-                             f"{work}/checkpoint")
+                             f"{work}/checkpoint", tracked=tracked)
     q.awaitTermination()
     return archive_scan(spark, f"{work}/history")
 
@@ -58,6 +67,10 @@ def stream_forecast_throttle(spark: SparkSession, root: str, work: str | None =
 
 STREAM_RECORD_SQL = f"WITH {WINNERS_CTE} SELECT {OBS_SELECT} FROM winners"
 
+STREAM_RECORD_TRACKED_SQL = (
+    f"WITH {WINNERS_CTE} SELECT {OBS_SELECT} FROM winners WHERE location_name IN (SELECT location_name FROM tracked_locations)"
+)
+
 STREAM_THROTTLE_SQL = throttle_sql(
     f"SELECT doc_id, landed_at, coalesce(request, {text('$.name')}) AS location, {whole('$.dt')} AS event_time "
     f"FROM weather_docs WHERE {is_object()} AND {whole('$.dt')} IS NOT NULL",

@@ -80,6 +80,7 @@ MANIFEST_DDL = (
 MANIFEST = MANIFEST_DDL
 MANIFEST_COLUMNS = [part.split()[0] for part in MANIFEST_DDL.split(", ")]
 LISTING = "key string, etag string, timestamp bigint, size bigint"
+TRACKED_LOCATIONS = "location_name string, added_at timestamp"
 USERS = "email string, created_at timestamp, deleted_at timestamp"
 
 # Table name -> schema for every table a job may read from a folder of tables.
@@ -95,4 +96,6 @@ TABLES = {
     "local_files": LISTING,
     "remote_listing": LISTING,
     "authorized_users": USERS,
+    "collector_log": WEATHER_DOCS,
+    "tracked_locations": TRACKED_LOCATIONS,
 }

@@ -41,19 +41,21 @@ def record_batch(batch: DataFrame, batch_id: int, history_path: str, quarantine_
                  tracked: DataFrame | None = None) -> None:
     """Record one micro-batch of landed documents (see module docstring).
 
-    With ``tracked`` (a table of ``location_name`` labels), only documents of
-    those locations are recorded: a stream-static semi-join.
+    With ``tracked`` (a table of ``location_name`` labels), documents of other
+    locations are neither recorded nor quarantined: a stream-static semi-join.
     """
     spark = batch.sparkSession
-    checked = validated(weather_documents(batch, keep_payload=True), keep_rejected=True).persist()
+    docs = weather_documents(batch, keep_payload=True)
+    if tracked is not None:
+        labels = tracked.select(F.col("location_name").alias("_label")).distinct()
+        docs = docs.join(labels, F.coalesce("request", "name") == F.col("_label"), "left_semi")
+    checked = validated(docs, keep_rejected=True).persist()
     try:
         rejected = rejected_documents(checked).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             quarantine_path
         )
         accepted = checked.where(F.col("valid")).drop("valid", "reasons", "request", "payload")
-        if tracked is not None:
-            accepted = accepted.join(tracked.select("location_name").distinct(), "location_name", "left_semi")
         winners = first_per_key(accepted, ["dt", "location_name"], ["landed_at", "doc_id"])
         month = F.year("created_at") * 100 + F.month("created_at")
         bounds = winners.agg(F.min(month).alias("lo"), F.max(month).alias("hi"),
