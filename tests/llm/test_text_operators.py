@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -237,17 +238,51 @@ def page_texts(spark, pages):
     return [x.text for x in main_text.main_texts(own).orderBy("page_id").collect()]
 
 
-def test_recurring_elements_of_articles_are_template(spark):
-    """Made-up pages: notices recur within their articles, while list items, headings and copied pages are text."""
-    notice = "<p>Our summer offer ends on Sunday.</p>"
-    page = "<article><h2>Needs</h2><p>Text {0} is <a href=/x>here</a>.</p>{1}<ul><li><a href=/salt>Salt</a><li>Item {0}</ul><div>Write to us</div></article>"
-    own = [("http://a.org/%d" % i, page.format(i, notice)) for i in range(6)]
+def test_recurring_boxes_of_articles_are_template(spark):
+    """Made-up pages: boxes with links recur within their articles; sentences, list items, headings and copied pages are text."""
+    box = "<div>Our summer offer: <a href=/s>see it</a></div>"
+    page = "<article><h2>Needs</h2><p>A sentence all share.</p><p>Text {0} is <a href=/x>here</a>.</p>{1}<ul><li><a href=/salt>Salt</a><li>Item {0}</ul><p><b>So it ends.</b></article>"
+    own = [("http://a.org/%d" % i, page.format(i, box)) for i in range(6)]
     copies = [("http://a.org/c?%d" % i, f"<article><h1>One title</h1><p>A copied text.</p><p>And its end.</p><i>{i}</i></article>") for i in range(6)]
-    other = [("http://b.org/", page.format(9, notice))]
+    other = [("http://b.org/", page.format(9, box))]
     got = page_texts(spark, own + copies + other)
-    assert got[:6] == [f"Needs\nText {i} is here.\nSalt\nItem {i}" for i in range(6)]
+    assert got[:6] == [f"Needs\nA sentence all share.\nText {i} is here.\nSalt\nItem {i}\nSo it ends." for i in range(6)]
     assert got[6:12] == [f"One title\nA copied text.\nAnd its end.\n{i}" for i in range(6)]
-    assert "summer offer" in got[12] and "Write to us" in got[12]
+    assert "summer offer" in got[12]
+
+
+def test_forms_notices_and_sidebars_of_articles_go(spark):
+    """Made-up pages with what isn't text between the paragraphs, different on each."""
+    between = "<form action=/s>Mail {0}<input></form><div class=notice>We use {0} cookies</div><section id=sidebar>More on {0}</section>"
+    page = "<article><p>The first paragraph of {0}.</p>" + between + "<p>And the second, a longer one, on what {0} did and what came of it.</p></article>"
+    got = page_texts(spark, [("http://a.org/", page.format(x)) for x in ("this", "that")])
+    assert got == [f"The first paragraph of {x}.\nAnd the second, a longer one, on what {x} did and what came of it." for x in ("this", "that")]
+
+
+def test_long_inputs_take_linear_time():
+    scores = np.tile([1.0, -1.5, 2.0, -0.5], 50_000)
+    pages = ["</b>" * 100_000 + "<p>x", "<ul>" + "<li><b>x" * 50_000, "<p><i>x" * 50_000, "<div>" * 100_000 + "x" + "</div>" * 100_000]
+    began = time.process_time()
+    assert len(toxicity.maximal_segments(scores)) > 0
+    assert all("x" in "".join(main_text.Page(page).lines()) for page in pages)
+    assert time.process_time() - began < 30
+
+
+def plain_segments(scores):
+    """All maximal scoring segments by their definition: the best one, then those of what lies on either side."""
+    best = max(((sum(scores[a:b]), -a, -b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0, 0, 0))
+    if best[0] <= 0:
+        return []
+    a, b = -best[1], -best[2]
+    return plain_segments(scores[:a]) + [(a, b)] + [(b + x, b + y) for x, y in plain_segments(scores[b:])]
+
+
+def test_maximal_segments_by_definition():
+    rng = random.Random(9)
+    for _ in range(150):
+        # Odd multiples of different sizes, so that no two sums are equal.
+        scores = [rng.choice([-1, 1]) * (rng.random() + 0.01) for _ in range(rng.randint(0, 25))]
+        assert [x[:2] for x in toxicity.maximal_segments(np.array(scores))] == plain_segments(scores)
 
 
 def test_names_never_remove_the_article(spark):

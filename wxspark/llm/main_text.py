@@ -2,8 +2,10 @@
 
 Every element of the main text is hashed with all it holds. Spark counts the
 different pages of a host that each hash occurs on, and what recurs is site
-template, also within an article. Menus, footers, adverts and comments can differ
-on every page; they go where the markup names them.
+template. Paragraphs and parts of a line never are, since different articles share
+sentences, and within a marked article only what holds links or controls can be.
+Menus, footers, adverts and comments can differ on every page; they go where the
+markup names them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import heapq
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator
 from hashlib import blake2b
 
@@ -47,7 +50,12 @@ OUTSIDE = frozenset(["header"])
 VARYING = frozenset(
     "ad ads advert adverts advertisement advertising sponsored comment comments comment-list commentlist disqus_thread respond replies".split()
 )
-AROUND = frozenset("sidebar complementary nav navbar navigation menu breadcrumb breadcrumbs footer contentinfo pagination pager".split())
+AROUND = frozenset(
+    "sidebar complementary nav navbar navigation menu breadcrumb breadcrumbs footer contentinfo pagination pager"
+    " notice notices cookie cookies cookie-notice newsletter subscribe signup".split()
+)
+#: What makes an element of an article more than text.
+LINKS = frozenset("a button input label select".split())
 #: A start tag of one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
@@ -68,11 +76,17 @@ def names(attributes: str) -> frozenset[str]:
 def parse(page: str) -> tuple[list[list], list[tuple[int, int, str]]]:
     """Elements as [start, stop, tag, names], and texts as (position, block, text); a new block begins at each block-level tag."""
     elements, pieces, stack, block, at = [], [], [], 0, 0
+    # How many elements of each name are open, and where in the stack those are that aren't inline.
+    opened: Counter[str] = Counter()
+    blocks: list[int] = []
 
     def close(depth: int, stop: int) -> None:
         for i in stack[depth:]:
             elements[i][1] = stop
+            opened[elements[i][2]] -= 1
         del stack[depth:]
+        while blocks and blocks[-1] >= depth:
+            blocks.pop()
 
     size = len(page)
     while at < size:
@@ -94,10 +108,11 @@ def parse(page: str) -> tuple[list[list], list[tuple[int, int, str]]]:
         elif tag == "br":
             pieces.append((start, block, " "))
         if found[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if elements[stack[depth]][2] == tag:
-                    close(depth, at)
-                    break
+            if opened[tag]:
+                depth = len(stack) - 1
+                while elements[stack[depth]][2] != tag:
+                    depth -= 1
+                close(depth, at)
             continue
         if tag in VOID or found[3].endswith("/") and tag not in INLINE and tag not in ENDS_PARAGRAPH:
             continue
@@ -106,13 +121,16 @@ def parse(page: str) -> tuple[list[list], list[tuple[int, int, str]]]:
             at = raw_end.end() if raw_end else size
             continue
         enders = ("p",) if tag in ENDS_PARAGRAPH else SIBLINGS.get(tag, ())
-        for depth in range(len(stack) - 1, -1, -1):
+        # An open paragraph may lie between an item and the one before it.
+        for depth in blocks[:-3:-1]:
             name = elements[stack[depth]][2]
             if name in enders:
                 close(depth, start)
+            if name != "p" or name in enders:
                 break
-            if name not in INLINE and name != "p":
-                break
+        if tag not in INLINE:
+            blocks.append(len(stack))
+        opened[tag] += 1
         stack.append(len(elements))
         elements.append([start, size, tag, names(found[3])])
     return elements, pieces
@@ -144,6 +162,7 @@ class Page:
         starts, sums = [x[0] for x in solid], [0]
         for x in solid:
             sums.append(sums[-1] + x[2])
+        links = [x[0] for x in elements if x[2] in LINKS]
         self.dropped, self.others = [], []
         part, upto, items = 0, 0, []
         for start, stop, tag, named in elements:
@@ -156,11 +175,10 @@ class Page:
             first, last = bisect_left(starts, start), bisect_left(starts, stop)
             if first == last:
                 continue
-            if marked:
-                drop = tag in DROPPED or not VARYING.isdisjoint(named)
-            else:
-                # What holds most of the text holds the article, whatever its name.
-                drop = tag in DROPPED or tag in OUTSIDE or named and 2 * (sums[last] - sums[first]) <= sums[-1]
+            whole = sums[bisect_left(starts, self.main[part][1])] - sums[bisect_left(starts, self.main[part][0])]
+            # What holds most of the text holds the article, whatever its name.
+            drop = tag in DROPPED or (named or tag == "form") and 2 * (sums[last] - sums[first]) <= whole
+            drop = drop or (not VARYING.isdisjoint(named) if marked else tag in OUTSIDE)
             if drop:
                 self.dropped.append((start, stop))
                 upto = stop
@@ -171,7 +189,10 @@ class Page:
                 items.append((stop, first, last))
             # A part of a line, or all that an item holds, is no element of its own.
             elif (
-                (first == 0 or solid[first - 1][1] != solid[first][1])
+                tag != "p"
+                and tag not in INLINE
+                and (not marked or bisect_left(links, start) < bisect_left(links, stop))
+                and (first == 0 or solid[first - 1][1] != solid[first][1])
                 and (last == len(solid) or solid[last - 1][1] != solid[last][1])
                 and not (items and items[-1][1:] == (first, last))
             ):

@@ -64,22 +64,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score), by the scan of Ruzzo and Tompa.
 
     Each candidate keeps the sum before it and up to its end. A new one joins
-    the last candidate that began lower, if that raises its end.
+    the last candidate that began lower, if that raises its end. Candidates also
+    know the last one that began lower than they did, so the search passes over
+    each of them once and the scan takes linear time.
     """
-    found: list[tuple[int, int, float, float]] = []
-    sums = np.concatenate(([0.0], np.cumsum(scores)))
+    found: list[tuple[int, int, float, float, int]] = []
+    sums = np.concatenate(([0.0], np.cumsum(scores))).tolist()
     for i in np.flatnonzero(scores > 0).tolist():
-        start, before, upto = i, sums[i], sums[i + 1]
+        start, before, upto, k = i, sums[i], sums[i + 1], len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= upto:
-                found.append((start, i + 1, before, upto))
+                found.append((start, i + 1, before, upto, k))
                 break
-            start, before = found[k][0], found[k][2]
+            start, _, before, _, lower = found[k]
             del found[k:]
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+            k = lower
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def evidence(segments: list[tuple[int, int, float]], length: int, model: Model) -> tuple[float, float]:
