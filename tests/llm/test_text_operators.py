@@ -150,6 +150,18 @@ def test_packing(docs, rows, nothing):
     assert packing.pack(packing.token_pieces(nothing)).count() == 0
 
 
+def test_token_ids_are_those_of_the_tokenizer_file():
+    """Made-up texts of letters, marks and white space of many kinds, with the name of a special token among them."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encode = packing.Tokenizer.from_file(file), packing.worker_encoder(file)
+    rng = random.Random(7)
+    settled = [chr(i) for i in [*range(0x250), *range(0x2000, 0x2070)]]
+    parts = [*" \n\t\r", "  ", "\n\n", "'s", "the", " The", "10", "日本", "é", "👍", "<|endoftext|>", "<|", "\u0378", "\U00031350"]
+    given = ["".join(rng.choice(settled if rng.random() < 0.5 else parts) for _ in range(rng.randint(0, 40))) for _ in range(4000)]
+    for text in [*given, "".join(settled), " " * 50_000 + "x", "ab" * 5000, "word " * 20_000 + "日"]:
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)[:200]
+
+
 def test_bpe_is_what_the_library_gives(docs, rows, nothing):
     tiktoken = pytest.importorskip("tiktoken")
     own = bpe.Bpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -6,25 +6,32 @@ its smallest piece gives way to two others that fill the wider gap better.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .arrays import texts
+from .bpe import PATTERN
 from .tables import saved
 from .tokens import ChunkIds
 
 #: Pieces packed by one task: enough that lengths of every size are at hand.
 GROUP_PIECES = 20_000
 #: Chunks remembered by one Python worker are up to twice as many.
-REMEMBERED = 250_000
+REMEMBERED = 25_000
+#: Tokens that a task holds before it passes them on, about.
+HELD = 1 << 20
+#: Characters that are letters, numbers, white space or neither in every Unicode version in use.
+SETTLED = "\0-\u024f\u2000-\u206f"
 
 
 def best_two_fit(lengths: list[int], size: int) -> Iterator[list[int]]:
@@ -70,13 +77,39 @@ def best_two_fit(lengths: list[int], size: int) -> Iterator[list[int]]:
         yield own
 
 
+def rank_encoder(tokenizer: str) -> tuple[tiktoken.Encoding, re.Pattern] | None:
+    """A faster encoder with the vocabulary of a tokenizer file, and what a text may not hold for it.
+
+    Only for byte-level BPE with the usual split pattern and ids in order of the merges.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        facts = json.load(file)
+    model, split = facts["model"], facts["pre_tokenizer"] or {}
+    if model.get("type") != "BPE" or facts["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+        return None
+    merged = [model["vocab"]["".join(x) if isinstance(x, list) else x.replace(" ", "", 1)] for x in model["merges"]]
+    if merged != sorted(merged) or len(merged) + 256 != len(model["vocab"]):
+        return None
+    # The file writes bytes that don't print as the characters after U+00FF, in order.
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [i for i in range(256) if i not in printed]
+    byte_of = {chr(i): i for i in printed} | {chr(256 + i): x for i, x in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items()}
+    special = "|".join(re.escape(x["content"]) for x in facts["added_tokens"])
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), re.compile(f"[^{SETTLED}]" + f"|{special}" * bool(special))
+
+
 @cache
-def worker_chunks(tokenizer: str) -> ChunkIds:
-    """The tokenizer of a file, with the chunks it remembers, for all tasks of a Python worker."""
+def worker_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
+    """The token ids of a text by a tokenizer file, for all tasks of a Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Tokenizer.from_file(tokenizer)
-    encoder.encode_special_tokens = True
-    return ChunkIds(lambda text: encoder.encode(text, add_special_tokens=False).ids, REMEMBERED)
+    chunks = ChunkIds(lambda text: encoder.encode(text, add_special_tokens=False).ids, REMEMBERED)
+    ranks = rank_encoder(tokenizer)
+    if not ranks:
+        return lambda text: np.array(encoder.encode(text, add_special_tokens=False).ids, np.int32)
+    faster, other = ranks
+    return lambda text: chunks.of(text) if other.search(text) else faster.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
 
 
 def token_pieces(
@@ -94,23 +127,31 @@ def token_pieces(
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     names = ["id", "piece", "start", "length", "ids_crc32", "ids"]
 
+    def pieces_of(ids: pa.Array, rows: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        out = []
+        for row, own in zip(rows, found, strict=True):
+            bounds = [0, *range(len(own) % size or size, len(own) + 1, size)]
+            out += [(row, i, a, b - a, zlib.crc32(own[a:b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
+        row, number, start, length, check = np.array(out, np.int64).T
+        kept = pa.nulls(len(out), pa.list_(pa.int32()))
+        if keep_ids:
+            kept = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(length))).astype(np.int32), np.concatenate(found))
+        columns = [ids.take(pa.array(row)), pa.array(number.astype(np.int32)), *map(pa.array, (start, length, check)), kept]
+        return pa.RecordBatch.from_arrays(columns, names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = worker_chunks(tokenizer)
+        encode = worker_encoder(tokenizer)
         for batch in batches:
-            rows, numbers, starts, lengths, sums, kept = [], [], [], [], [], []
-            for i, text in enumerate(texts(batch.column("text"))):
-                ids = np.append(chunks.of(text.tobytes().decode()), np.int32(end))
-                bounds = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
-                for number, (start, stop) in enumerate(zip(bounds, bounds[1:], strict=False)):
-                    own = ids[start:stop]
-                    rows.append(i)
-                    numbers.append(number)
-                    starts.append(start)
-                    lengths.append(stop - start)
-                    sums.append(zlib.crc32(own.astype("<i4").tobytes()))
-                    kept.append(own if keep_ids else None)
-            columns = [pa.array(numbers, pa.int32()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int32())), *columns, pa.array(kept, pa.list_(pa.int32()))], names)
+            rows, found, held = [], [], 0
+            for i, text in enumerate(batch.column("text")):
+                rows.append(i)
+                found.append(np.append(encode(text.as_py() or ""), np.int32(end)).astype("<i4"))
+                held += len(found[-1])
+                if held > HELD:
+                    yield pieces_of(batch.column("id"), rows, found)
+                    rows, found, held = [], [], 0
+            if rows:
+                yield pieces_of(batch.column("id"), rows, found)
 
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
