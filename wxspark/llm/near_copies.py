@@ -20,7 +20,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import LOWER_CODES, Spans, mix, texts, words
@@ -31,6 +31,8 @@ BITS = 512
 KEYS, MISS = 48, 1e-9
 #: Shingles in one tile, about; a text takes room for its own and :data:`BITS` more.
 ROOM = 4_000_000
+#: Bits that mark which texts are looked at again; a few megabytes, however many texts there are.
+MARKS = 1 << 26
 #: Texts of each size band of a large group that visit all its tiles, about.
 ANCHORS = 16
 
@@ -163,6 +165,64 @@ def linked_texts(gathered: DataFrame, percent: int, room: int) -> DataFrame:
     return clusters if across.isEmpty() else components(found.union(across))
 
 
+def sharing_keys(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets of (node, keys) with a key in common.
+
+    Sets of one batch are linked to the smallest of them at once, which alone
+    looks for the key elsewhere. So keys are shuffled once, and one that very
+    many sets share has a row for each batch at most.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy()
+            nodes = np.repeat(batch.column("node").to_numpy(), batch.column("keys").value_lengths().to_numpy())
+            order = np.lexsort((nodes, keys))
+            keys, nodes = keys[order], nodes[order]
+            first = np.ones(len(keys), bool)
+            first[1:] = keys[1:] != keys[:-1]
+            least = nodes[first][np.cumsum(first) - 1]
+            pairs = np.unique(np.stack((least, nodes), axis=1)[least != nodes], axis=0)
+            # A link that is settled gets a key of its own, so that it stays alone.
+            alone = mix(mix(pairs[:, 0].astype(np.uint64)) ^ pairs[:, 1].astype(np.uint64)).view(np.int64)
+            columns = [np.concatenate(x) for x in ((keys[first], alone), (nodes[first], pairs[:, 0]), (nodes[first], pairs[:, 1]))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "node", "other"])
+
+    tied = sets.select("node", "keys").mapInArrow(tie, "key long, node long, other long")
+    hub = F.min("node").over(Window.partitionBy("key"))
+    links = tied.withColumn("hub", hub).where("node != hub or node != other")
+    return links.select(F.explode(F.array(F.struct(F.col("node").alias("a"), F.col("hub").alias("b")), F.struct(F.col("other").alias("a"), F.col("node").alias("b")))).alias("link")).select("link.*")
+
+
+def likely_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows (row, text) whose key may be among those of ``wanted``, so that few other texts are shuffled to find out.
+
+    Keys are marked in a bitmap of :data:`MARKS` bits, which all executors get.
+    """
+    part = MARKS // 64
+    places = wanted.select(F.pmod("row", F.lit(MARKS)).alias("place")).repartition(64, F.floor(F.col("place") / part))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            for number in np.unique(place // part).tolist():
+                parts.setdefault(number, np.zeros(part, bool))[place[place // part == number] % part] = True
+        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array([np.packbits(x).tobytes() for x in parts.values()], pa.binary())], ["part", "bits"])
+
+    bits = np.zeros((64, part // 8), np.uint8)
+    for x in places.mapInArrow(mark, "part long, bits binary").collect():
+        bits[x["part"]] = np.frombuffer(x["bits"], np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("row").to_numpy() % MARKS
+            yield batch.filter(pa.array((shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def near_copy_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5, percent: int = 80, room: int = ROOM
 ) -> DataFrame:
@@ -196,9 +256,7 @@ def near_copy_groups(
     sets = saved(keyed.mapInArrow(describe, f"row long, id {kind}, n long, node long, keys array<long>"), "sets")
     # Each different set once: a key that occurs twice then links two of them.
     different = saved(sets.where("n > 0").select("node", "row", "n", "keys").dropDuplicates(["node"]), "different")
-    keys = different.select("node", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
-    groups = components(keys.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    groups = components(sharing_keys(different))
     members = saved(dealt(different.drop("keys").join(groups.withColumnRenamed("component", "group"), "node"), percent, room), "members")
     discard(different)
 
@@ -208,7 +266,7 @@ def near_copy_groups(
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), own], [*names, "shingles"])
 
     names = members.drop("row").columns
-    texts_once = keyed.select("row", "text").join(members, "row").dropDuplicates(["node"]).select(*names, "text")
+    texts_once = likely_rows(keyed.select("row", "text"), members).join(members, "row").dropDuplicates(["node"]).select(*names, "text")
     kinds = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in members.drop("row").schema)
     gathered = saved(texts_once.mapInArrow(gather, f"{kinds}, shingles binary"), "shingles")
     linked = linked_texts(gathered, percent, room)
