@@ -113,6 +113,19 @@ def test_record_only_tracked_locations(spark, tmp_path):
     assert {r.location_name for r in archive_scan(spark, f"{work}/h").collect()} == {"Elsewhere"}
 
 
+def test_other_locations_leave_no_trace(spark, tmp_path):
+    """Made-up documents, rejected ones among them, of a tracked location and of others."""
+    docs = [(1, "2024-01-15 00:00:00", "Here", "east", payload(main={})), (2, "2024-01-15 00:01:00", "There", "east", payload(main={}))]
+    docs += [(3, "2024-01-15 00:02:00", "Here ", "east", payload()), (4, "2024-01-15 00:03:00", None, "east", payload(name="Here")), (5, "2024-01-15 00:04:00", None, "east", "{")]
+    docs_df(spark, docs).write.parquet(str(tmp_path / "land"))
+    for name, labels, kept, rejected in (("some", [("Here",), ("Here",)], {"Here"}, {1}), ("none", [], set(), set())):
+        work = str(tmp_path / name)
+        tracked = spark.createDataFrame(labels, "location_name string")
+        record.stream_record(spark, str(tmp_path / "land"), f"{work}/h", f"{work}/q", f"{work}/ck", tracked=tracked).awaitTermination()
+        assert {r.location_name for r in archive_scan(spark, f"{work}/h").collect()} == kept
+        assert {r.doc_id for r in spark.read.schema("doc_id long").parquet(f"{work}/q").collect()} == rejected
+
+
 def test_throttle_survives_a_restart(spark, tmp_path):
     dts = [1000, 1300, 4599, 4600, 4700, 8200, 8300, 11801]
     rows = [(i, f"2024-01-15 00:{i:02d}:00", "k", "east", payload(dt=t)) for i, t in enumerate(dts)]
