@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import forecasts, history, observations, reports, series
+from ..functions.units import kelvin_to_fahrenheit
+from ..operators import forecasts, history, observations, precipitation, reports, series
 from ..session import configure, run_folder
-from ..sources import documents
+from ..sources import documents, versioned
 from ..tables import read_table
 from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, is_object, num, text, whole, int32, ts
 from .history_reports import read_history
@@ -294,3 +296,37 @@ SELECT request AS location_name, days_ahead, count(*) AS entries, count(temperat
        avg((temp - temperature) * 1.8) AS mean_error_f, avg(abs((temp - temperature) * 1.8)) AS mean_abs_error_f
 FROM m WHERE rn = 1 GROUP BY 1, 2
 """
+
+
+def forecast_correction(spark: SparkSession, root: str, cut: str = "2024-07-01 00:00:00", out: str | None = None) -> DataFrame:
+    """Temperature forecasts from ``cut`` on, corrected by what earlier ones and their observations taught.
+
+    What was learned stays in ``<out>/correction`` (a new folder by default) as a
+    versioned table; :func:`wxspark.operators.forecasts.correct_forecasts`
+    applies it to new forecasts. ``<out>/errors`` has the mean errors before and after.
+    """
+    out = out or run_folder(spark, "forecast-correction")
+    entries, obs = _entries(spark, root), read_table(spark, root, "weather_obs")
+    limit = F.lit(cut).cast("timestamp")
+    versioned.replace(forecasts.learn_correction(entries.where(F.col("dt") < limit), obs.where(F.timestamp_seconds("dt") < limit)), f"{out}/correction")
+    correction = versioned.read_current(spark, f"{out}/correction", forecasts.CORRECTION)
+    later = forecasts.correct_forecasts(forecasts.forecast_temperatures(entries.where(F.col("dt") >= limit)), correction)
+    forecasts.correction_errors(later, obs).write.mode("overwrite").parquet(f"{out}/errors")
+    values = [kelvin_to_fahrenheit(F.col(c)).alias(name) for c, name in (("temp", "forecast_f"), ("corrected", "corrected_f"))]
+    return later.select("doc_id", "position", "location_name", F.timestamp_seconds("dt").alias("dt"), *values)
+
+
+def precip_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every spell of rain or snow in the history, with its length and amount."""
+    return precipitation.precip_events(read_table(configure(spark), root, "weather_obs"))
+
+
+PRECIP_EVENTS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY location_name, dt ORDER BY id) AS rn FROM weather_obs),
+w AS (SELECT location_name, dt::BIGINT AS dt, greatest(coalesce(rain, 0), 0) + greatest(coalesce(snow, 0), 0) AS amount FROM o WHERE rn = 1),
+p AS (SELECT *, dt - lag(dt) OVER (PARTITION BY location_name ORDER BY dt) AS since FROM w WHERE amount > 0),
+e AS (SELECT *, count(*) FILTER (WHERE since IS NULL OR since > 3600) OVER (PARTITION BY location_name ORDER BY dt) AS event FROM p)
+SELECT location_name, to_timestamp(min(dt) - 3600) AS started_at, to_timestamp(max(dt)) AS ended_at, count(*) AS observations,
+       sum(CASE WHEN since <= 3600 THEN amount * since / 3600 ELSE amount END) / 25.4 AS total_in
+FROM e GROUP BY location_name, event
+"""
