@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from wxspark.__main__ import jobs, main
+from wxspark.sources.archive import write_months
+
+from .builders import obs_df
+from .builders import obs_row as obs
 
 
 def test_every_job_is_listed():
@@ -16,3 +20,20 @@ def test_alias_runs_and_writes(spark, data_root, tmp_path, capsys):
                  "--param", "end_date=none", "--param", "offset=0", "--param", "limit=none"]) == 0
     total = spark.read.parquet(f"{data_root}/sf0.001/weather_obs.parquet").count()
     assert spark.read.parquet(out).first().row_count == total
+
+
+def test_jobs_on_archive_folders(spark, tmp_path):
+    """Merge, sync, tiered reads, plots and deletes take folders below the root, as on the command line."""
+    root = str(tmp_path)
+    rows = [obs(id="a", at="2024-01-15 12:00:00"), obs(id="b", at="2024-03-02 12:00:00")]
+    obs_df(spark, rows).write.parquet(f"{root}/weather_obs.parquet")
+    write_months(obs_df(spark, rows[:1]), f"{root}/one")
+    write_months(obs_df(spark, rows[1:]), f"{root}/two")
+    spark.createDataFrame([("a",)], "id string").write.parquet(f"{root}/gone.parquet")
+    run = lambda job, **params: jobs()[job](spark, root, **params).collect()
+    assert [x.action for x in run("archive_sync", local="one", remote="two")] == ["upload", "download"]
+    assert {x.rewritten for x in run("archive_merge", source="one", target="two")} == {False}
+    assert {x.tier for x in run("history_tiered", archive="one", as_of="2024-03-15")} == {"archive"}
+    assert [x.id for x in run("history_tiered", archive="one", as_of="2024-03-15", start_date="2024-03-01")] == ["b"]
+    assert len(run("history_plots", archive="one", as_of="2024-03-15")) == 4
+    assert run("archive_delete", archive="one", ids="gone")[0].removed == 1

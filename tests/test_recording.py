@@ -1,16 +1,20 @@
 """Coverage and audit of the recording loop, and carrying a history to another installation."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from wxspark import schemas
 from wxspark.operators import observations, recording
-from wxspark.plans import archive_jobs, location_jobs
+from wxspark.plans import archive_jobs, location_jobs, recording_jobs
 from wxspark.sources import archive as arch
 from wxspark.sources import history_json
 from wxspark.sources.documents import weather_documents
 
 from .builders import docs_df, obs_df, payload, ts
 from .builders import obs_row as obs
+from .helpers import assert_same_rows, duck_over, duck_rows, spark_rows
 
 
 def test_coverage_of_months(spark):
@@ -65,3 +69,17 @@ def test_a_second_cache_fill_adds_nothing(spark, data_root, work):
     location_jobs.location_resolve(spark, root, cache_path=f"{work}/cache")
     stored = spark.read.parquet(f"{work}/cache")
     assert stored.count() == first.count() == stored.select(F.countDistinct("id")).first()[0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rebuilt_history(spark, data_root, work, scale):
+    folder = f"{data_root}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    rebuilt = recording_jobs.history_rebuild(spark, folder, f"{work}/r")
+    cols, expected = duck_rows(duck_over(folder), recording_jobs.HISTORY_REBUILD_WITHOUT_IDS_SQL)
+    assert rebuilt.drop("id").columns == cols
+    assert_same_rows(spark_rows(rebuilt.drop("id")), expected)
+    assert rebuilt.select("id").distinct().count() == rebuilt.count() == arch.archive_scan(spark, f"{work}/r/archive").count()
+    assert {x.source for x in spark.read.parquet(f"{work}/r/sources").collect()} <= set(recording.SOURCES)
+    assert {len(x.reasons) > 0 for x in spark.read.parquet(f"{work}/r/rejected").collect()} == {True}

@@ -9,6 +9,7 @@ from ..functions.units import kelvin_to_fahrenheit
 from ..operators import forecasts, history, observations, precipitation, reports, series
 from ..session import configure, run_folder
 from ..sources import documents, versioned
+from ..sources.archive import read_months
 from ..tables import read_table
 from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, is_object, num, text, whole, int32, ts
 from .history_reports import read_history
@@ -51,6 +52,19 @@ FROM f JOIN o USING (location_name)
 """
 
 
+def history_tiered(spark: SparkSession, root: str, archive: str, as_of: str, name=None, server=None, start_date=None,
+                   end_date=None) -> DataFrame:
+    """History rows from the archive folder under ``root`` or the hot table, whichever the start date selects."""
+    hot = read_table(configure(spark), root, "weather_obs")
+    return history.history_tiered(hot, read_months(spark, f"{root}/{archive}"), as_of, name, server, start_date, end_date)
+
+
+def history_plots(spark: SparkSession, root: str, archive: str, as_of: str, name=None, server=None, start_date=None,
+                  end_date=None) -> DataFrame:
+    """Both history series from the tier that the start date selects."""
+    return series.history_plots(history_tiered(spark, root, archive, as_of, name, server, start_date, end_date))
+
+
 def series_headers(spark: SparkSession, root: str, name=None, server=None, start_date=None,
                    end_date=None) -> DataFrame:
     """Temperature and precipitation chart titles per location."""
