@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import locations as loc
+from ..operators import places
 from ..session import checkpoint_root, configure, run_folder
 from ..sources.archive import path_exists
 from ..tables import read_table
@@ -332,3 +333,38 @@ SELECT q.request_id, q.latitude, q.longitude, m.id AS observation_id, m.location
        m.temperature * 1.8 - 459.67 AS temperature_f, m.condition
 FROM q LEFT JOIN m ON m.request_id = q.request_id AND m.rn = 1
 """
+
+
+def location_places(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
+    """One row per physical place behind the cached and recorded names; their joined histories go to ``history_path``."""
+    cache, obs = _t(spark, root, "location_cache"), _t(spark, root, "weather_obs")
+    checkpoint_root(spark)
+    named = places.recorded_names(cache, obs).checkpoint(eager=True)
+    place_of = places.places(named).checkpoint(eager=True)
+    history_path = history_path or run_folder(spark, "place-history")
+    joined = places.joined_history(obs, place_of)
+    joined.write.parquet(history_path)
+    return places.location_places(named, place_of, spark.read.schema(joined.schema).parquet(history_path))
+
+
+LOCATION_PLACES_SQL = """
+WITH RECURSIVE p AS (SELECT latitude, longitude FROM location_cache UNION SELECT latitude, longitude FROM weather_obs),
+links AS (
+  SELECT a.latitude AS y, a.longitude AS x, b.latitude AS to_y, b.longitude AS to_x
+  FROM p a JOIN p b ON abs(a.latitude - b.latitude) < 0.007 AND abs(a.longitude - b.longitude) < 0.008),
+reach AS (
+  SELECT latitude AS y, longitude AS x, latitude AS to_y, longitude AS to_x FROM p
+  UNION SELECT r.y, r.x, l.to_y, l.to_x FROM reach r JOIN links l ON r.to_y = l.y AND r.to_x = l.x),
+place AS (
+  SELECT y AS latitude, x AS longitude, to_y, to_x FROM reach
+  QUALIFY row_number() OVER (PARTITION BY y, x ORDER BY to_y, to_x) = 1),
+c AS (
+  SELECT to_y, to_x, list(location_name) AS names, list(DISTINCT zipcode) FILTER (zipcode IS NOT NULL) AS zipcodes, count(*) AS n
+  FROM location_cache JOIN place USING (latitude, longitude) GROUP BY ALL),
+o AS (
+  SELECT to_y, to_x, list(DISTINCT location_name) AS names, count(DISTINCT dt) AS n
+  FROM weather_obs JOIN place USING (latitude, longitude) GROUP BY ALL)
+SELECT to_y AS latitude, to_x AS longitude, list_sort(list_distinct(list_concat(c.names, o.names))) AS names,
+       coalesce(list_sort(c.zipcodes), []) AS zipcodes, coalesce(c.n, 0) AS cache_rows, coalesce(o.n, 0) AS observations
+FROM c FULL JOIN o USING (to_y, to_x)
+"""

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from ..session import configure, run_folder
 from ..sources.archive import archive_scan
-from ..streaming import record, throttle
+from ..streaming import board, record, throttle
 from ..tables import read_table, table_path
-from .document_sql import WINNERS_CTE, is_object, text, throttle_sql, whole
+from .document_sql import ENTRIES_CTE, FLAT_CTE, REASONS, WINNERS_CTE, is_object, text, throttle_sql, whole
 from .history_reports import OBS_SELECT
 
 
@@ -63,6 +63,15 @@ def stream_forecast_throttle(spark: SparkSession, root: str, work: str | None =
     return out.select("doc_id", "request", F.col("event_time").alias("first_dt"), "landed_at")
 
 
+def stream_weather_board(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Newest conditions and the newest forecast's first day of every location, from both landed feeds."""
+    configure(spark)
+    work = work or run_folder(spark, "weather-board")
+    feeds = board.stream_weather_board(spark, _landing(root, "weather_docs"), _landing(root, "forecast_docs"), f"{work}/board",
+                                       f"{work}/checkpoint")
+    for feed in feeds:
+        feed.awaitTermination()
+    return board.read_board(spark, f"{work}/board")
 
 
 STREAM_RECORD_SQL = f"WITH {WINNERS_CTE} SELECT {OBS_SELECT} FROM winners"
@@ -84,3 +93,19 @@ STREAM_FORECAST_THROTTLE_SQL = throttle_sql(
     "request",
     "first_dt",
 )
+
+STREAM_WEATHER_BOARD_SQL = f"""
+WITH {FLAT_CTE}, {ENTRIES_CTE},
+c AS (
+  SELECT location_name, created_at AS observed_at, temperature * 1.8 - 459.67 AS temperature_f, condition
+  FROM flat WHERE len({REASONS}) = 0 QUALIFY row_number() OVER (PARTITION BY location_name ORDER BY dt DESC, doc_id) = 1),
+days AS (
+  SELECT doc_id, request, ((dt AT TIME ZONE 'UTC') + to_seconds(timezone))::DATE AS date, min(dt) AS start,
+         max(temp_max) * 1.8 - 459.67 AS high_f, min(temp_min) * 1.8 - 459.67 AS low_f
+  FROM entries GROUP BY 1, 2, 3 HAVING date IS NOT NULL QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY date) = 1),
+f AS (
+  SELECT request AS location_name, date AS forecast_date, high_f, low_f
+  FROM days JOIN (SELECT DISTINCT doc_id, landed_at FROM forecast_docs) USING (doc_id)
+  QUALIFY row_number() OVER (PARTITION BY request ORDER BY start DESC, landed_at DESC, doc_id) = 1)
+SELECT location_name, observed_at, temperature_f, condition, forecast_date, high_f, low_f FROM c FULL JOIN f USING (location_name)
+"""

@@ -11,23 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
-    """Number of every version folder, and whether it was completed."""
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all version folders, completed or not, newest first."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    folders = [x.getPath() for x in fs.listStatus(root) if x.isDirectory() and x.getPath().getName().startswith("version=")]
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return {int(x.getName().removeprefix("version=")): bool(fs.exists(done(x, "_SUCCESS"))) for x in folders}
+    names = [x.getPath().getName() for x in fs.listStatus(root) if x.isDirectory()] if fs.exists(root) else []
+    return sorted((int(x.removeprefix("version=")) for x in names if x.startswith("version=")), reverse=True)
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of the newest completed version; none if there is no version yet."""
-    complete = [number for number, done in _versions(spark, path).items() if done]
-    if not complete:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={max(complete)}")
+    for number in _versions(spark, path):
+        folder = f"{path.rstrip('/')}/version={number}"
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+        if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+            return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)
 
 
 def replace(table: DataFrame, path: str) -> None:
