@@ -2,55 +2,106 @@
 
 Per key, the first row is admitted; a later row (in arrival order:
 ``landed_at``, then ``doc_id``) is admitted only when its event time is at
-least ``min_gap_seconds`` after the last *admitted* row's. Each decision
-depends on the previous admitted row, so this is a sequential scan per key:
-it runs in ``applyInPandasWithState`` with one long of state per key (the last
-admitted time), which the checkpoint keeps across batches and restarts.
-Batch size is bounded with ``maxFilesPerTrigger`` so no group grows without
-bound inside one task.
+least ``min_gap_seconds`` after the last *admitted* row's.
+
+One busy key can hold most rows of a feed, so no task takes a key as a whole.
+An admitted row is later in event time than every row that arrived before it.
+The rows for which that holds are in the same order by arrival and by event
+time, and there is at most one for each second. They are taken in days of event
+time, in two steps. First each day is summed up by the last time it would admit,
+for every time at which it could start admitting, and these summaries are
+followed from day to day. Then each day, knowing the last admitted time before
+it, finds its own admitted rows.
+
+The last admitted time of each key is kept beside the stream's checkpoint, with
+the time before the batch, so that a replayed batch admits the same rows again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schemas
+from ..operators.history import first_per_key
+from ..sources import versioned
 from .record import DEFAULT_FILES_PER_TRIGGER, landing_stream
 
 MIN_GAP_SECONDS = 3600
-_STATE = "last_admitted long"
-
-
-def _admit(min_gap: int):
-    def admit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "doc_id"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in rows["event_time"].to_numpy():
-            t = int(t)
-            ok = last is None or t >= last + min_gap
-            keep.append(ok)
-            if ok:
-                last = t
-        if last is not None:
-            state.update((last,))
-        out = rows[keep]
-        if len(out):
-            yield out
+DAY_SECONDS = 86_400
+# The last admitted time of each key: after the batch that last admitted a row of it, and before that batch.
+LAST_ADMITTED = "key string, last bigint, before bigint, batch_id bigint"
+
+
+def possible_rows(events: DataFrame) -> DataFrame:
+    """The rows of ``key, event_time, landed_at, doc_id`` that are later than all that arrived before them, with their ``day``."""
+    firsts = first_per_key(events, ["key", "event_time"], ["landed_at", "doc_id"])
+    firsts = firsts.withColumns({"day": F.expr(f"event_time div {DAY_SECONDS}"), "arrival": F.struct("landed_at", "doc_id")})
+    later_days = Window.partitionBy("key").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = firsts.groupBy("key", "day").agg(F.min("arrival").alias("first"))
+    days = days.select(F.col("key").alias("_key"), F.col("day").alias("_day"), F.min("first").over(later_days).alias("overtaken"))
+    later = Window.partitionBy("key", "day").orderBy(F.desc("event_time")).rowsBetween(Window.unboundedPreceding, -1)
+    same_day = firsts.withColumn("_next", F.min("arrival").over(later)).where("_next IS NULL OR arrival < _next")
+    left = same_day.join(days, F.col("key").eqNullSafe(F.col("_key")) & (F.col("day") == F.col("_day")))
+    return left.where("overtaken IS NULL OR arrival < overtaken").select(*events.columns, "day")
+
+
+def _following(times: np.ndarray, gap: int) -> np.ndarray:
+    """Position of the row admitted after each one; the number of rows where there is none."""
+    return np.searchsorted(times, times + gap)
+
+
+def _summary(gap: int):
+    def summarize(rows: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(rows["event_time"].to_numpy())
+        following, ends = _following(times, gap), times.copy()
+        for i in range(len(times) - 1, -1, -1):
+            if following[i] < len(times):
+                ends[i] = ends[following[i]]
+        # The last admitted time before this day is before its first row, which bounds where admitting can start.
+        starts = following[0] + 1
+        return pd.DataFrame({"key": rows["key"].iloc[:1].to_numpy(), "day": rows["day"].iloc[:1].to_numpy(), "starts": [times[:starts]], "ends": [ends[:starts]]})
+    return summarize
+
+
+def _days_in_turn(gap: int):
+    def follow(days: pd.DataFrame) -> pd.DataFrame:
+        days, last, before = days.sort_values("day"), None, []
+        for starts, ends in zip(days["starts"], days["ends"]):
+            before.append(last)
+            start = 0 if last is None else np.searchsorted(starts, last + gap)
+            last = int(ends[start]) if start < len(starts) else last
+        return pd.DataFrame({"key": days["key"], "day": days["day"], "before": pd.array(before, dtype="Int64")})
+    return follow
+
+
+def _admit(gap: int):
+    def admit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("event_time")
+        times, before = rows["event_time"].to_numpy(), rows["before"].iloc[0]
+        following, kept = _following(times, gap), []
+        at = 0 if pd.isna(before) else np.searchsorted(times, int(before) + gap)
+        while at < len(times):
+            kept.append(at)
+            at = following[at]
+        return rows.iloc[kept].drop(columns=["day", "before"])
     return admit
 
 
-def throttle(events: DataFrame, key: str, output_ddl: str, min_gap_seconds: int = MIN_GAP_SECONDS) -> DataFrame:
-    """Admitted rows of a stream with columns ``key, event_time, landed_at, doc_id``."""
-    return events.groupBy(key).applyInPandasWithState(
-        _admit(min_gap_seconds), output_ddl, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def throttled(events: DataFrame, last: DataFrame, min_gap_seconds: int = MIN_GAP_SECONDS) -> DataFrame:
+    """The admitted rows of a batch ``key, event_time, landed_at, doc_id``, after the times ``last`` of ``key, last``."""
+    known = last.select(F.col("key").alias("_key"), "last")
+    fresh = events.join(known, F.col("key").eqNullSafe(F.col("_key")), "left")
+    fresh = fresh.where(F.col("last").isNull() | (F.col("event_time") >= F.col("last") + min_gap_seconds)).select(*events.columns)
+    rows = possible_rows(fresh)
+    days = rows.groupBy("key", "day").applyInPandas(_summary(min_gap_seconds), "key string, day bigint, starts array<bigint>, ends array<bigint>")
+    days = days.groupBy("key").applyInPandas(_days_in_turn(min_gap_seconds), "key string, day bigint, before bigint")
+    days = days.toDF("_key", "_day", "before")
+    rows = rows.join(days, F.col("key").eqNullSafe(F.col("_key")) & (F.col("day") == F.col("_day"))).drop("_key", "_day")
+    return rows.groupBy("key", "day").applyInPandas(_admit(min_gap_seconds), events.schema)
 
 
 def weather_events(docs: DataFrame) -> DataFrame:
@@ -81,14 +132,35 @@ _WEATHER_OUT = "doc_id bigint, landed_at timestamp, location string, event_time
 _FORECAST_OUT = "doc_id bigint, landed_at timestamp, request string, event_time bigint"
 
 
-def _start(events: DataFrame, key: str, out_ddl: str, output_path: str, checkpoint_path: str,
-           available_now: bool) -> StreamingQuery:
-    admitted = throttle(events, key, out_ddl)
-    writer = (
-        admitted.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+def _admit_batch(key: str, output_path: str, state_path: str):
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        state = versioned.read_current(batch.sparkSession, state_path, LAST_ADMITTED)
+        # A batch that is replayed starts from the times before it.
+        earlier = state.withColumn("last", F.when(F.col("batch_id") < batch_id, F.col("last")).otherwise(F.col("before")))
+        events = batch.select(F.col(key).alias("key"), "event_time", "landed_at", "doc_id")
+        admitted = throttled(events, earlier).persist()
+        try:
+            out = admitted.withColumnRenamed("key", key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output_path)
+            newest = admitted.groupBy("key").agg(F.max("event_time").alias("newest")).withColumnRenamed("key", "_key")
+            merged = earlier.join(newest, F.col("key").eqNullSafe(F.col("_key")) & F.col("last").isNotNull(), "full")
+            moved = F.col("newest").isNotNull()
+            versioned.replace(
+                merged.select(
+                    F.when(moved, F.col("_key")).otherwise(F.col("key")).alias("key"), F.coalesce("newest", "last").alias("last"),
+                    F.when(moved, F.col("last")).otherwise(F.col("before")).alias("before"),
+                    F.when(moved, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("bigint").alias("batch_id"),
+                ).where("last IS NOT NULL"),
+                state_path,
+            )
+        finally:
+            admitted.unpersist()
+    return admit
+
+
+def _start(events: DataFrame, key: str, output_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    writer = events.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        _admit_batch(key, output_path, f"{checkpoint_path}/last-admitted")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
@@ -99,7 +171,7 @@ def stream_throttle(spark: SparkSession, landing_path: str, output_path: str, ch
                     available_now: bool = True) -> StreamingQuery:
     """Thin the current-weather feed per location to one document per hour of event time."""
     docs = landing_stream(spark, landing_path, schemas.WEATHER_DOCS, max_files_per_trigger)
-    return _start(weather_events(docs), "location", _WEATHER_OUT, output_path, checkpoint_path, available_now)
+    return _start(weather_events(docs), "location", output_path, checkpoint_path, available_now)
 
 
 def stream_forecast_throttle(spark: SparkSession, landing_path: str, output_path: str, checkpoint_path: str,
@@ -107,7 +179,7 @@ def stream_forecast_throttle(spark: SparkSession, landing_path: str, output_path
                              available_now: bool = True) -> StreamingQuery:
     """Thin the forecast feed per request label to one forecast per hour of forecast time."""
     docs = landing_stream(spark, landing_path, schemas.FORECAST_DOCS, max_files_per_trigger)
-    return _start(forecast_events(docs), "request", _FORECAST_OUT, output_path, checkpoint_path, available_now)
+    return _start(forecast_events(docs), "request", output_path, checkpoint_path, available_now)
 
 
 def read_admitted(spark: SparkSession, output_path: str, key: str) -> DataFrame:
