@@ -23,7 +23,7 @@ def _walk(rows, last, gap):
 def test_busy_keys_match_plain_walk(spark):
     rng = random.Random(3)
     start = ts("2024-01-15 00:00:00")
-    for gap, spread in ((3600, 40_000), (3600, 500), (200_000, 40_000), (7, 3)):
+    for gap, spread, part_rows in ((3600, 40_000, 100), (3600, 500, 1), (200_000, 40_000, 1), (7, 3, 10**6)):
         # One key has most rows over many days, which land in order but for some hours, and some far too late or early.
         rows = []
         for i in range(1500):
@@ -33,7 +33,7 @@ def test_busy_keys_match_plain_walk(spark):
         known, expected = {}, []
         for part in (rows[:500], rows[500:]):
             last = spark.createDataFrame(list(known.items()), "key string, last bigint")
-            found = throttle.throttled(spark.createDataFrame(part, EVENTS), last, gap)
+            found = throttle.throttled(throttle.possible_rows(spark.createDataFrame(part, EVENTS), last, gap, part_rows), gap)
             expected = _walk(part, known, gap)
             assert sorted(r.doc_id for r in found.collect()) == expected
         assert expected

@@ -7,11 +7,11 @@ least ``min_gap_seconds`` after the last *admitted* row's.
 One busy key can hold most rows of a feed, so no task takes a key as a whole.
 An admitted row is later in event time than every row that arrived before it.
 The rows for which that holds are in the same order by arrival and by event
-time, and there is at most one for each second. They are taken in days of event
-time, in two steps. First each day is summed up by the last time it would admit,
-for every time at which it could start admitting, and these summaries are
-followed from day to day. Then each day, knowing the last admitted time before
-it, finds its own admitted rows.
+time, and there is at most one for each second. A key with more than a million
+of them is dealt in parts, whole days of event time each. Each part is summed up
+by the last time it would admit, for every time at which it could start
+admitting, and these summaries are followed from part to part. Then each part,
+knowing the last admitted time before it, finds its own admitted rows.
 
 The last admitted time of each key is kept beside the stream's checkpoint, with
 the time before the batch, so that a replayed batch admits the same rows again.
@@ -32,21 +32,35 @@ from .record import DEFAULT_FILES_PER_TRIGGER, landing_stream
 
 MIN_GAP_SECONDS = 3600
 DAY_SECONDS = 86_400
+# Rows after which a new part of a key begins, with the next day.
+PART_ROWS = 1_000_000
 # The last admitted time of each key: after the batch that last admitted a row of it, and before that batch.
 LAST_ADMITTED = "key string, last bigint, before bigint, batch_id bigint"
 
 
-def possible_rows(events: DataFrame) -> DataFrame:
-    """The rows of ``key, event_time, landed_at, doc_id`` that are later than all that arrived before them, with their ``day``."""
-    firsts = first_per_key(events, ["key", "event_time"], ["landed_at", "doc_id"])
+def possible_rows(events: DataFrame, last: DataFrame, min_gap_seconds: int = MIN_GAP_SECONDS, part_rows: int = PART_ROWS) -> DataFrame:
+    """The rows of a batch ``key, event_time, landed_at, doc_id`` that can be admitted after the times ``last`` of ``key, last``.
+
+    They are later than all rows that arrived before them. Each has its ``part``,
+    and ``split`` if its key may have several.
+    """
+    known = last.select(F.col("key").alias("_key"), "last")
+    fresh = events.join(known, F.col("key").eqNullSafe(F.col("_key")), "left")
+    fresh = fresh.where(F.col("last").isNull() | (F.col("event_time") >= F.col("last") + min_gap_seconds)).select(*events.columns)
+    firsts = first_per_key(fresh, ["key", "event_time"], ["landed_at", "doc_id"])
     firsts = firsts.withColumns({"day": F.expr(f"event_time div {DAY_SECONDS}"), "arrival": F.struct("landed_at", "doc_id")})
-    later_days = Window.partitionBy("key").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = firsts.groupBy("key", "day").agg(F.min("arrival").alias("first"))
-    days = days.select(F.col("key").alias("_key"), F.col("day").alias("_day"), F.min("first").over(later_days).alias("overtaken"))
+    days = firsts.groupBy("key", "day").agg(F.min("arrival").alias("first"), F.count("*").alias("n"))
+    of_key = Window.partitionBy("key")
+    later_days = of_key.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = of_key.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        F.col("key").alias("_key"), F.col("day").alias("_day"), F.min("first").over(later_days).alias("overtaken"),
+        F.floor(F.coalesce(F.sum("n").over(earlier_days), F.lit(0)) / part_rows).alias("part"), (F.sum("n").over(of_key) > part_rows).alias("split"),
+    )
     later = Window.partitionBy("key", "day").orderBy(F.desc("event_time")).rowsBetween(Window.unboundedPreceding, -1)
     same_day = firsts.withColumn("_next", F.min("arrival").over(later)).where("_next IS NULL OR arrival < _next")
     left = same_day.join(days, F.col("key").eqNullSafe(F.col("_key")) & (F.col("day") == F.col("_day")))
-    return left.where("overtaken IS NULL OR arrival < overtaken").select(*events.columns, "day")
+    return left.where("overtaken IS NULL OR arrival < overtaken").select(*events.columns, "part", "split")
 
 
 def _following(times: np.ndarray, gap: int) -> np.ndarray:
@@ -61,20 +75,20 @@ def _summary(gap: int):
         for i in range(len(times) - 1, -1, -1):
             if following[i] < len(times):
                 ends[i] = ends[following[i]]
-        # The last admitted time before this day is before its first row, which bounds where admitting can start.
+        # The last admitted time before this part is before its first row, which bounds where admitting can start.
         starts = following[0] + 1
-        return pd.DataFrame({"key": rows["key"].iloc[:1].to_numpy(), "day": rows["day"].iloc[:1].to_numpy(), "starts": [times[:starts]], "ends": [ends[:starts]]})
+        return pd.DataFrame({"key": rows["key"].iloc[:1].to_numpy(), "part": rows["part"].iloc[:1].to_numpy(), "starts": [times[:starts]], "ends": [ends[:starts]]})
     return summarize
 
 
-def _days_in_turn(gap: int):
-    def follow(days: pd.DataFrame) -> pd.DataFrame:
-        days, last, before = days.sort_values("day"), None, []
-        for starts, ends in zip(days["starts"], days["ends"]):
+def _parts_in_turn(gap: int):
+    def follow(parts: pd.DataFrame) -> pd.DataFrame:
+        parts, last, before = parts.sort_values("part"), None, []
+        for starts, ends in zip(parts["starts"], parts["ends"]):
             before.append(last)
             start = 0 if last is None else np.searchsorted(starts, last + gap)
             last = int(ends[start]) if start < len(starts) else last
-        return pd.DataFrame({"key": days["key"], "day": days["day"], "before": pd.array(before, dtype="Int64")})
+        return pd.DataFrame({"key": parts["key"], "part": parts["part"], "before": pd.array(before, dtype="Int64")})
     return follow
 
 
@@ -87,21 +101,21 @@ def _admit(gap: int):
         while at < len(times):
             kept.append(at)
             at = following[at]
-        return rows.iloc[kept].drop(columns=["day", "before"])
+        return rows.iloc[kept].drop(columns=["part", "split", "before"])
     return admit
 
 
-def throttled(events: DataFrame, last: DataFrame, min_gap_seconds: int = MIN_GAP_SECONDS) -> DataFrame:
-    """The admitted rows of a batch ``key, event_time, landed_at, doc_id``, after the times ``last`` of ``key, last``."""
-    known = last.select(F.col("key").alias("_key"), "last")
-    fresh = events.join(known, F.col("key").eqNullSafe(F.col("_key")), "left")
-    fresh = fresh.where(F.col("last").isNull() | (F.col("event_time") >= F.col("last") + min_gap_seconds)).select(*events.columns)
-    rows = possible_rows(fresh)
-    days = rows.groupBy("key", "day").applyInPandas(_summary(min_gap_seconds), "key string, day bigint, starts array<bigint>, ends array<bigint>")
-    days = days.groupBy("key").applyInPandas(_days_in_turn(min_gap_seconds), "key string, day bigint, before bigint")
-    days = days.toDF("_key", "_day", "before")
-    rows = rows.join(days, F.col("key").eqNullSafe(F.col("_key")) & (F.col("day") == F.col("_day"))).drop("_key", "_day")
-    return rows.groupBy("key", "day").applyInPandas(_admit(min_gap_seconds), events.schema)
+def throttled(rows: DataFrame, min_gap_seconds: int = MIN_GAP_SECONDS) -> DataFrame:
+    """The admitted ones of :func:`possible_rows`, which should be persisted."""
+    split = rows.where("split")
+    if split.isEmpty():
+        rows = rows.withColumn("before", F.lit(None).cast("bigint"))
+    else:
+        parts = split.groupBy("key", "part").applyInPandas(_summary(min_gap_seconds), "key string, part bigint, starts array<bigint>, ends array<bigint>")
+        parts = parts.groupBy("key").applyInPandas(_parts_in_turn(min_gap_seconds), "key string, part bigint, before bigint")
+        parts = parts.toDF("_key", "_part", "before")
+        rows = rows.join(parts, F.col("key").eqNullSafe(F.col("_key")) & (F.col("part") == F.col("_part")), "left").drop("_key", "_part")
+    return rows.groupBy("key", "part").applyInPandas(_admit(min_gap_seconds), "key string, event_time bigint, landed_at timestamp, doc_id bigint")
 
 
 def weather_events(docs: DataFrame) -> DataFrame:
@@ -138,7 +152,8 @@ def _admit_batch(key: str, output_path: str, state_path: str):
         # A batch that is replayed starts from the times before it.
         earlier = state.withColumn("last", F.when(F.col("batch_id") < batch_id, F.col("last")).otherwise(F.col("before")))
         events = batch.select(F.col(key).alias("key"), "event_time", "landed_at", "doc_id")
-        admitted = throttled(events, earlier).persist()
+        possible = possible_rows(events, earlier).persist()
+        admitted = throttled(possible).persist()
         try:
             out = admitted.withColumnRenamed("key", key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output_path)
@@ -155,6 +170,7 @@ def _admit_batch(key: str, output_path: str, state_path: str):
             )
         finally:
             admitted.unpersist()
+            possible.unpersist()
     return admit
 
 
