@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -66,3 +67,15 @@ def assert_same_rows(a: list[tuple], b: list[tuple]) -> None:
                 assert abs(u - v) <= 1e-6 * max(1.0, abs(u)), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def shuffled_bytes(spark, job) -> int:
+    """Bytes of the shuffle files that ``job()`` leaves, when tables are too large to be broadcast unasked."""
+    folders = [Path(x.getPath()) for x in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    before = {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        job()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return sum(f.stat().st_size for folder in folders for f in folder.rglob("shuffle_*.data") if f not in before)

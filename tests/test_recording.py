@@ -1,6 +1,7 @@
 """Coverage and audit of the recording loop, and carrying a history to another installation."""
 
 import os
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wxspark.sources.documents import weather_documents
 
 from .builders import docs_df, obs_df, payload, ts
 from .builders import obs_row as obs
-from .helpers import assert_same_rows, duck_over, duck_rows, spark_rows
+from .helpers import assert_same_rows, duck_over, duck_rows, shuffled_bytes, spark_rows
 
 
 def test_coverage_of_months(spark):
@@ -48,6 +49,17 @@ def test_audit_looks_at_every_row_of_a_key(spark):
     assert [(x.location_name, x.visibility) for x in missing.collect()] == [("lost", 10000.0)]
 
 
+def test_audit_shuffles_no_rows_without_a_document(spark, work):
+    docs = docs_df(spark, [(1, "2024-01-15 12:01:00", "10001", "east", payload())])
+    checked = observations.validated(weather_documents(docs))
+    rows = [obs(id=md5(str(i).encode()).hexdigest(), location_name=f"place {i}") for i in range(5000)]
+    obs_df(spark, [*rows, obs(id="a", dt=1705320000)]).write.parquet(f"{work}/obs")
+    found = []
+    size = shuffled_bytes(spark, lambda: found.extend(recording.recording_audit(checked, spark.read.parquet(f"{work}/obs"))[0].collect()))
+    assert [x.status for x in found] == ["differs"]
+    assert size < 50_000, "ten bytes for each row of the history"
+
+
 def test_transfer_keeps_every_value_and_repeats_nothing(spark, work):
     odd = obs(id="b", location_name='Ünï "x"\n ', humidity=400, latitude=95.5, pressure=-1.0, rain=None, snow=1e-300, condition="")
     odd["created_at"] = odd["created_at"].replace(microsecond=120_001)
