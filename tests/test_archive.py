@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+from hashlib import md5
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from wxspark import schemas
+from wxspark.functions import key_marks
 from wxspark.sources import archive as arch
 from wxspark.sources import history_json
 
 from .builders import obs_df, obs_row
+from .helpers import shuffled_bytes
 
 
 def _months(path):
@@ -88,6 +91,27 @@ def test_delete_removes_all_copies_and_empties_months(spark, work):
     assert arch.delete_from_archive(spark, f"{work}/h", ids, f"{work}/s2") == 0
 
 
+def test_delete_leaves_kept_rows_where_they_lie(spark, work):
+    rows = [obs_row(id=md5(str(i).encode()).hexdigest(), at=f"2024-0{i % 2 + 1}-10 00:00:00", location_name=f"place {i}") for i in range(5000)]
+    arch.write_months(obs_df(spark, rows), f"{work}/h")
+    ids = spark.createDataFrame([(r["id"],) for r in rows[:10]], "id string")
+    removed = []
+    size = shuffled_bytes(spark, lambda: removed.append(arch.delete_from_archive(spark, f"{work}/h", ids, f"{work}/s")))
+    assert removed == [10]
+    assert sorted(r.id for r in arch.archive_scan(spark, f"{work}/h").collect()) == sorted(r["id"] for r in rows[10:])
+    assert size < 50_000, "ten bytes for each stored row"
+
+
+def test_delete_compares_ids_that_share_a_mark(spark, work, monkeypatch):
+    monkeypatch.setattr(key_marks, "WORDS", 1)
+    rows = [obs_row(id=str(i), at=f"2024-0{i % 2 + 1}-10 00:00:00") for i in range(500)]
+    arch.write_months(obs_df(spark, rows + rows), f"{work}/h")
+    ids = spark.createDataFrame([(str(i),) for i in range(0, 500, 5)], "id string")
+    assert arch.delete_from_archive(spark, f"{work}/h", ids, f"{work}/s") == 200
+    left = [r.id for r in arch.archive_scan(spark, f"{work}/h").collect()]
+    assert sorted(left) == sorted(2 * [str(i) for i in range(500) if i % 5])
+
+
 def test_export_text_and_round_trip(spark, work):
     import datetime as dt
 
